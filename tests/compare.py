@@ -33,11 +33,13 @@ def _sort_key(row):
     out = []
     for v in row:
         if v is None:
-            out.append((0, ""))
+            out.append((0, 0.0, ""))
         elif isinstance(v, float) and math.isnan(v):
-            out.append((1, ""))
+            out.append((1, 0.0, ""))
+        elif isinstance(v, (bool, int, float)):
+            out.append((2, float(v), repr(v)))
         else:
-            out.append((2, repr(v) if not isinstance(v, (int, float)) else f"{float(v):+.6e}"))
+            out.append((3, 0.0, repr(v)))
     return out
 
 
