@@ -21,15 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.fields import (
-    MEASURE_HEADERS,
+    DATE_PATTERN,
+    INFINITY_PATTERN,
+    MISSING_TOKENS,
+    NUMBER_PATTERN,
     OUTPUT_COLUMN,
     RAW_FIELDS,
     STANDARD_HEADER,
     WHITESPACE,
-    date_is_bad,
-    date_value,
-    number_is_bad,
-    number_value,
 )
 from tickwise.functions.naming import security_name_from_dir, symbol_from_file_name
 from tickwise.operators.joins import join_lookup
@@ -101,6 +100,14 @@ def rejected_files(price_files: DataFrame) -> DataFrame:
     )
 
 
+def _field_at(position: Column) -> Column:
+    """The raw field at a 1-based position, picked without building an array."""
+    expr = F.lit(None).cast("string")
+    for k, name in reversed(list(enumerate(RAW_FIELDS, start=1))):
+        expr = F.when(position == k, F.col(name)).otherwise(expr)
+    return expr
+
+
 def mapped_lines(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
     """Lines of accepted files, with each raw field renamed by its file's header.
 
@@ -111,46 +118,97 @@ def mapped_lines(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
         "file_path", "symbol", "security_name", *[_position_column(h) for h in STANDARD_HEADER]
     )
     lines = join_lookup(price_rows, layout, "file_path")
-    fields = F.array(*[F.col(c) for c in RAW_FIELDS])
     return lines.select(
         "file_path",
         "line_no",
         "symbol",
         "security_name",
-        *[
-            F.element_at(fields, F.col(_position_column(h))).alias("raw_" + OUTPUT_COLUMN[h])
-            for h in STANDARD_HEADER
-        ],
+        *[_field_at(F.col(_position_column(h))).alias("raw_" + OUTPUT_COLUMN[h]) for h in STANDARD_HEADER],
     )
 
 
+def classified_fields(lines: DataFrame) -> DataFrame:
+    """Each raw field trimmed once and classified once.
+
+    The stages are separate projections whose expensive columns are used
+    several times downstream, so the optimizer keeps them computed once per
+    row instead of inlining them into every use.
+    """
+    cols = [OUTPUT_COLUMN[h] for h in STANDARD_HEADER]
+    keep = [c for c in lines.columns if not c.startswith("raw_")]
+    trimmed_cols = lines.select(
+        *keep,
+        *[F.col("raw_" + c) for c in cols],
+        *[F.btrim(F.col("raw_" + c), F.lit(WHITESPACE)).alias("t_" + c) for c in cols],
+    )
+    flags = []
+    for c in cols:
+        t = F.col("t_" + c)
+        flags.append((F.col("raw_" + c).isNull() | (t == "") | t.isin(MISSING_TOKENS)).alias("miss_" + c))
+        if c == "Date":
+            flags.append(t.rlike(DATE_PATTERN).alias("shape_" + c))
+        else:
+            flags.append(t.rlike(INFINITY_PATTERN).alias("inf_" + c))
+            flags.append(t.rlike(NUMBER_PATTERN).alias("num_" + c))
+    return trimmed_cols.select("*", *flags)
+
+
+def _typed_value(c: str) -> Column:
+    t, miss = F.col("t_" + c), F.col("miss_" + c)
+    if c == "Date":
+        return F.when(~miss & F.col("shape_" + c), t.try_cast("date"))
+    return (
+        F.when(miss, F.lit(None).cast("double"))
+        .when(
+            F.col("inf_" + c),
+            F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
+        )
+        .when(F.col("num_" + c), t.try_cast("double"))
+    )
+
+
+def _bad(c: str) -> Column:
+    if c == "Date":
+        return ~F.col("miss_Date") & F.col("Date").isNull()
+    return ~F.col("miss_" + c) & ~F.col("inf_" + c) & ~F.col("num_" + c)
+
+
 def typed_lines(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
     """Every line of an accepted file, typed, with a count of unreadable fields.
 
     Columns: file_path, line_no, symbol, security_name, Date, Open, High, Low,
     Close, Adj_Close, Volume, bad_fields (int).
     """
-    lines = mapped_lines(price_files, price_rows)
-    raw = {h: F.col("raw_" + OUTPUT_COLUMN[h]) for h in STANDARD_HEADER}
-    bad_flags = [date_is_bad(raw["Date"])] + [number_is_bad(raw[h]) for h in MEASURE_HEADERS]
-    bad_count = sum((flag.cast("int") for flag in bad_flags), F.lit(0))
-    return lines.select(
+    cols = [OUTPUT_COLUMN[h] for h in STANDARD_HEADER]
+    fields = classified_fields(mapped_lines(price_files, price_rows))
+    typed = fields.select("*", *[_typed_value(c).alias(c) for c in cols])
+    bad_count = sum((_bad(c).cast("int") for c in cols), F.lit(0))
+    return typed.select(
         "file_path",
         "line_no",
         "symbol",
         "security_name",
-        date_value(raw["Date"]).alias("Date"),
-        *[number_value(raw[h]).alias(OUTPUT_COLUMN[h]) for h in MEASURE_HEADERS],
+        *cols,
         bad_count.cast("int").alias("bad_fields"),
     )
 
 
 def bars(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
-    """The bars table: one row per clean line of an accepted file."""
+    """The bars table: one row per clean line of an accepted file.
+
+    Clean lines are kept by a generator over a one-element array rather
+    than by a ``Filter``: a filter on the parse result would be pushed below
+    the parsing projections (and into the join condition), parsing every
+    line twice; the generator keeps one parse per line.
+    """
+    typed = typed_lines(price_files, price_rows)
+    # file_path passes through the generator untouched, so a partitioning of
+    # the lines on it stays visible to later operators.
+    row = F.struct(*[F.col(c) for c in BAR_COLUMNS if c != "source_file"])
+    clean = F.filter(F.array(F.struct(row.alias("bar"), F.col("bad_fields"))), lambda r: r["bad_fields"] == 0)
     return (
-        typed_lines(price_files, price_rows)
-        .filter(F.col("bad_fields") == 0)
-        .select(F.col("file_path").alias("source_file"), *[c for c in BAR_COLUMNS if c != "source_file"])
+        typed.select("file_path", F.inline(F.transform(clean, lambda r: r["bar"])))
+        .withColumnRenamed("file_path", "source_file")
         .select(*BAR_COLUMNS)
     )
 
@@ -160,21 +218,20 @@ def quarantined_fields(price_files: DataFrame, price_rows: DataFrame) -> DataFra
 
     Columns: file_path, line_no, column_name (the header name), raw_value (as stored).
     """
-    lines = mapped_lines(price_files, price_rows)
+    fields = classified_fields(mapped_lines(price_files, price_rows))
+    typed = fields.withColumn("Date", _typed_value("Date"))
     checks = F.array(
         *[
             F.struct(
                 F.lit(h).alias("column_name"),
                 F.col("raw_" + OUTPUT_COLUMN[h]).alias("raw_value"),
-                (date_is_bad if h == "Date" else number_is_bad)(
-                    F.col("raw_" + OUTPUT_COLUMN[h])
-                ).alias("bad"),
+                _bad(OUTPUT_COLUMN[h]).alias("bad"),
             )
             for h in STANDARD_HEADER
         ]
     )
     return (
-        lines.select("file_path", "line_no", F.filter(checks, lambda c: c["bad"]).alias("bad"))
+        typed.select("file_path", "line_no", F.filter(checks, lambda c: c["bad"]).alias("bad"))
         .filter(F.size("bad") > 0)
         .select("file_path", "line_no", F.explode("bad").alias("b"))
         .select("file_path", "line_no", "b.column_name", "b.raw_value")

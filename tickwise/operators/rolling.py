@@ -163,16 +163,23 @@ def hot_series(
     df: DataFrame,
     series: str = "source_file",
     hot_series_rows: int | None = None,
+    series_sizes: DataFrame | None = None,
 ) -> list[str]:
     """Series whose row count makes one window task a straggler.
 
     With ``hot_series_rows`` unset, a series is hot when it holds more than
     ``MIN_HOT_SERIES_ROWS`` rows and more than half a task's fair share of the
     input. Only candidates above the fixed floor reach the driver, so the
-    list is bounded by ``total rows / floor``.
+    list is bounded by ``total rows / floor``. ``series_sizes`` (columns
+    ``series`` and ``rows``) may give upper bounds of the sizes from a cheaper
+    source, such as raw line counts; routing only affects the plan, never
+    the values.
     """
     floor = MIN_HOT_SERIES_ROWS if hot_series_rows is None else int(hot_series_rows)
-    counts = df.groupBy(series).agg(F.count(F.lit(1)).alias("_rows"))
+    if series_sizes is not None:
+        counts = series_sizes.select(F.col("series").alias(series), F.col("rows").alias("_rows"))
+    else:
+        counts = df.groupBy(series).agg(F.count(F.lit(1)).alias("_rows"))
     summary = counts.agg(
         F.sum("_rows").alias("total"),
         F.collect_list(F.when(F.col("_rows") > floor, F.struct(series, "_rows"))).alias("big"),
@@ -193,6 +200,7 @@ def trailing_features(
     series: str = "source_file",
     hot_series_rows: int | None = None,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    series_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Append trailing ``n``-row frame features to every row of ``df``.
 
@@ -203,7 +211,7 @@ def trailing_features(
     if n < 1:
         raise ValueError("frame length n must be at least 1")
     order = list(order) if order is not None else date_order()
-    hot = hot_series(df, series, hot_series_rows)
+    hot = hot_series(df, series, hot_series_rows, series_sizes)
     if not hot:
         return _per_series(df, series, order, n, features)
     is_hot = F.col(series).isin(hot)
@@ -212,6 +220,29 @@ def trailing_features(
     return cold_part.unionByName(hot_part)
 
 
+def routed_features(
+    cold: DataFrame,
+    hot: DataFrame | None,
+    features: dict[str, Callable[[WindowSpec, Column], Column]],
+    n: int,
+    order: Sequence[Column] | None = None,
+    series: str = "source_file",
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Trailing features over inputs already split into ordinary and hot series.
+
+    ``cold`` goes through the per-series window; when it is already
+    hash-partitioned on the series (for instance because the raw lines were
+    shuffled on it before parsing), the window adds no exchange. ``hot`` goes
+    through the block plan.
+    """
+    order = list(order) if order is not None else date_order()
+    out = _per_series(cold, series, order, n, features)
+    if hot is not None:
+        out = out.unionByName(_blocks(hot, series, order, n, features, rows_per_block))
+    return out
+
+
 def rolling_features(
     bars: DataFrame,
     n: int = 30,
@@ -220,6 +251,7 @@ def rolling_features(
     median_name: str = "adj_close_rolling_med",
     hot_series_rows: int | None = None,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    series_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Bars plus the trailing mean of Volume and the exact trailing median of Adj_Close."""
     return trailing_features(
@@ -229,6 +261,7 @@ def rolling_features(
         order,
         hot_series_rows=hot_series_rows,
         rows_per_block=rows_per_block,
+        series_sizes=series_sizes,
     )
 
 

@@ -16,9 +16,57 @@ def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.bars(tables.price_files(spark, tables_dir), tables.price_rows(spark, tables_dir))
 
 
+def line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines per file: an upper bound of each series' bars, from one narrow column scan."""
+    return (
+        tables.price_rows(spark, tables_dir)
+        .groupBy(F.col("file_path").alias("series"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def series_partitioned_bars(
+    spark: SparkSession, tables_dir: str, hot_series_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Bars split into ordinary series, hash-partitioned on the series, and hot series.
+
+    Raw lines of ordinary files are shuffled on file_path before parsing:
+    the parse then runs in parallel after the shuffle, and the per-series
+    window downstream finds its input already partitioned, so the whole
+    stats plan has one exchange. Lines of hot files (see
+    :func:`tickwise.operators.rolling.hot_series`, sized from raw line
+    counts) are parsed where they lie and later range-partitioned.
+    """
+    files, rows = tables.price_files(spark, tables_dir), tables.price_rows(spark, tables_dir)
+    hot = rolling.hot_series(rows, "file_path", hot_series_rows, line_counts(spark, tables_dir))
+    if not hot:
+        return ingest.bars(files, rows.repartition("file_path")), None
+    is_hot = F.col("file_path").isin(hot)
+    cold = ingest.bars(files, rows.filter(~is_hot).repartition("file_path"))
+    return cold, ingest.bars(files, rows.filter(is_hot))
+
+
+def features_of_archive(
+    spark: SparkSession,
+    tables_dir: str,
+    features: dict,
+    n: int = 30,
+    order=None,
+    hot_series_rows: int | None = None,
+    rows_per_block: int = rolling.DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Bars of the archive with trailing ``n``-row features, in one exchange for ordinary series."""
+    cold, hot = series_partitioned_bars(spark, tables_dir, hot_series_rows)
+    return rolling.routed_features(cold, hot, features, n, order, rows_per_block=rows_per_block)
+
+
+def _pair(n: int, volume_name: str = "vol_moving_avg", median_name: str = "adj_close_rolling_med") -> dict:
+    return {volume_name: rolling.mean_if_full("Volume", n), median_name: rolling.median_if_full("Adj_Close", n)}
+
+
 def stats(spark: SparkSession, tables_dir: str, n: int = 30, **plan) -> DataFrame:
     """The stats table: bars plus the 30-row trailing volume mean and adjusted-close median."""
-    return rolling.rolling_features(bars(spark, tables_dir), n=n, **plan)
+    return features_of_archive(spark, tables_dir, _pair(n), n, **plan)
 
 
 def file_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,9 +112,7 @@ def adj_close_rolling_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def features_for_window(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
     """Both trailing features for a frame of ``n`` rows."""
-    out = rolling.rolling_features(
-        bars(spark, tables_dir), n=n, volume_name="vol_avg_n", median_name="adj_close_med_n"
-    )
+    out = features_of_archive(spark, tables_dir, _pair(n, "vol_avg_n", "adj_close_med_n"), n)
     return out.select(
         "source_file", "line_no", F.lit(n).cast("int").alias("window_n"), "vol_avg_n", "adj_close_med_n"
     )
@@ -74,9 +120,9 @@ def features_for_window(spark: SparkSession, tables_dir: str, n: int = 30) -> Da
 
 def features_in_file_order(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
     """Both features with frames taken in the order lines stand in each file."""
-    return rolling.rolling_features(
-        bars(spark, tables_dir), n=n, order=rolling.file_order()
-    ).select("source_file", "line_no", "vol_moving_avg", "adj_close_rolling_med")
+    return features_of_archive(spark, tables_dir, _pair(n), n, order=rolling.file_order()).select(
+        "source_file", "line_no", "vol_moving_avg", "adj_close_rolling_med"
+    )
 
 
 def calendar_volume_average(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
@@ -99,16 +145,19 @@ def stats_between(
     """
     first_d = F.lit(str(first)).cast("date")
     last_d = F.lit(str(last)).cast("date")
-    upto = bars(spark, tables_dir).filter(F.col("Date") <= last_d)
+    cold, hot = series_partitioned_bars(spark, tables_dir)
+    upto = F.col("Date") <= last_d
+    framed = rolling.routed_features(
+        cold.filter(upto), None if hot is None else hot.filter(upto), _pair(n), n
+    )
     return (
-        rolling.rolling_features(upto, n=n)
-        .filter(F.col("Date") >= first_d)
+        framed.filter(F.col("Date") >= first_d)
         .select("source_file", "line_no", "Date", "Volume", "Adj_Close", "vol_moving_avg", "adj_close_rolling_med")
     )
 
 
 def approximate_rolling_median(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
     """A trailing median of Adj Close from a bounded-memory sketch, within two ranks of the middle."""
-    return rolling.trailing_features(
-        bars(spark, tables_dir), {"approx_med": rolling.approx_median_if_full("Adj_Close", n)}, n
+    return features_of_archive(
+        spark, tables_dir, {"approx_med": rolling.approx_median_if_full("Adj_Close", n)}, n
     ).select("source_file", "line_no", "approx_med")
