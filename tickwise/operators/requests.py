@@ -24,18 +24,20 @@ REQUEST_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 QUANTILE_ACCURACY = 10_000
 
 
-def first_arrivals(log: DataFrame) -> DataFrame:
-    """One row per request_id: its earliest arrival, with copy count and last arrival.
+def arrival_state(log: DataFrame) -> DataFrame:
+    """Per request_id: the first copy (struct ``f``), the copy count and the last arrival.
 
-    Ties on received_at go to the earliest logged_at, then the smallest url,
-    then the smallest method.
+    Every part merges associatively, so the same aggregation serves a batch
+    and a stream whose state is updated batch by batch.
     """
-    first = F.min(F.struct("received_at", "logged_at", "url", "method", "client_id")).alias("f")
-    agg = log.groupBy("request_id").agg(
-        first,
+    return log.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "logged_at", "url", "method", "client_id")).alias("f"),
         F.count(F.lit(1)).alias("copies"),
         F.max("received_at").alias("last_received_at"),
     )
+
+
+def flatten_arrivals(agg: DataFrame) -> DataFrame:
     return agg.select(
         "request_id",
         "f.received_at",
@@ -48,18 +50,34 @@ def first_arrivals(log: DataFrame) -> DataFrame:
     )
 
 
-def parse_predictions(log: DataFrame) -> DataFrame:
-    """One row per prediction request: its two features, or why they could not be read.
+def first_arrivals(log: DataFrame) -> DataFrame:
+    """One row per request_id: its earliest arrival, with copy count and last arrival.
 
-    Prediction requests are GET calls of exactly '/predict'; of a request's
-    copies, the one received first (then logged first, then smallest url)
-    is read. ``error`` is 'missing' when a feature name is absent, else
-    'invalid' when a value is not a finite number, else NULL.
+    Ties on received_at go to the earliest logged_at, then the smallest url,
+    then the smallest method.
     """
-    calls = log.filter(is_prediction(F.col("method"), F.col("url")))
-    first = calls.groupBy("request_id").agg(
+    return flatten_arrivals(arrival_state(log))
+
+
+def prediction_calls(log: DataFrame) -> DataFrame:
+    """Log rows that are prediction requests: GET calls of exactly '/predict'."""
+    return log.filter(is_prediction(F.col("method"), F.col("url")))
+
+
+def first_prediction_arrivals(calls: DataFrame) -> DataFrame:
+    """Per request_id, the copy received first (then logged first, then smallest url)."""
+    return calls.groupBy("request_id").agg(
         F.min(F.struct("received_at", "logged_at", "url", "client_id")).alias("f")
     )
+
+
+def read_features(first: DataFrame) -> DataFrame:
+    """The two features of each request's chosen copy, or why they could not be read.
+
+    Expects request_id and a struct ``f`` with received_at, url and client_id.
+    ``error`` is 'missing' when a feature name is absent, else 'invalid'
+    when a value is not a finite number, else NULL.
+    """
     raw = {p: query_value(F.col("f.url"), p) for p in FEATURE_PARAMS}
     num = {p: finite_number(raw[p]) for p in FEATURE_PARAMS}
     missing = F.greatest(*[raw[p].isNull() for p in FEATURE_PARAMS])
@@ -81,6 +99,11 @@ def parse_predictions(log: DataFrame) -> DataFrame:
     )
 
 
+def parse_predictions(log: DataFrame) -> DataFrame:
+    """One row per prediction request: its two features, or why they could not be read."""
+    return read_features(first_prediction_arrivals(prediction_calls(log)))
+
+
 def parse_errors_by_day(parsed: DataFrame) -> DataFrame:
     """Bad prediction requests per UTC day, client and error."""
     return (

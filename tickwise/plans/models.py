@@ -16,7 +16,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import model, registry, requests, training
+from tickwise.operators import model, registry, requests, serving, training
 from tickwise.operators.model import ForestSettings
 from tickwise.plans import archive
 from tickwise.session import scratch_path
@@ -364,19 +364,5 @@ def score_with_active_model(
     timeline = registry.activation_timeline(tables.model_registry(spark, tables_dir))
     parsed = requests.parse_predictions(tables.score_requests(spark, tables_dir))
     # Checkpointed: every model's share reads it, and the lineage is cut.
-    assigned = registry.assign_active_model(parsed, timeline).checkpoint(eager=True)
-    served = [(None, default)] + [
-        (r.model_id, f"{root.rstrip('/')}/{r.model_path}") for r in timeline.select("model_id", "model_path").collect()
-    ]
-    parts = []
-    for model_id, path in served:
-        share = assigned.filter(
-            F.col("model_id").isNull() if model_id is None else F.col("model_id") == F.lit(model_id)
-        )
-        parts.append(model.predict(model.load_model(spark, path), share, F.col("error").isNull()))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.select(
-        "request_id", "received_at", F.col("model_id").cast("bigint").alias("model_id"), "error", "prediction"
-    )
+    parsed = parsed.checkpoint(eager=True)
+    return serving.score_by_active_model(spark, parsed, timeline, root, default)
