@@ -217,23 +217,32 @@ def quarantined_fields(price_files: DataFrame, price_rows: DataFrame) -> DataFra
     """One row per (line, field) whose text stops the line from entering the bars table.
 
     Columns: file_path, line_no, column_name (the header name), raw_value (as stored).
+    Lines are first narrowed to those with a bad field (few, in practice);
+    only they are expanded field by field.
     """
+    cols = [OUTPUT_COLUMN[h] for h in STANDARD_HEADER]
     fields = classified_fields(mapped_lines(price_files, price_rows))
     typed = fields.withColumn("Date", _typed_value("Date"))
+    flagged = typed.select(
+        "file_path",
+        "line_no",
+        *[F.col("raw_" + c) for c in cols],
+        *[_bad(c).alias("bad_" + c) for c in cols],
+    )
+    any_bad = F.greatest(*[F.col("bad_" + c) for c in cols])
     checks = F.array(
         *[
             F.struct(
                 F.lit(h).alias("column_name"),
                 F.col("raw_" + OUTPUT_COLUMN[h]).alias("raw_value"),
-                _bad(OUTPUT_COLUMN[h]).alias("bad"),
+                F.col("bad_" + OUTPUT_COLUMN[h]).alias("bad"),
             )
             for h in STANDARD_HEADER
         ]
     )
     return (
-        typed.select("file_path", "line_no", F.filter(checks, lambda c: c["bad"]).alias("bad"))
-        .filter(F.size("bad") > 0)
-        .select("file_path", "line_no", F.explode("bad").alias("b"))
+        flagged.filter(any_bad)
+        .select("file_path", "line_no", F.explode(F.filter(checks, lambda c: c["bad"])).alias("b"))
         .select("file_path", "line_no", "b.column_name", "b.raw_value")
     )
 

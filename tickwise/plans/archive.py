@@ -8,12 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, rolling
-from tickwise.sources import tables
+from tickwise.sources import archive_files, tables
+
+
+def lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines, spread over the cluster when the scan alone cannot be.
+
+    A scan already split into at least as many tasks as the session runs in
+    parallel is used as is (the parse is a narrow projection, no shuffle).
+    A scan with fewer splits than that (a small table stored as one row
+    group cannot be split) is hash-partitioned on the file, so parsing runs
+    in parallel and per-series operators downstream reuse the partitioning.
+    """
+    rows = tables.price_rows(spark, tables_dir)
+    parallelism = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        return rows.repartition(parallelism, "file_path")
+    return rows
 
 
 def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bars table: every clean line of every accepted price file, typed and tagged."""
-    return ingest.bars(tables.price_files(spark, tables_dir), tables.price_rows(spark, tables_dir))
+    return ingest.bars(tables.price_files(spark, tables_dir), lines_for_parsing(spark, tables_dir))
+
+
+def tables_from_csv_archive(spark: SparkSession, archive_root: str, tables_dir: str) -> dict[str, str]:
+    """Turn a raw archive of per-ticker CSV files into the price_files and price_rows tables."""
+    return archive_files.write_archive_tables(spark, archive_root, tables_dir)
+
+
+def bars_from_csv_archive(spark: SparkSession, archive_root: str) -> DataFrame:
+    """The bars table read straight from a raw CSV archive."""
+    files, rows = archive_files.scan_archive(spark, archive_root)
+    return ingest.bars(files, rows)
 
 
 def line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,16 +103,12 @@ def file_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cast_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fields of every line of accepted files, with a count of unreadable fields."""
-    return ingest.measures_with_flags(
-        tables.price_files(spark, tables_dir), tables.price_rows(spark, tables_dir)
-    )
+    return ingest.measures_with_flags(tables.price_files(spark, tables_dir), lines_for_parsing(spark, tables_dir))
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field that keeps its line out of the bars table."""
-    return ingest.quarantined_fields(
-        tables.price_files(spark, tables_dir), tables.price_rows(spark, tables_dir)
-    )
+    return ingest.quarantined_fields(tables.price_files(spark, tables_dir), lines_for_parsing(spark, tables_dir))
 
 
 def rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,9 +118,7 @@ def rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed file with header check, line counts and ingest outcome."""
-    return ingest.file_inventory(
-        tables.price_files(spark, tables_dir), tables.price_rows(spark, tables_dir)
-    )
+    return ingest.file_inventory(tables.price_files(spark, tables_dir), lines_for_parsing(spark, tables_dir))
 
 
 def volume_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
