@@ -8,7 +8,7 @@ map-side, so a request logged a million times never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.requests import (
@@ -18,6 +18,7 @@ from tickwise.functions.requests import (
     query_value,
     url_path,
 )
+from tickwise.operators.joins import join_lookup
 
 # Quantiles of client-sent features compared with the training range.
 REQUEST_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -119,9 +120,12 @@ def requests_by_client_daily(first: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_prediction(F.col("method"), F.col("url")), 1)).alias("predict_requests"),
     )
-    # The window runs over the aggregated table: one row per client and day.
-    per_day = Window.partitionBy("day")
-    return daily.withColumn("share", F.col("requests") / F.sum("requests").over(per_day))
+    # Day totals have one row per day (bounded by the calendar) and are
+    # joined back, so no task has to hold every client of a day.
+    totals = daily.groupBy("day").agg(F.sum("requests").alias("_day_total"))
+    return join_lookup(daily, totals, "day").select(
+        "day", "client_id", "requests", "predict_requests", (F.col("requests") / F.col("_day_total")).alias("share")
+    )
 
 
 def requests_by_route(log: DataFrame) -> DataFrame:

@@ -21,9 +21,10 @@ def lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     in parallel and per-series operators downstream reuse the partitioning.
     """
     rows = tables.price_rows(spark, tables_dir)
-    parallelism = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        return rows.repartition(parallelism, "file_path")
+    if rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        # As many partitions as a shuffle makes, so joins and groupings on
+        # the series find both sides partitioned alike.
+        return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
     return rows
 
 
