@@ -173,63 +173,71 @@ def _bad(c: str) -> Column:
     return ~F.col("miss_" + c) & ~F.col("inf_" + c) & ~F.col("num_" + c)
 
 
-def typed_lines(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
-    """Every line of an accepted file, typed, with a count of unreadable fields.
+def checked_lines(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
+    """Every line of an accepted file: raw fields, typed values and a bad flag per field.
 
-    Columns: file_path, line_no, symbol, security_name, Date, Open, High, Low,
-    Close, Adj_Close, Volume, bad_fields (int).
+    Columns: file_path, line_no, symbol, security_name, raw_<column>,
+    <column> (typed), bad_<column>, bad_fields. Bars and quarantined fields
+    both derive from this one parse.
     """
     cols = [OUTPUT_COLUMN[h] for h in STANDARD_HEADER]
     fields = classified_fields(mapped_lines(price_files, price_rows))
     typed = fields.select("*", *[_typed_value(c).alias(c) for c in cols])
-    bad_count = sum((_bad(c).cast("int") for c in cols), F.lit(0))
-    return typed.select(
+    flagged = typed.select(
         "file_path",
         "line_no",
         "symbol",
         "security_name",
+        *[F.col("raw_" + c) for c in cols],
         *cols,
-        bad_count.cast("int").alias("bad_fields"),
+        *[_bad(c).alias("bad_" + c) for c in cols],
     )
+    bad_count = sum((F.col("bad_" + c).cast("int") for c in cols), F.lit(0))
+    return flagged.withColumn("bad_fields", bad_count.cast("int"))
 
 
-def bars(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
-    """The bars table: one row per clean line of an accepted file.
+def typed_lines(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
+    """Every line of an accepted file, typed, with a count of unreadable fields.
+
+    Columns: file_path, line_no, symbol, security_name, Date, Open, High, Low,
+    Close, Adj_Close, Volume, bad_fields (int).
+    """
+    cols = [OUTPUT_COLUMN[h] for h in STANDARD_HEADER]
+    return checked_lines(price_files, price_rows).select(
+        "file_path", "line_no", "symbol", "security_name", *cols, "bad_fields"
+    )
+
+
+def clean_bars(checked: DataFrame) -> DataFrame:
+    """Bars from checked lines: the lines with no bad field.
 
     Clean lines are kept by a generator over a one-element array rather
     than by a ``Filter``: a filter on the parse result would be pushed below
     the parsing projections (and into the join condition), parsing every
-    line twice; the generator keeps one parse per line.
+    line twice; the generator keeps one parse per line. file_path passes
+    through the generator untouched, so a partitioning of the lines on it
+    stays visible to later operators.
     """
-    typed = typed_lines(price_files, price_rows)
-    # file_path passes through the generator untouched, so a partitioning of
-    # the lines on it stays visible to later operators.
     row = F.struct(*[F.col(c) for c in BAR_COLUMNS if c != "source_file"])
     clean = F.filter(F.array(F.struct(row.alias("bar"), F.col("bad_fields"))), lambda r: r["bad_fields"] == 0)
     return (
-        typed.select("file_path", F.inline(F.transform(clean, lambda r: r["bar"])))
+        checked.select("file_path", F.inline(F.transform(clean, lambda r: r["bar"])))
         .withColumnRenamed("file_path", "source_file")
         .select(*BAR_COLUMNS)
     )
 
 
-def quarantined_fields(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
-    """One row per (line, field) whose text stops the line from entering the bars table.
+def bars(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
+    """The bars table: one row per clean line of an accepted file."""
+    return clean_bars(checked_lines(price_files, price_rows))
+
+
+def bad_fields(checked: DataFrame) -> DataFrame:
+    """Quarantined fields from checked lines: one row per (line, bad field).
 
-    Columns: file_path, line_no, column_name (the header name), raw_value (as stored).
     Lines are first narrowed to those with a bad field (few, in practice);
     only they are expanded field by field.
     """
-    cols = [OUTPUT_COLUMN[h] for h in STANDARD_HEADER]
-    fields = classified_fields(mapped_lines(price_files, price_rows))
-    typed = fields.withColumn("Date", _typed_value("Date"))
-    flagged = typed.select(
-        "file_path",
-        "line_no",
-        *[F.col("raw_" + c) for c in cols],
-        *[_bad(c).alias("bad_" + c) for c in cols],
-    )
-    any_bad = F.greatest(*[F.col("bad_" + c) for c in cols])
     checks = F.array(
         *[
             F.struct(
@@ -241,12 +249,20 @@ def quarantined_fields(price_files: DataFrame, price_rows: DataFrame) -> DataFra
         ]
     )
     return (
-        flagged.filter(any_bad)
+        checked.filter(F.col("bad_fields") > 0)
         .select("file_path", "line_no", F.explode(F.filter(checks, lambda c: c["bad"])).alias("b"))
         .select("file_path", "line_no", "b.column_name", "b.raw_value")
     )
 
 
+def quarantined_fields(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
+    """One row per (line, field) whose text stops the line from entering the bars table.
+
+    Columns: file_path, line_no, column_name (the header name), raw_value (as stored).
+    """
+    return bad_fields(checked_lines(price_files, price_rows))
+
+
 def measures_with_flags(price_files: DataFrame, price_rows: DataFrame) -> DataFrame:
     """Typed fields of every line of accepted files, none dropped, with bad_fields."""
     return typed_lines(price_files, price_rows).select(
