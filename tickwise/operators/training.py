@@ -12,6 +12,18 @@ SPLIT_SEED = 42
 TEST_SHARE_PERCENT = 20
 
 
+def midnight_utc(date: Column) -> Column:
+    """A date as the instant of its midnight in UTC, whatever the session time zone."""
+    return F.make_timestamp(
+        F.year(date), F.month(date), F.dayofmonth(date), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+
+
 def training_rows(stats: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stats rows usable for training, as (features, label).
 
@@ -27,7 +39,7 @@ def training_rows(stats: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "source_file",
         "line_no",
         "symbol",
-        F.col("Date").cast("timestamp").alias("ts"),
+        midnight_utc(F.col("Date")).alias("ts"),
         F.array(*[F.col(c) for c in FEATURES]).alias("features"),
         F.col(LABEL).alias("label"),
         *carry,
@@ -47,7 +59,7 @@ def with_hash_split(rows: DataFrame, seed: int = SPLIT_SEED, test_percent: int =
     The split depends only on each row's values, never on partitioning, so a
     rerun or a lost executor reproduces it exactly.
     """
-    bucket = hash_bucket(F.col("symbol"), F.col("ts").cast("date"), seed)
+    bucket = hash_bucket(F.col("symbol"), utc_date(F.col("ts")), seed)
     return rows.withColumn("bucket", bucket).withColumn(
         "split", F.when(F.col("bucket") >= 100 - test_percent, F.lit("test")).otherwise(F.lit("train"))
     )

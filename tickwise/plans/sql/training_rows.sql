@@ -1,5 +1,5 @@
 -- Stats rows with both features, Date and Volume present and not NaN, as (features, label).
-SELECT source_file, line_no, symbol, CAST("Date" AS TIMESTAMP) AS ts,
+SELECT source_file, line_no, symbol, CAST("Date" AS TIMESTAMPTZ) AS ts,
        [vol_moving_avg, adj_close_rolling_med] AS features, "Volume" AS label
 FROM ({{stats}})
 WHERE "Date" IS NOT NULL
