@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on: UTC timestamps (dates in the
 # archive are calendar days, request times are UTC), adaptive execution for
-# runtime coalescing and skew-join splitting, and no web UI.
+# runtime coalescing and skew-join splitting, no web UI, and the RocksDB state
+# store, which keeps streaming state off the JVM heap as it grows.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
