@@ -69,8 +69,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], key_len: int, r
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
 
 
-def assert_matches_reference(df, reference: pa.Table, key: list[str], rel: float = 1e-9):
-    """A Spark result equals a reference table: same columns, same rows."""
-    assert df.columns == reference.column_names, f"{df.columns} != {reference.column_names}"
+def assert_matches_statement(df, expected: pa.Table, key: list[str], rel: float = 1e-9):
+    """A Spark result equals a table computed by a SQL statement: same columns, same rows."""
+    assert df.columns == expected.column_names, f"{df.columns} != {expected.column_names}"
     columns = key + [c for c in df.columns if c not in key]
-    assert_same_rows(spark_rows(df, columns), table_rows(reference, columns), len(key), rel)
+    assert_same_rows(spark_rows(df, columns), table_rows(expected, columns), len(key), rel)

@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from tickwise.plans.reference_sql import reference_sql
+from tickwise.plans.statements import sql_statement
 from tickwise.session import build_session
 
 ARCHIVE_TABLES = ["price_files", "price_rows", "score_requests", "model_registry"]
@@ -63,6 +63,6 @@ def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def run_reference(tables_dir: str, name: str):
-    """The reference statement ``name`` over the tables in ``tables_dir``, as Arrow."""
-    return duck_connection(tables_dir).sql(reference_sql(name)).to_arrow_table()
+def run_statement(tables_dir: str, name: str):
+    """The SQL statement ``name`` over the tables in ``tables_dir``, as Arrow."""
+    return duck_connection(tables_dir).sql(sql_statement(name)).to_arrow_table()

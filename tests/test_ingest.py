@@ -1,6 +1,6 @@
 import pytest
-from compare import assert_matches_reference, spark_rows
-from conftest import run_reference
+from compare import assert_matches_statement, spark_rows
+from conftest import run_statement
 from tickwise.operators import ingest
 from tickwise.plans import archive
 
@@ -15,9 +15,9 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference(spark, request, which, name, job, key):
+def test_matches_sql_statement(spark, request, which, name, job, key):
     tables_dir = request.getfixturevalue(which)
-    assert_matches_reference(job(spark, tables_dir), run_reference(tables_dir, name), key)
+    assert_matches_statement(job(spark, tables_dir), run_statement(tables_dir, name), key)
 
 
 FILES_SCHEMA = "file_path string, asset_dir string, file_name string, header string, modified_at timestamp"

@@ -4,8 +4,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_matches_reference
-from conftest import run_reference
+from compare import assert_matches_statement
+from conftest import run_statement
 from tickwise.operators import model, registry
 from tickwise.operators.model import ForestSettings
 from tickwise.plans import models, reports, traffic
@@ -110,18 +110,18 @@ def test_residuals_aggregate_the_backtest(spark, sf0001, standard_model):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_registry_params_match_reference(spark, request, which):
+def test_registry_params_match_sql_statement(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    assert_matches_reference(
-        models.registry_params(spark, tables_dir), run_reference(tables_dir, "model_registry_params"), ["model_id"]
+    assert_matches_statement(
+        models.registry_params(spark, tables_dir), run_statement(tables_dir, "model_registry_params"), ["model_id"]
     )
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_timeline_matches_reference(spark, request, which):
+def test_timeline_matches_sql_statement(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    assert_matches_reference(
-        models.active_model_timeline(spark, tables_dir), run_reference(tables_dir, "active_model_timeline"), ["model_id"]
+    assert_matches_statement(
+        models.active_model_timeline(spark, tables_dir), run_statement(tables_dir, "active_model_timeline"), ["model_id"]
     )
 
 

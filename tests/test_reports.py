@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_matches_reference, spark_rows
-from conftest import duck_connection, run_reference
+from compare import assert_matches_statement, spark_rows
+from conftest import duck_connection, run_statement
 from tickwise.plans import archive, reports
-from tickwise.plans.reference_sql import reference_sql
+from tickwise.plans.statements import sql_statement
 
 CASES = [
     ("vol_moving_avg", archive.volume_moving_average, ["source_file", "line_no"]),
@@ -32,9 +32,9 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference(spark, request, which, name, job, key):
+def test_matches_sql_statement(spark, request, which, name, job, key):
     tables_dir = request.getfixturevalue(which)
-    assert_matches_reference(job(spark, tables_dir), run_reference(tables_dir, name), key)
+    assert_matches_statement(job(spark, tables_dir), run_statement(tables_dir, name), key)
 
 
 def test_dedup_is_idempotent(spark, sf001):
@@ -50,7 +50,7 @@ def test_dedup_is_idempotent(spark, sf001):
 def test_volume_quantiles_within_rank_bound(spark, sf001):
     got = reports.approx_volume_quantiles(spark, sf001).collect()
     con = duck_connection(sf001)
-    bars = con.sql(reference_sql("bars")).to_arrow_table().to_pandas()
+    bars = con.sql(sql_statement("bars")).to_arrow_table().to_pandas()
     bars = bars[bars["Date"].notna() & bars["Volume"].notna()]
     bars = bars[bars["Volume"].abs() != float("inf")]
     bars["year"] = bars["Date"].map(lambda d: d.year)

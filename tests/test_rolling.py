@@ -5,17 +5,17 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_matches_reference, assert_same_rows, spark_rows
-from conftest import run_reference
+from compare import assert_matches_statement, assert_same_rows, spark_rows
+from conftest import run_statement
 from tickwise.operators import rolling
 from tickwise.operators.ingest import BAR_SCHEMA_DDL
 from tickwise.plans import archive
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_stats_match_reference(spark, request, which):
+def test_stats_match_sql_statement(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    assert_matches_reference(archive.stats(spark, tables_dir), run_reference(tables_dir, "stats"), ["source_file", "line_no"])
+    assert_matches_statement(archive.stats(spark, tables_dir), run_statement(tables_dir, "stats"), ["source_file", "line_no"])
 
 
 def test_block_plan_equals_per_series_plan(spark, sf001):

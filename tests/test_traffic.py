@@ -2,11 +2,11 @@ import datetime as dt
 
 import pytest
 
-from compare import assert_matches_reference
-from conftest import duck_connection, run_reference
+from compare import assert_matches_statement
+from conftest import duck_connection, run_statement
 from tickwise.operators import requests
 from tickwise.plans import traffic
-from tickwise.plans.reference_sql import reference_sql
+from tickwise.plans.statements import sql_statement
 
 CASES = [
     ("first_arrivals", traffic.first_arrivals, ["request_id"]),
@@ -21,9 +21,9 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference(spark, request, which, name, job, key):
+def test_matches_sql_statement(spark, request, which, name, job, key):
     tables_dir = request.getfixturevalue(which)
-    assert_matches_reference(job(spark, tables_dir), run_reference(tables_dir, name), key)
+    assert_matches_statement(job(spark, tables_dir), run_statement(tables_dir, name), key)
 
 
 LOG_SCHEMA = "request_id bigint, received_at timestamp, logged_at timestamp, client_id bigint, method string, url string"
@@ -80,7 +80,7 @@ def test_distinct_clients_within_five_percent(spark, sf001):
 
 
 def test_feature_quantiles_within_rank_bound(spark, sf001):
-    parsed = duck_connection(sf001).sql(reference_sql("parsed_requests")).to_arrow_table().to_pandas()
+    parsed = duck_connection(sf001).sql(sql_statement("parsed_requests")).to_arrow_table().to_pandas()
     parsed = parsed[parsed.error.isna()]
     got = traffic.request_feature_quantiles(spark, sf001).collect()
     assert len(got) == 10

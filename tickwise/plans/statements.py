@@ -16,10 +16,10 @@ SQL_DIR = Path(__file__).parent / "sql"
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The statement of ``sql/<name>.sql`` with its includes inlined."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return _INCLUDE.sub(lambda m: "\n" + reference_sql(m.group(1)) + "\n", text)
+    return _INCLUDE.sub(lambda m: "\n" + sql_statement(m.group(1)) + "\n", text)
 
 
 def available() -> list[str]:
