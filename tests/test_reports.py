@@ -27,6 +27,7 @@ CASES = [
     ("hash_train_test_split", reports.hash_train_test_split, ["source_file", "line_no"]),
     ("mean_predictor_errors", reports.mean_predictor_errors, []),
     ("feature_label_correlation", reports.feature_label_correlation, ["security_name"]),
+    ("volume_spike_report", reports.volume_spike_report, ["source_file", "line_no"]),
 ]
 
 

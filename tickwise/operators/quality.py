@@ -196,3 +196,15 @@ def coverage_by_class(stats: DataFrame) -> DataFrame:
             F.sum(finite_or_null(F.col("Volume"))).alias("total_volume"),
         )
     )
+
+
+def volume_spikes(stats: DataFrame, ratio: float = 3.0) -> DataFrame:
+    """Bars whose Volume is at least ``ratio`` times its 30-row trailing mean.
+
+    Only bars with a trailing mean above zero and a finite volume qualify;
+    these are the days a volume model finds hardest.
+    """
+    rel = F.col("Volume") / F.col("vol_moving_avg")
+    return stats.filter(
+        is_finite(F.col("Volume")) & (F.col("vol_moving_avg") > 0) & (rel >= ratio)
+    ).select("source_file", "line_no", "symbol", "Date", "Volume", "vol_moving_avg", rel.alias("volume_ratio"))

@@ -49,6 +49,11 @@ def bar_sanity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sanity_failures(archive.bars(spark, tables_dir))
 
 
+def volume_spike_report(spark: SparkSession, tables_dir: str, ratio: float = 3.0) -> DataFrame:
+    """Bars trading at least ``ratio`` times their 30-row trailing mean volume."""
+    return quality.volume_spikes(archive.stats(spark, tables_dir), ratio)
+
+
 def feature_coverage_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series, bars, complete feature rows and volume per asset class and year."""
     return quality.coverage_by_class(archive.stats(spark, tables_dir))
