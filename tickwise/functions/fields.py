@@ -1,14 +1,14 @@
-"""Parsing of the text fields of a price line.
+"""Rules for the text fields of a price line, and finiteness tests.
 
 A field is trimmed of white space and then read as one of:
 
 * missing: NULL, empty, or one of ``MISSING_TOKENS`` -> NULL, not an error;
-* a number in decimal or exponent form -> that double;
-* an infinity token -> +/- infinity;
-* for the date field, a ``yyyy-MM-dd`` calendar date.
+* a number in decimal or exponent form (``NUMBER_PATTERN``) -> that double;
+* an infinity token (``INFINITY_PATTERN``) -> +/- infinity;
+* for the date field, a ``yyyy-MM-dd`` calendar date (``DATE_PATTERN``).
 
-Anything else is a bad field: the typed value is NULL and a flag is raised so
-the line can be quarantined instead of silently becoming a missing value.
+Anything else is a bad field: the line is quarantined instead of silently
+getting a missing value. :mod:`tickwise.operators.ingest` applies the rules.
 """
 
 from __future__ import annotations
@@ -52,46 +52,6 @@ INFINITY_PATTERN = r"^[+-]?(inf|Infinity)$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def trimmed(raw: Column) -> Column:
-    return F.btrim(raw, F.lit(WHITESPACE))
-
-
-def is_missing(raw: Column) -> Column:
-    """True for a NULL field, an empty field or a missing-value token."""
-    text = trimmed(raw)
-    return raw.isNull() | (text == "") | text.isin(MISSING_TOKENS)
-
-
-def number_value(raw: Column) -> Column:
-    """The double a field holds, NULL when missing or unreadable."""
-    text = trimmed(raw)
-    return (
-        F.when(is_missing(raw), F.lit(None).cast("double"))
-        .when(
-            text.rlike(INFINITY_PATTERN),
-            F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
-        .when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    )
-
-
-def number_is_bad(raw: Column) -> Column:
-    """True when a non-missing field is not a number."""
-    text = trimmed(raw)
-    return ~is_missing(raw) & ~text.rlike(INFINITY_PATTERN) & ~text.rlike(NUMBER_PATTERN)
-
-
-def date_value(raw: Column) -> Column:
-    """The date a field holds, NULL when missing or unreadable."""
-    text = trimmed(raw)
-    return F.when(~is_missing(raw) & text.rlike(DATE_PATTERN), text.try_cast("date"))
-
-
-def date_is_bad(raw: Column) -> Column:
-    """True when a non-missing field is not a valid yyyy-MM-dd date."""
-    return ~is_missing(raw) & date_value(raw).isNull()
-
-
 def finite_or_null(value: Column) -> Column:
     """NULL for NaN and infinities, so counting non-NULLs counts finite values."""
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)

@@ -37,8 +37,8 @@ MIN_HOT_SERIES_ROWS = 200_000
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
 
 # A feature builder receives the frame window and a "frame is full and within
-# one series" condition, and returns the feature columns.
-FeatureBuilder = Callable[[WindowSpec, Column], dict[str, Column]]
+# one series" condition, and returns the feature's column.
+FeatureBuilder = Callable[[WindowSpec, Column], Column]
 
 
 def date_order() -> list[Column]:
@@ -51,7 +51,7 @@ def file_order() -> list[Column]:
     return [F.col("line_no").asc()]
 
 
-def mean_if_full(value: str, n: int) -> Callable[[WindowSpec, Column], Column]:
+def mean_if_full(value: str, n: int) -> FeatureBuilder:
     """Mean of ``value`` over a full frame of ``n`` finite values."""
 
     def build(w: WindowSpec, full: Column) -> Column:
@@ -68,7 +68,7 @@ def median_of_sorted(values: Column, n: int) -> Column:
     return (F.get(values, n // 2 - 1) + F.get(values, n // 2)) / 2.0
 
 
-def median_if_full(value: str, n: int) -> Callable[[WindowSpec, Column], Column]:
+def median_if_full(value: str, n: int) -> FeatureBuilder:
     """Exact median of ``value`` over a full frame of ``n`` finite values."""
 
     def build(w: WindowSpec, full: Column) -> Column:
@@ -78,7 +78,7 @@ def median_if_full(value: str, n: int) -> Callable[[WindowSpec, Column], Column]
     return build
 
 
-def approx_median_if_full(value: str, n: int, accuracy: int = 100) -> Callable[[WindowSpec, Column], Column]:
+def approx_median_if_full(value: str, n: int, accuracy: int = 100) -> FeatureBuilder:
     """A frame value near the median, from a bounded-memory quantile sketch.
 
     ``percentile_approx`` returns an actual value of the frame whose rank is
@@ -99,7 +99,7 @@ def _series_window(series: str, order: Sequence[Column], n: int) -> WindowSpec:
     return Window.partitionBy(series).orderBy(*order).rowsBetween(-(n - 1), Window.currentRow)
 
 
-def _apply(df: DataFrame, w: WindowSpec, full: Column, features: dict[str, Callable]) -> DataFrame:
+def _apply(df: DataFrame, w: WindowSpec, full: Column, features: dict[str, FeatureBuilder]) -> DataFrame:
     return df.withColumns({name: build(w, full) for name, build in features.items()})
 
 
@@ -194,7 +194,7 @@ def hot_series(
 
 def trailing_features(
     df: DataFrame,
-    features: dict[str, Callable[[WindowSpec, Column], Column]],
+    features: dict[str, FeatureBuilder],
     n: int,
     order: Sequence[Column] | None = None,
     series: str = "source_file",
@@ -223,7 +223,7 @@ def trailing_features(
 def routed_features(
     cold: DataFrame,
     hot: DataFrame | None,
-    features: dict[str, Callable[[WindowSpec, Column], Column]],
+    features: dict[str, FeatureBuilder],
     n: int,
     order: Sequence[Column] | None = None,
     series: str = "source_file",

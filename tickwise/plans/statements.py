@@ -21,6 +21,3 @@ def sql_statement(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     return _INCLUDE.sub(lambda m: "\n" + sql_statement(m.group(1)) + "\n", text)
 
-
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
