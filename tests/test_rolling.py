@@ -121,8 +121,11 @@ def test_calendar_days_frame(spark):
         ("X", "stocks", "stocks/X.csv", 6, None, 1.0, 1.0, 1.0, 1.0, 1.0, 30.0),
     ]
     df = spark.createDataFrame(rows, BAR_SCHEMA_DDL)
-    got = {r.line_no: (r.bars_in_frame, r.vol_avg_30d) for r in rolling.calendar_volume_mean(df).collect()}
-    assert got == {2: (2, 20.0), 5: (2, 20.0), 3: (3, 20.0), 4: (2, 20.0)}
+    want = {2: (2, 20.0), 5: (2, 20.0), 3: (3, 20.0), 4: (2, 20.0)}
+    for out in (rolling.calendar_volume_mean(df), rolling.calendar_volume_mean_by_day(df),
+                rolling.calendar_volume_mean(df.limit(0), hot=df)):
+        got = {r.line_no: (r.bars_in_frame, r.vol_avg_30d) for r in out.collect()}
+        assert got == want
 
 
 def test_stats_for_date_range_keeps_history(spark, sf001):

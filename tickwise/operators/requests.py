@@ -18,7 +18,6 @@ from tickwise.functions.requests import (
     query_value,
     url_path,
 )
-from tickwise.operators.joins import join_lookup
 
 # Quantiles of client-sent features compared with the training range.
 REQUEST_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -120,10 +119,10 @@ def requests_by_client_daily(first: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_prediction(F.col("method"), F.col("url")), 1)).alias("predict_requests"),
     )
-    # Day totals have one row per day (bounded by the calendar) and are
-    # joined back, so no task has to hold every client of a day.
+    # Day totals have one row per day, bounded by the log's time span, so
+    # they are broadcast back; no task has to hold every client of a day.
     totals = daily.groupBy("day").agg(F.sum("requests").alias("_day_total"))
-    return join_lookup(daily, totals, "day").select(
+    return daily.join(F.broadcast(totals), "day").select(
         "day", "client_id", "requests", "predict_requests", (F.col("requests") / F.col("_day_total")).alias("share")
     )
 

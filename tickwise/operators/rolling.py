@@ -265,42 +265,71 @@ def rolling_features(
     )
 
 
-def calendar_volume_mean(bars: DataFrame, days: int = 30) -> DataFrame:
-    """Mean finite Volume over the trailing ``days`` calendar days of each bar.
+def _day_number() -> Column:
+    return F.datediff(F.col("Date"), F.lit("1970-01-01").cast("date"))
 
-    The frame of a bar is every bar of its series dated in
-    ``[Date - (days - 1), Date]``. Bars are first aggregated per
-    (series, date), which bounds each series by its calendar (partial
-    aggregation collapses repeated dates before the shuffle), then a range
-    window runs over the daily table and the result is joined back.
 
-    Columns: source_file, line_no, Date, bars_in_frame, vol_avg_30d.
+def _calendar_direct(dated: DataFrame, days: int) -> DataFrame:
+    """Range window over the bars of each series: no join, one window partition per series."""
+    x = finite_or_null(F.col("Volume"))
+    w = Window.partitionBy("source_file").orderBy(_day_number()).rangeBetween(-(days - 1), Window.currentRow)
+    n = F.count(x).over(w)
+    return dated.select(
+        "source_file",
+        "line_no",
+        "Date",
+        F.count(F.lit(1)).over(w).alias("bars_in_frame"),
+        F.when(n > 0, F.sum(x).over(w) / n).alias("vol_avg_30d"),
+    )
+
+
+def _calendar_daily(dated: DataFrame, days: int) -> DataFrame:
+    """Per-(series, day) aggregates, a range window over them, and a join back to the bars.
+
+    Each series is bounded by its calendar after the aggregation (partial
+    aggregation collapses repeated dates before the shuffle), so even a
+    series holding a large share of the rows spreads over many tasks.
     """
-    dated = bars.filter(F.col("Date").isNotNull())
     x = finite_or_null(F.col("Volume"))
     daily = dated.groupBy("source_file", "Date").agg(
         F.count(F.lit(1)).alias("_bars"),
         F.count(x).alias("_finite"),
         F.sum(x).alias("_sum"),
     )
-    day_no = F.datediff(F.col("Date"), F.lit("1970-01-01").cast("date"))
-    w = (
-        Window.partitionBy("source_file")
-        .orderBy(day_no)
-        .rangeBetween(-(days - 1), Window.currentRow)
-    )
+    w = Window.partitionBy("source_file").orderBy(_day_number()).rangeBetween(-(days - 1), Window.currentRow)
     framed = daily.select(
         "source_file",
         "Date",
-        F.sum("_bars").over(w).alias("bars_in_frame"),
+        F.sum("_bars").over(w).cast("bigint").alias("bars_in_frame"),
         F.sum("_finite").over(w).alias("_n"),
         F.sum("_sum").over(w).alias("_s"),
     ).select(
-        "source_file",
-        "Date",
-        F.col("bars_in_frame").cast("bigint").alias("bars_in_frame"),
-        F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("vol_avg_30d"),
+        "source_file", "Date", "bars_in_frame", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("vol_avg_30d")
     )
     return dated.select("source_file", "line_no", "Date").join(framed, ["source_file", "Date"]).select(
         "source_file", "line_no", "Date", "bars_in_frame", "vol_avg_30d"
     )
+
+
+def calendar_volume_mean(bars: DataFrame, days: int = 30, hot: DataFrame | None = None) -> DataFrame:
+    """Mean finite Volume over the trailing ``days`` calendar days of each bar.
+
+    The frame of a bar is every bar of its series dated in
+    ``[Date - (days - 1), Date]``; bars without a date are left out.
+    ``bars`` is computed with a range window per series (suited to series
+    of ordinary size, ideally already partitioned on the series); ``hot``,
+    if given, holds series too large for one task, computed through
+    per-day aggregates instead. Without a split, use
+    :func:`calendar_volume_mean_by_day` for inputs of unknown skew.
+
+    Columns: source_file, line_no, Date, bars_in_frame, vol_avg_30d.
+    """
+    out = _calendar_direct(bars.filter(F.col("Date").isNotNull()), days)
+    if hot is not None:
+        out = out.unionByName(_calendar_daily(hot.filter(F.col("Date").isNotNull()), days))
+    return out
+
+
+def calendar_volume_mean_by_day(bars: DataFrame, days: int = 30) -> DataFrame:
+    """The calendar-day mean through per-day aggregates, safe for any series size."""
+    return _calendar_daily(bars.filter(F.col("Date").isNotNull()), days)

@@ -148,8 +148,13 @@ def features_in_file_order(spark: SparkSession, tables_dir: str, n: int = 30) ->
 
 
 def calendar_volume_average(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
-    """Mean volume over the trailing 30 calendar days of each dated bar."""
-    return rolling.calendar_volume_mean(bars(spark, tables_dir), days)
+    """Mean volume over the trailing 30 calendar days of each dated bar.
+
+    Ordinary series use a range window over their file-partitioned lines (no
+    further exchange); hot series go through per-day aggregates.
+    """
+    cold, hot = series_partitioned_bars(spark, tables_dir)
+    return rolling.calendar_volume_mean(cold, days, hot)
 
 
 def stats_between(
