@@ -98,3 +98,43 @@ def test_stats_stream_matches_full_build(spark, sf001, scratch_dir):
     cols = ["source_file", "line_no", "Date", "Volume", "Adj_Close", "vol_moving_avg", "adj_close_rolling_med"]
     got = spark.read.parquet(stats_path)
     assert_same_rows(spark_rows(got, cols), spark_rows(archive.stats(spark, sf001), cols), 2, rel=0.0)
+
+
+def test_swap_stream_picks_up_new_activations(spark, sf0001, log_parts, scratch_dir):
+    from tickwise.operators import registry
+
+    parts_root, schema = log_parts
+    full = tables.model_registry(spark, sf0001)
+    first_activation = full.filter(F.col("activated_at").isNotNull()).agg(F.min("activated_at")).first()[0]
+    early = full.filter(F.col("activated_at").isNull() | (F.col("activated_at") <= F.lit(first_activation)))
+    reg_dir = f"{scratch_dir}/registry_table"
+    early.write.parquet(f"{reg_dir}/model_registry.parquet")
+    root = f"{scratch_dir}/models"
+    models.train_registry_models(spark, sf0001, models_root=root)
+    default = models.standard_model_path(spark, sf0001)
+    landing, ck, sink = f"{scratch_dir}/landing", f"{scratch_dir}/ck", f"{scratch_dir}/sink"
+    spark.read.parquet(f"{parts_root}/first").write.parquet(landing)
+    streams.run_swap_stream(spark, landing, ck, sink, schema, reg_dir, root, default)
+    first_batches = {r.batch_id for r in spark.read.parquet(sink).select("batch_id").distinct().collect()}
+    # A later activation is registered while the job is stopped; more of the log lands.
+    full.write.mode("overwrite").parquet(f"{reg_dir}/model_registry.parquet")
+    spark.read.parquet(f"{parts_root}/second").write.mode("append").parquet(landing)
+    streams.run_swap_stream(spark, landing, ck, sink, schema, reg_dir, root, default)
+
+    def active_at(timeline, t):
+        live = [r for r in timeline if r.active_from <= t and (r.active_to is None or t < r.active_to)]
+        return live[0].model_id if live else None
+
+    old_timeline = registry.activation_timeline(early).collect()
+    new_timeline = registry.activation_timeline(full).collect()
+    log = spark.read.parquet(sink)
+    latest = {}
+    for r in log.collect():
+        if r.request_id not in latest or r.batch_id > latest[r.request_id].batch_id:
+            latest[r.request_id] = r
+    later = [r for r in latest.values() if r.batch_id not in first_batches]
+    assert later and len(new_timeline) > len(old_timeline)
+    for r in latest.values():
+        timeline = old_timeline if r.batch_id in first_batches else new_timeline
+        assert r.model_id == active_at(timeline, r.received_at)
+    assert any(r.model_id not in {m.model_id for m in old_timeline} | {None} for r in later)
