@@ -114,3 +114,16 @@ def test_preview_is_ordered(spark, sf0001):
     assert len(rows) == 10
     keys = [(r.source_file, r.Date is None, r.Date, r.line_no) for r in rows]
     assert keys == sorted(keys, key=lambda k: (k[0], k[1], k[2] or 0, k[3]))
+
+
+def test_publishing_replaces_earlier_output(spark, sf0001, scratch_dir):
+    from tickwise.plans import reports
+
+    n = archive.bars(spark, sf0001).count()
+    for _ in range(2):
+        assert archive.publish_bars(spark, sf0001, f"{scratch_dir}/bars").count() == n
+    latest = reports.latest_bars(spark, sf0001).count()
+    for _ in range(2):
+        assert reports.publish_latest_bars(spark, sf0001, f"{scratch_dir}/latest").count() == latest
+    stats = archive.publish_stats(spark, sf0001, f"{scratch_dir}/stats")
+    assert stats.columns == etl.STATS_COLUMNS and stats.count() == n

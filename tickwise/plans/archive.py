@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, rolling
+from tickwise.session import scratch_path
 from tickwise.sources import archive_files, tables
+from tickwise.sources.publish import publish_parquet
 
 
 def lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,3 +190,15 @@ def approximate_rolling_median(spark: SparkSession, tables_dir: str, n: int = 30
     return features_of_archive(
         spark, tables_dir, {"approx_med": rolling.approx_median_if_full("Adj_Close", n)}, n
     ).select("source_file", "line_no", "approx_med")
+
+
+def publish_bars(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the bars table as Parquet (replacing any earlier version) and return it as published."""
+    path = publish_parquet(spark, bars(spark, tables_dir), output_path or scratch_path(spark, "bars"))
+    return spark.read.parquet(path)
+
+
+def publish_stats(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the stats table as Parquet (replacing any earlier version) and return it as published."""
+    path = publish_parquet(spark, stats(spark, tables_dir), output_path or scratch_path(spark, "stats"))
+    return spark.read.parquet(path)

@@ -21,6 +21,7 @@ from tickwise.operators.model import ForestSettings
 from tickwise.plans import archive
 from tickwise.session import scratch_path
 from tickwise.sources import tables
+from tickwise.sources.publish import publish_parquet
 
 _FITTED: dict[tuple, str] = {}
 
@@ -42,7 +43,8 @@ def train_volume_model(
     """Fit the forest on the train side, save it, and report its test errors.
 
     Returns one row: n_train, n_test, mae, mse and baseline_mae (always
-    predicting the mean train label). The training rows are persisted for
+    predicting the mean train label), also written as a table at
+    ``metrics_path`` (default: beside the model). The training rows are persisted for
     the forest's passes and released afterwards; the metrics are
     checkpointed so they outlive that cache.
     """
@@ -66,8 +68,7 @@ def train_volume_model(
         metrics = metrics.checkpoint(eager=True)
     finally:
         rows.unpersist()
-    if metrics_path:
-        metrics.write.mode("overwrite").parquet(metrics_path)
+    metrics.write.mode("overwrite").parquet(metrics_path or f"{path.rstrip('/')}-metrics")
     return metrics
 
 
@@ -196,18 +197,24 @@ def score_request_log(
     model_path: str | None = None,
     output_path: str | None = None,
 ) -> DataFrame:
-    """Score every prediction request of the log; bad requests get an error, not a failure."""
+    """Score every prediction request of the log; bad requests get an error, not a failure.
+
+    The scored rows are written as a table (at ``output_path``, else a fresh
+    folder of the checkpoint area, replacing any earlier version) and
+    returned as written.
+    """
     path = model_path or standard_model_path(spark, tables_dir)
     parsed = requests.parse_predictions(tables.score_requests(spark, tables_dir))
     scored = model.predict(model.load_model(spark, path), parsed, F.col("error").isNull())
-    if output_path:
-        scored.write.mode("overwrite").parquet(output_path)
-    return scored
+    written = publish_parquet(spark, scored, output_path or scratch_path(spark, "scored-requests"))
+    return spark.read.parquet(written)
 
 
 def prediction_json(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Each scored request rendered as the service's JSON reply."""
-    scored = score_request_log(spark, tables_dir, model_path)
+    path = model_path or standard_model_path(spark, tables_dir)
+    parsed = requests.parse_predictions(tables.score_requests(spark, tables_dir))
+    scored = model.predict(model.load_model(spark, path), parsed, F.col("error").isNull())
     reply = F.when(
         F.col("error").isNull(),
         F.to_json(F.struct(F.array(F.array(F.col("prediction"))).alias("predictions"))),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import explore, quality, training
 from tickwise.plans import archive
+from tickwise.session import scratch_path
 from tickwise.sources import tables
+from tickwise.sources.publish import publish_parquet
 
 
 def feature_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +26,12 @@ def latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.latest_per_date(archive.bars(spark, tables_dir))
 
 
+def publish_latest_bars(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the de-duplicated bars as a table and return it as published; rerunning replaces it."""
+    path = publish_parquet(spark, latest_bars(spark, tables_dir), output_path or scratch_path(spark, "latest-bars"))
+    return spark.read.parquet(path)
+
+
 def out_of_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose lines step back in date when read in line order."""
     return quality.out_of_order_files(archive.bars(spark, tables_dir))
