@@ -364,12 +364,15 @@ def score_with_active_model(
     Models are loaded from ``models_root/model_path``; before the first
     activation the default model serves. The registry is small and fixed, so
     the driver loads each servable model once and scores its share of the
-    requests; the shares are unioned.
+    requests, read from assignments staged partitioned by model; the shares
+    are unioned.
     """
     root = models_root or registry_models_root(spark, tables_dir)
     default = default_model_path or standard_model_path(spark, tables_dir)
     timeline = registry.activation_timeline(tables.model_registry(spark, tables_dir))
     parsed = requests.parse_predictions(tables.score_requests(spark, tables_dir))
-    # Checkpointed: every model's share reads it, and the lineage is cut.
-    parsed = parsed.checkpoint(eager=True)
-    return serving.score_by_active_model(spark, parsed, timeline, root, default)
+    # Assignments are staged partitioned by model: each model reads its own
+    # share, and the lineage is cut.
+    return serving.score_by_active_model(
+        spark, parsed, timeline, root, default, staging_path=scratch_path(spark, "assigned-requests")
+    )
