@@ -109,6 +109,15 @@ def test_residuals_aggregate_the_backtest(spark, sf0001, standard_model):
     assert per.agg(F.sum("n")).first()[0] == back.count()
 
 
+def test_monthly_residuals_aggregate_the_backtest(spark, sf0001, standard_model):
+    back = models.backtest(spark, sf0001, standard_model)
+    monthly = models.residuals_by_month(spark, sf0001, standard_model)
+    totals = monthly.groupBy("split").agg(F.sum("n").alias("n")).collect()
+    want = back.groupBy("split").count().collect()
+    assert {r.split: r.n for r in totals} == {r.split: r["count"] for r in want}
+    assert all(r.month.day == 1 for r in monthly.select("month").collect())
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_registry_params_match_sql_statement(spark, request, which):
     tables_dir = request.getfixturevalue(which)

@@ -149,6 +149,23 @@ def residuals_by_series(spark: SparkSession, tables_dir: str, model_path: str |
     )
 
 
+def residuals_by_month(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per calendar month (UTC) and split: rows, MAE, bias and mean label of a saved model.
+
+    Error that grows month by month on recent bars is the signal to retrain.
+    """
+    path = model_path or standard_model_path(spark, tables_dir)
+    rows = model.feature_columns(split_training_rows(spark, tables_dir))
+    scored = model.predict(model.load_model(spark, path), rows)
+    month = F.date_trunc("month", training.utc_date(F.col("ts"))).cast("date")
+    return scored.groupBy(month.alias("month"), "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
+        F.avg(F.col("prediction") - F.col("label")).alias("bias"),
+        F.avg("label").alias("mean_label"),
+    )
+
+
 def score_latest_features(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Prediction for each series from its last complete feature pair in series order.
 
