@@ -56,6 +56,10 @@ def test_dedup_stream_equals_batch_and_survives_restart(spark, sf0001, log_parts
     assert_same_rows(spark_rows(got, cols), spark_rows(want, cols), 1, rel=0.0)
     windows = streams.request_rate_windows(spark, sink)
     assert windows.agg(F.sum("requests")).first()[0] == want.count()
+    from tickwise.streaming.sinks import publish_current
+
+    snapshot = publish_current(spark, sink, "request_id", cols, f"{scratch_dir}/snapshot")
+    assert_same_rows(spark_rows(snapshot, cols), spark_rows(want, cols), 1, rel=0.0)
 
 
 def test_score_stream_equals_batch(spark, sf0001, log_parts, scratch_dir):

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.sources.publish import publish_parquet
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -46,6 +48,17 @@ def latest_per_key(spark: SparkSession, sink_path: str, key: str, columns: list[
     )
 
 
+def publish_current(spark: SparkSession, sink_path: str, key: str, columns: list[str], target: str) -> DataFrame:
+    """Publish the change log's current view at ``target`` as one plain table.
+
+    Readers of the snapshot skip the per-key aggregation over all batches;
+    the snapshot is staged and swapped in, so it is never seen half written.
+    The change log itself is left as it is.
+    """
+    publish_parquet(spark, latest_per_key(spark, sink_path, key, columns), target)
+    return spark.read.parquet(target)
+
+
 def run_available(query) -> None:
     """Block until an ``availableNow`` query has processed everything, re-raising its failure."""
     query.awaitTermination()
