@@ -8,7 +8,6 @@ scoring service would have loaded after the last training run.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -44,9 +43,9 @@ def train_volume_model(
 
     Returns one row: n_train, n_test, mae, mse and baseline_mae (always
     predicting the mean train label), also written as a table at
-    ``metrics_path`` (default: beside the model). The training rows are persisted for
-    the forest's passes and released afterwards; the metrics are
-    checkpointed so they outlive that cache.
+    ``metrics_path`` (default: beside the model). The training rows are
+    persisted for the forest's passes and released afterwards; the metrics
+    are checkpointed so they outlive that cache.
     """
     path = model_path or scratch_path(spark, "volume-model")
     rows = split_training_rows(spark, tables_dir).persist()
@@ -74,7 +73,7 @@ def train_volume_model(
 
 def standard_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Path of the standard model fitted on these tables; fitted at most once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _FITTED:
         path = scratch_path(spark, "volume-model")
         rows = split_training_rows(spark, tables_dir).filter(F.col("split") == "train")
@@ -340,7 +339,7 @@ def train_registry_models(spark: SparkSession, tables_dir: str, models_root: str
 
 def registry_models_root(spark: SparkSession, tables_dir: str) -> str:
     """A folder holding a refitted model at every servable registry path; built once per session."""
-    key = ("registry", spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    key = ("registry", spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _FITTED:
         root = scratch_path(spark, "registry-models")
         train_registry_models(spark, tables_dir, models_root=root)
