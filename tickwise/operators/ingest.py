@@ -60,20 +60,24 @@ def file_layout(price_files: DataFrame) -> DataFrame:
     header_ok, header_order ('standard', 'permuted' or 'rejected'), reason
     (NULL when accepted) and pos_<column> (1-based field index, NULL when rejected).
     """
-    names = header_names(F.col("header"))
+    named = price_files.select(
+        "file_path", "asset_dir", "file_name", "header", "modified_at", header_names(F.col("header")).alias("_names")
+    )
+    names = F.col("_names")
     standard = F.array(*[F.lit(h) for h in STANDARD_HEADER])
     is_permutation = (F.size(names) == len(STANDARD_HEADER)) & (
         F.array_sort(names) == F.array_sort(standard)
     )
-    ok = F.coalesce(is_permutation, F.lit(False))
-    layout = price_files.select(
+    checked = named.withColumn("header_ok", F.coalesce(is_permutation, F.lit(False)))
+    ok = F.col("header_ok")
+    layout = checked.select(
         "file_path",
         "asset_dir",
         "file_name",
         symbol_from_file_name(F.col("file_name")).alias("symbol"),
         security_name_from_dir(F.col("asset_dir")).alias("security_name"),
         "modified_at",
-        ok.alias("header_ok"),
+        "header_ok",
         F.when(ok & (names == standard), F.lit("standard"))
         .when(ok, F.lit("permuted"))
         .otherwise(F.lit("rejected"))
