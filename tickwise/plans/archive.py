@@ -24,9 +24,9 @@ def lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = tables.price_rows(spark, tables_dir)
     if rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        # As many partitions as a shuffle makes, so joins and groupings on
-        # the series find both sides partitioned alike.
-        return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
+        # Partitioned like any shuffle on the file (so joins and groupings on
+        # the series line up), and coalescible by adaptive execution.
+        return rows.repartition("file_path")
     return rows
 
 
