@@ -13,6 +13,17 @@ from tickwise.sources import archive_files, tables
 from tickwise.sources.publish import publish_parquet
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count.
+
+    Raw lines are repartitioned to exactly this many partitions: as many as
+    any later shuffle on the file makes (so joins line up), and a fixed
+    count, which adaptive execution does not coalesce, so the parse keeps
+    its parallelism even when the raw text is small.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw lines, spread over the cluster when the scan alone cannot be.
 
@@ -24,9 +35,7 @@ def lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = tables.price_rows(spark, tables_dir)
     if rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        # Partitioned like any shuffle on the file (so joins and groupings on
-        # the series line up), and coalescible by adaptive execution.
-        return rows.repartition("file_path")
+        return rows.repartition(shuffle_partitions(spark), "file_path")
     return rows
 
 
@@ -69,10 +78,11 @@ def series_partitioned_bars(
     """
     files, rows = tables.price_files(spark, tables_dir), tables.price_rows(spark, tables_dir)
     hot = rolling.hot_series(rows, "file_path", hot_series_rows, line_counts(spark, tables_dir))
+    n = shuffle_partitions(spark)
     if not hot:
-        return ingest.bars(files, rows.repartition("file_path")), None
+        return ingest.bars(files, rows.repartition(n, "file_path")), None
     is_hot = F.col("file_path").isin(hot)
-    cold = ingest.bars(files, rows.filter(~is_hot).repartition("file_path"))
+    cold = ingest.bars(files, rows.filter(~is_hot).repartition(n, "file_path"))
     return cold, ingest.bars(files, rows.filter(is_hot))
 
 
