@@ -2,14 +2,10 @@ import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
-from tickwise.plans.statements import sql_statement
 from tickwise.session import build_session
 
-ARCHIVE_TABLES = ["price_files", "price_rows", "score_requests", "model_registry"]
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -53,16 +49,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in ARCHIVE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
-    return con
-
-
-def run_statement(tables_dir: str, name: str):
-    """The SQL statement ``name`` over the tables in ``tables_dir``, as Arrow."""
-    return duck_connection(tables_dir).sql(sql_statement(name)).to_arrow_table()

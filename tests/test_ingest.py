@@ -1,6 +1,6 @@
 import pytest
 from compare import assert_matches_statement, spark_rows
-from conftest import run_statement
+from archive_sql import run_statement
 from tickwise.operators import ingest
 from tickwise.plans import archive
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_statement
-from conftest import run_statement
+from archive_sql import run_statement
 from tickwise.operators import model, registry
 from tickwise.operators.model import ForestSettings
 from tickwise.plans import models, reports, traffic

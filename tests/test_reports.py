@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_statement, spark_rows
-from conftest import duck_connection, run_statement
+from archive_sql import duck_connection, run_statement
 from tickwise.plans import archive, reports
 from tickwise.plans.statements import sql_statement
 
@@ -16,6 +16,7 @@ CASES = [
     ("feature_gap_report", reports.feature_gap_report, ["source_file"]),
     ("duplicate_bar_report", reports.duplicate_bar_report, ["source_file", "Date"]),
     ("dedup_bars", reports.latest_bars, ["source_file", "Date"]),
+    ("monthly_bars", reports.monthly_bars, ["source_file", "month"]),
     ("out_of_order_report", reports.out_of_order_report, ["source_file"]),
     ("series_summary", reports.series_summary, ["source_file"]),
     ("series_date_gaps", reports.series_date_gaps, ["source_file", "gap_start"]),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_statement, assert_same_rows, spark_rows
-from conftest import run_statement
+from archive_sql import run_statement
 from tickwise.operators import rolling
 from tickwise.operators.ingest import BAR_SCHEMA_DDL
 from tickwise.plans import archive

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from compare import assert_matches_statement
-from conftest import duck_connection, run_statement
+from archive_sql import duck_connection, run_statement
 from tickwise.operators import requests
 from tickwise.plans import traffic
 from tickwise.plans.statements import sql_statement

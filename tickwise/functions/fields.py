@@ -47,8 +47,8 @@ WHITESPACE = " \t\r\n\f\u000b"
 
 # A decimal or exponent-form number, with an optional sign.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Infinity tokens, with an optional sign.
-INFINITY_PATTERN = r"^[+-]?(inf|Infinity)$"
+# The infinity tokens that archive files use.
+INFINITY_PATTERN = r"^(-?inf|Infinity)$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

@@ -69,3 +69,29 @@ def volume_quantiles(bars: DataFrame, quantiles=VOLUME_QUANTILES, accuracy: int
         F.explode(F.arrays_zip(qs.alias("q"), F.col("values").alias("value"))).alias("p"),
         "n",
     ).select("security_name", "year", F.col("p.q").alias("q"), "n", F.col("p.value").alias("value"))
+
+
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """One bar per series and calendar month from one bar per day; only finite values count.
+
+    Open is the month's first finite Open, Close and Adj_Close the last ones,
+    High and Low the extremes and Volume the sum; a column without a finite
+    value is NULL.
+    """
+    value = lambda name: finite_or_null(F.col(name))
+    at = lambda name: F.when(value(name).isNotNull(), F.col("Date"))
+    return (
+        bars.filter(F.col("Date").isNotNull())
+        .groupBy("source_file", F.trunc("Date", "month").alias("month"))
+        .agg(
+            F.min("symbol").alias("symbol"),
+            F.min("security_name").alias("security_name"),
+            F.count("*").alias("bars"),
+            F.min_by("Open", at("Open")).alias("Open"),
+            F.max(value("High")).alias("High"),
+            F.min(value("Low")).alias("Low"),
+            F.max_by("Close", at("Close")).alias("Close"),
+            F.max_by("Adj_Close", at("Adj_Close")).alias("Adj_Close"),
+            F.sum(value("Volume")).alias("Volume"),
+        )
+    )

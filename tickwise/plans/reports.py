@@ -102,3 +102,10 @@ def random_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mean_predictor_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of always predicting the mean train volume, on the hash test split."""
     return training.mean_predictor_errors(training.with_hash_split(training_rows(spark, tables_dir)))
+
+
+def monthly_bars(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the monthly bars of every series as a table and return it as written."""
+    months = explore.monthly_bars(latest_bars(spark, tables_dir))
+    path = publish_parquet(spark, months, output_path or scratch_path(spark, "monthly-bars"))
+    return spark.read.parquet(path)

@@ -17,7 +17,7 @@ classified AS (
     SELECT *,
            (raw IS NULL OR t = '' OR t IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan',
                                            '#N/A', '#NA', 'None', '<NA>')) AS missing,
-           regexp_full_match(t, '[+-]?(inf|Infinity)') AS is_inf,
+           regexp_full_match(t, '-?inf|Infinity') AS is_inf,
            regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_num,
            regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS is_date_text
     FROM trimmed

@@ -37,6 +37,15 @@ COLUMN_TYPES = {
 SERIES_DIR_COLUMN = "series"
 
 
+# Text is written as it is, outer blanks included.
+WRITE_OPTIONS = {
+    "header": True,
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _reader(spark: SparkSession, schema: StructType | str):
     return (
         spark.read.schema(schema)
@@ -68,8 +77,7 @@ def write_series_files(df: DataFrame, output_root: str) -> None:
         .sortWithinPartitions(F.col(SERIES_DIR_COLUMN), *date_order())
         .write.mode("overwrite")
         .partitionBy(SERIES_DIR_COLUMN)
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
+        .options(**WRITE_OPTIONS)
         .csv(output_root)
     )
 
@@ -83,7 +91,7 @@ def written_series(spark: SparkSession, root: str, schema: StructType | str = BA
     """Per series: the file it was written to and the number of data lines read back."""
     rows = read_series_files(spark, root, schema).select("source_file", F.col("_metadata.file_path").alias("path"))
     return rows.groupBy("source_file").agg(
-        F.max("path").alias("output_path"),
+        F.url_decode(F.replace(F.max("path"), F.lit("+"), F.lit("%2B"))).alias("output_path"),
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("path").alias("files"),
     )
@@ -105,7 +113,7 @@ def merge_files(
     merged = read_series_files(spark, root, schema)
     if single_file:
         merged = merged.coalesce(1)
-    merged.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(output_path)
+    merged.write.mode("overwrite").options(**WRITE_OPTIONS).csv(output_path)
     return _reader(spark, schema).csv(output_path)
 
 
