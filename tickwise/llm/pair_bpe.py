@@ -65,6 +65,8 @@ class PairEncoder:
 
     def merge_words(self, words: list[bytes]) -> list[np.ndarray]:
         """Ids of every word, each encoded on its own."""
+        if not words:
+            return []
         lengths = np.array([len(word) for word in words], dtype=np.int64)
         ends = np.cumsum(lengths)
         symbols = self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]

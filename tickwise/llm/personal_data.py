@@ -141,10 +141,10 @@ def find_personal_data(docs: DataFrame, settings: BootstrapSettings = BootstrapS
     ``kind`` is a place in ``KINDS``. Null and empty texts hold nothing;
     repeated rows give repeated results; other columns are ignored.
     """
-    spans = stored(find_formats(docs), "format-spans")
+    apart = lambda one: ~F.exists("known", lambda k: (k["start"] < one["end"]) & (one["start"] < k["end"]))
+    spans = stored(find_formats(docs), "format-spans").withColumn("others", F.filter("others", apart))
     new = (
-        spans.select("row", "known", F.explode("others").alias("m"))
-        .where(~F.exists("known", lambda k: (k["start"] < F.col("m.end")) & (F.col("m.start") < k["end"])))
+        spans.select("row", F.explode("others").alias("m"))
         .select("row", "m.*")
         .drop("kind")
         .join(trusted_patterns(spans, settings), "pattern")
