@@ -157,9 +157,13 @@ def fit_quality_model(features: DataFrame, labels: DataFrame, settings: FitSetti
     hash of doc_id. Labels other than 0 and 1 are ignored.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    known = features.join(marked, "doc_id")
+    # Thinned by hash first, the rows that reach the driver stay as few on any number of tasks.
+    share = min(1.0, 1.5 * settings.max_rows / max(1, known.count()))
     rows = (
-        features.join(marked, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
+        known.where(place < int(share * (1 << 32)))
+        .orderBy(place, "doc_id", "quality")
         .limit(settings.max_rows)
         .select("quality", *FEATURES)
         .toPandas()
