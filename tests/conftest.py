@@ -7,6 +7,11 @@ import pytest
 from tickwise.session import build_session
 
 
+# Spark's Python workers import the package from here, wherever the tests start.
+REPOSITORY = str(Path(__file__).resolve().parents[1])
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPOSITORY, os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
