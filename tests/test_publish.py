@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from tickwise.operators.ingest import BAR_COLUMNS
-from tickwise.plans import archive, etl
+from tickwise.plans import archive, etl, reports
 from tickwise.sources import csv_files, tables
-from tickwise.sources.publish import Publication
+from tickwise.sources.publish import Publication, bucket_of, published
 
 KEY = ["source_file", "line_no"]
 
@@ -24,15 +24,74 @@ def test_archive_run_publishes_both_tables(spark, sf0001, scratch_dir):
     assert counts["bars"].row_count == bars.count() == counts["stats"].row_count
     assert counts["bars"].series_count == bars.select("source_file").distinct().count()
     cols = etl.STATS_COLUMNS
-    assert_same_rows(_rows(spark.read.parquet(f"{out}/stats"), cols), _rows(stats, cols), 2)
+    assert_same_rows(_rows(published(spark, out, "stats"), cols), _rows(stats, cols), 2)
     # A rerun replaces the tables instead of appending to them.
     again = {r.table_name: r.row_count for r in etl.run_archive_etl(spark, sf0001, out, show_preview=False).collect()}
     assert again == {"bars": counts["bars"].row_count, "stats": counts["stats"].row_count}
-    # A run stopped after staging leaves the published tables untouched.
-    stopped = Publication(spark)
-    stopped.stage_parquet(bars.limit(3), f"{out}/bars")
-    assert spark.read.parquet(f"{out}/bars").count() == counts["bars"].row_count
-    assert not [p for p in os.listdir(out) if p.startswith("bars") and p != "bars"]
+
+
+def test_a_stop_at_any_step_leaves_a_matching_pair(spark, scratch_dir, monkeypatch):
+    def run(version):
+        publication = Publication(spark, scratch_dir)
+        table = spark.range(version).selectExpr("id", "'s' || id AS source_file")
+        publication.write("bars", table)
+        publication.write_buckets("stats", table, 4)
+        publication.commit()
+
+    def sizes():
+        return [published(spark, scratch_dir, name).count() for name in ("bars", "stats")]
+
+    class Stop(Exception):
+        pass
+
+    run(3)
+    for step in ("write", "write_buckets", "commit"):
+        for after in (False, True):
+
+            def stopping(self, *args, _done=getattr(Publication, step), _after=after):
+                if _after:
+                    _done(self, *args)
+                raise Stop
+
+            with monkeypatch.context() as patched:
+                patched.setattr(Publication, step, stopping)
+                with pytest.raises(Stop):
+                    run(5)
+            assert sizes() == ([5, 5] if (step, after) == ("commit", True) else [3, 3])
+    run(7)
+    assert sizes() == [7, 7]
+
+
+def test_two_runs_at_once_do_not_hide_each_other(spark, scratch_dir):
+    first, second = Publication(spark, scratch_dir), Publication(spark, scratch_dir)
+    first.write("a", spark.range(1))
+    second.write("b", spark.range(2))
+    first.commit()
+    with pytest.raises(OSError, match="another run"):
+        second.commit()
+    assert published(spark, scratch_dir, "a").count() == 1
+
+
+def test_ingest_publishes_rejects_and_quarantine(spark, odd, scratch_dir):
+    archive.publish_bars(spark, odd, scratch_dir)
+    for name, expected in {
+        "bars": archive.bars(spark, odd),
+        "quarantine": archive.quarantine(spark, odd),
+        "rejected_files": archive.rejected_files(spark, odd),
+    }.items():
+        back = published(spark, scratch_dir, name)
+        assert back.columns == expected.columns
+        assert back.exceptAll(expected).count() == expected.exceptAll(back).count() == 0
+
+
+def test_reports_from_published_tables(spark, sf0001, scratch_dir):
+    etl.run_archive_etl(spark, sf0001, scratch_dir, show_preview=False)
+    for job in (reports.series_summary, reports.duplicate_bar_report, reports.training_rows):
+        raw, stored = job(spark, sf0001), job(spark, sf0001, published_root=scratch_dir)
+        assert sorted(map(str, raw.collect())) == sorted(map(str, stored.collect()))
+    stored.createOrReplaceTempView("stored_rows")
+    plan = spark.sql("EXPLAIN SELECT * FROM stored_rows").first()[0]
+    assert "price_rows" not in plan and "RLIKE" not in plan and "Window" not in plan
 
 
 def test_series_csv_round_trip(spark, odd, scratch_dir):
@@ -95,18 +154,27 @@ def test_refresh_equals_full_rebuild(spark, sf001, scratch_dir):
     stale = full.filter(F.col("source_file") == "stocks/BDYE.csv").limit(5)
     gone = full.limit(3).withColumn("source_file", F.lit("stocks/GONE.csv"))
     path = f"{scratch_dir}/stats"
-    previous.unionByName(stale).unionByName(gone).write.parquet(path)
+    earlier = Publication(spark, path)
+    earlier.write_buckets("stats", previous.unionByName(stale).unionByName(gone), 64)
+    earlier.commit()
     report = {r.source_file: (r.action, r.rows_after) for r in etl.refresh_stats(spark, sf001, path, cutoff).collect()}
     changed = {r.file_path for r in files.filter(F.col("modified_at") > F.lit(cutoff).cast(files.schema["modified_at"].dataType)).collect()}
     assert set(report) == changed | {"stocks/GONE.csv"}
     assert report["stocks/GONE.csv"] == ("deleted", 0)
+    # Buckets without a changed series are still the earlier files.
+    touched = spark.createDataFrame([(name,) for name in report], "source_file string").select(bucket_of("source_file", 64))
+    buckets = {str(row[0]) for row in touched.collect()}
+    folders = Publication(spark, path).tables["stats"]["folders"]
+    before = earlier.tables["stats"]["folders"]
+    untouched = before.keys() - buckets
+    assert untouched and all(folders[b] == before[b] for b in untouched)
     if "stocks/BDYE.csv" in changed:
         assert report["stocks/BDYE.csv"][0] == "replaced"
     cols = etl.STATS_COLUMNS
-    assert_same_rows(_rows(spark.read.parquet(path), cols), _rows(full, cols), 2, rel=0.0)
+    assert_same_rows(_rows(published(spark, path, "stats"), cols), _rows(full, cols), 2, rel=0.0)
     rerun = {r.source_file: r for r in etl.refresh_stats(spark, sf001, path, cutoff).collect()}
     assert set(rerun) == changed
-    assert_same_rows(_rows(spark.read.parquet(path), cols), _rows(full, cols), 2, rel=0.0)
+    assert_same_rows(_rows(published(spark, path, "stats"), cols), _rows(full, cols), 2, rel=0.0)
 
 
 def test_preview_is_ordered(spark, sf0001):
@@ -117,8 +185,6 @@ def test_preview_is_ordered(spark, sf0001):
 
 
 def test_publishing_replaces_earlier_output(spark, sf0001, scratch_dir):
-    from tickwise.plans import reports
-
     n = archive.bars(spark, sf0001).count()
     for _ in range(2):
         assert archive.publish_bars(spark, sf0001, f"{scratch_dir}/bars").count() == n

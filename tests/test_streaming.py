@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from tickwise.plans import archive, models, traffic
 from tickwise.sources import tables
+from tickwise.sources.publish import published
 from tickwise.streaming import requests as streams
 from tickwise.streaming import stats as stats_stream
 
@@ -100,7 +101,7 @@ def test_stats_stream_matches_full_build(spark, sf001, scratch_dir):
     listing.filter(F.col("modified_at") > cut).coalesce(1).write.mode("append").parquet(landing)
     stats_stream.run_stats_stream(spark, landing, sf001, stats_path, ck, listing.schema)
     cols = ["source_file", "line_no", "Date", "Volume", "Adj_Close", "vol_moving_avg", "adj_close_rolling_med"]
-    got = spark.read.parquet(stats_path)
+    got = published(spark, stats_path, "stats")
     assert_same_rows(spark_rows(got, cols), spark_rows(archive.stats(spark, sf001), cols), 2, rel=0.0)
 
 
@@ -142,3 +143,33 @@ def test_swap_stream_picks_up_new_activations(spark, sf0001, log_parts, scratch_
         timeline = old_timeline if r.batch_id in first_batches else new_timeline
         assert r.model_id == active_at(timeline, r.received_at)
     assert any(r.model_id not in {m.model_id for m in old_timeline} | {None} for r in later)
+
+
+def test_running_swap_stream_applies_a_new_activation(spark, sf0001, log_parts, scratch_dir):
+    parts_root, schema = log_parts
+    full = tables.model_registry(spark, sf0001)
+    registry_dir, root = f"{scratch_dir}/registry_table", f"{scratch_dir}/models"
+    full.withColumn("activated_at", F.lit(None).cast(full.schema["activated_at"].dataType)).write.parquet(
+        f"{registry_dir}/model_registry.parquet"
+    )
+    models.train_registry_models(spark, sf0001, models_root=root)
+    default = models.standard_model_path(spark, sf0001)
+    landing, sink = f"{scratch_dir}/landing", f"{scratch_dir}/sink"
+    spark.read.parquet(f"{parts_root}/first").coalesce(1).write.parquet(landing)
+    query = streams.run_swap_stream(
+        spark, landing, f"{scratch_dir}/ck", sink, schema, registry_dir, root, default, every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(sink).filter("model_id IS NOT NULL").count() == 0
+        full.write.mode("overwrite").parquet(f"{registry_dir}/model_registry.parquet")
+        spark.read.parquet(f"{parts_root}/second").coalesce(1).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+        assert query.isActive
+        updated = [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows]
+    finally:
+        query.stop()
+    log = spark.read.parquet(sink)
+    assert log.filter("model_id IS NOT NULL").count() > 0
+    # Each changed request updates the state once, however many models score the batch.
+    assert sum(updated) == log.count()

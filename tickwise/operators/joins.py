@@ -1,31 +1,19 @@
-"""Joins against per-file or per-model lookup tables.
+"""Joins of the line tables with per-file, per-series or per-model lookup tables.
 
-Lookup tables here (one row per archive file, per series, per model) are far
-smaller than the line tables, but their size still grows with the archive. A
-lookup side is broadcast only after counting it; above the bound the join is
-left to a shuffled sort-merge join, whose hot keys adaptive execution splits
-(``spark.sql.adaptive.skewJoin.enabled``).
+Lookup tables are far smaller than the line tables, but their size grows with
+the archive. No join here forces a broadcast: Spark sends a lookup side to all
+executors when its estimated or measured bytes are within
+``spark.sql.autoBroadcastJoinThreshold``, and joins by shuffle beyond it, where
+adaptive execution splits hot keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def join_lookup(
-    big: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` to ``lookup``, broadcasting ``lookup`` only when its row count is bounded."""
+def join_lookup(big: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``big``, whose hot keys may be split, to ``lookup``."""
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti"):
         raise ValueError(f"join_lookup keeps the big side on the left; got how={how!r}")
-    rows = lookup.count()
-    side = F.broadcast(lookup) if rows <= max_broadcast_rows else lookup
-    return big.join(side, on=on, how=how)
+    return big.join(lookup, on=on, how=how)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.fields import is_finite
 from tickwise.operators.training import FEATURES
+from tickwise.sources.publish import path_exists
 
 VECTOR_COLUMN = "feature_vector"
 
@@ -86,6 +87,12 @@ def fit_bare_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()
     return settings.estimator().fit(vectors)
 
 
+def check_free(spark: SparkSession, path: str, overwrite: bool = False) -> None:
+    """Refuse a taken model path before the work of a fit, not after it."""
+    if not overwrite and path_exists(spark, path):
+        raise FileExistsError(f"{path} exists; pass overwrite=True to replace it")
+
+
 def save_model(model: Transformer, path: str, overwrite: bool = False) -> str:
     """Save ``model`` at ``path``; an existing path is an error unless ``overwrite``."""
     writer = model.write()

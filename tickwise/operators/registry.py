@@ -6,10 +6,8 @@ servable row with the latest activated_at <= t (ties: larger model_id);
 before the first activation a default model serves (model_id NULL).
 
 The registry holds one row per saved model and does not grow with traffic,
-so its own windows run over a handful of rows. Matching requests to models
-is an as-of lookup; it is done as an equi-join on the calendar day (each
-activation interval expanded to the days it covers) followed by an interval
-filter, so no range or cross join touches the request table.
+so its own windows run over a handful of rows, and the timeline becomes one
+conditional expression in which each request finds its model without a join.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.joins import join_lookup
-
 
 def _param(metadata: Column, name: str) -> Column:
     return F.coalesce(
@@ -79,30 +75,11 @@ def assign_active_model(events: DataFrame, timeline: DataFrame, time_col: str =
 
     Events before the first activation get NULLs (the default model).
     """
-    last_event_day = events.select(F.max(F.to_date(time_col))).scalar()
-    days = timeline.select(
-        "model_id",
-        "model_path",
-        "active_from",
-        "active_to",
-        F.explode(
-            F.sequence(
-                F.to_date("active_from"),
-                F.greatest(
-                    F.to_date("active_from"),
-                    F.coalesce(F.to_date("active_to"), last_event_day, F.to_date("active_from")),
-                ),
-            )
-        ).alias("_day"),
-    )
-    keyed = events.withColumn("_day", F.to_date(time_col))
-    t = F.col(time_col)
-    # Intervals are disjoint, so each event matches at most one of them.
-    condition = (
-        (F.col("_day") == F.col("_mday"))
-        & (t >= F.col("active_from"))
-        & (F.col("active_to").isNull() | (t < F.col("active_to")))
-    )
-    lookup = days.select("model_id", "model_path", "active_from", "active_to", F.col("_day").alias("_mday"))
-    joined = join_lookup(keyed, lookup, condition, "left")
-    return joined.drop("_day", "_mday", "active_from", "active_to")
+    since = timeline.schema["active_from"].dataType
+    # As text, so that no time zone but the session's has a part in the comparison.
+    steps = timeline.orderBy("active_from").select(F.col("active_from").cast("string"), "model_id", "model_path")
+    active = F.lit(None).cast("struct<model_id:bigint,model_path:string>")
+    for start, model_id, path in steps.collect():
+        found = F.struct(F.lit(model_id).cast("bigint").alias("model_id"), F.lit(path).alias("model_path"))
+        active = F.when(F.col(time_col) >= F.lit(start).cast(since), found).otherwise(active)
+    return events.withColumn("_active", active).select(*events.columns, "_active.model_id", "_active.model_path")

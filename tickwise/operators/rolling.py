@@ -169,8 +169,8 @@ def hot_series(
 
     With ``hot_series_rows`` unset, a series is hot when it holds more than
     ``MIN_HOT_SERIES_ROWS`` rows and more than half a task's fair share of the
-    input. Only candidates above the fixed floor reach the driver, so the
-    list is bounded by ``total rows / floor``. ``series_sizes`` (columns
+    input, so at most twice as many as there are shuffle partitions reach
+    the driver. ``series_sizes`` (columns
     ``series`` and ``rows``) may give upper bounds of the sizes from a cheaper
     source, such as raw line counts; routing only affects the plan, never
     the values.
@@ -180,16 +180,11 @@ def hot_series(
         counts = series_sizes.select(F.col("series").alias(series), F.col("rows").alias("_rows"))
     else:
         counts = df.groupBy(series).agg(F.count(F.lit(1)).alias("_rows"))
-    summary = counts.agg(
-        F.sum("_rows").alias("total"),
-        F.collect_list(F.when(F.col("_rows") > floor, F.struct(series, "_rows"))).alias("big"),
-    ).first()
-    if summary is None or not summary["big"]:
-        return []
+    is_hot = F.col("_rows") > floor
     if hot_series_rows is None:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        floor = max(floor, int(summary["total"] or 0) // max(2 * tasks, 1))
-    return sorted(r[series] for r in summary["big"] if r["_rows"] > floor)
+        is_hot &= F.col("_rows") > counts.select(F.floor(F.sum("_rows") / (2 * tasks))).scalar()
+    return sorted(row[0] for row in counts.filter(is_hot & F.col(series).isNotNull()).select(series).collect())
 
 
 def trailing_features(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import ingest, rolling
 from tickwise.session import scratch_path
 from tickwise.sources import archive_files, tables
-from tickwise.sources.publish import publish_parquet
+from tickwise.sources.publish import Publication, published
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -202,13 +202,40 @@ def approximate_rolling_median(spark: SparkSession, tables_dir: str, n: int = 30
     ).select("source_file", "line_no", "approx_med")
 
 
-def publish_bars(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the bars table as Parquet (replacing any earlier version) and return it as published."""
-    path = publish_parquet(spark, bars(spark, tables_dir), output_path or scratch_path(spark, "bars"))
-    return spark.read.parquet(path)
+def write_ingested(publication: Publication, files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``bars``, ``quarantine`` and ``rejected_files`` to a publication; returns the bars as written.
+
+    Bars are partitioned by asset class, so readers of one class skip the
+    other's files. The lines are parsed once for each of the two tables, which
+    costs less than keeping every parsed line with its raw text in between.
+    """
+    written = publication.write("bars", ingest.bars(files, rows), ["security_name"])
+    publication.write("quarantine", ingest.quarantined_fields(files, rows))
+    publication.write("rejected_files", ingest.rejected_files(files))
+    return written
+
+
+def publish_bars(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Release bars, quarantined fields and rejected files together; returns the bars as published."""
+    publication = Publication(spark, output_root or scratch_path(spark, "bars"))
+    written = write_ingested(publication, tables.price_files(spark, tables_dir), lines_for_parsing(spark, tables_dir))
+    publication.commit()
+    return written
+
+
+def publish_stats(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Release the stats table, in buckets by series, and return it as published."""
+    publication = Publication(spark, output_root or scratch_path(spark, "stats"))
+    written = publication.write_buckets("stats", stats(spark, tables_dir), shuffle_partitions(spark))
+    publication.commit()
+    return written
+
+
+def current_bars(spark: SparkSession, tables_dir: str, published_root: str | None = None) -> DataFrame:
+    """The published bars where ``published_root`` is given, else those parsed from the raw tables."""
+    return published(spark, published_root, "bars") if published_root else bars(spark, tables_dir)
 
 
-def publish_stats(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the stats table as Parquet (replacing any earlier version) and return it as published."""
-    path = publish_parquet(spark, stats(spark, tables_dir), output_path or scratch_path(spark, "stats"))
-    return spark.read.parquet(path)
+def current_stats(spark: SparkSession, tables_dir: str, published_root: str | None = None) -> DataFrame:
+    """The published stats where ``published_root`` is given, else those computed from the raw tables."""
+    return published(spark, published_root, "stats") if published_root else stats(spark, tables_dir)

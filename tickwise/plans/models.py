@@ -20,14 +20,15 @@ from tickwise.operators.model import ForestSettings
 from tickwise.plans import archive
 from tickwise.session import scratch_path
 from tickwise.sources import tables
-from tickwise.sources.publish import publish_parquet
+from tickwise.sources.publish import publish_table
 
 _FITTED: dict[tuple, str] = {}
 
 
-def split_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows of the archive with the repeatable hash split."""
-    rows = training.training_rows(archive.stats(spark, tables_dir), carry=("security_name",))
+def split_training_rows(spark: SparkSession, tables_dir: str, published_root: str | None = None) -> DataFrame:
+    """Training rows of the archive, or of the stats published in ``published_root``, with the repeatable hash split."""
+    stats = archive.current_stats(spark, tables_dir, published_root)
+    rows = training.training_rows(stats, carry=("security_name",))
     return training.with_hash_split(rows)
 
 
@@ -38,6 +39,7 @@ def train_volume_model(
     overwrite: bool = False,
     settings: ForestSettings = ForestSettings(),
     metrics_path: str | None = None,
+    published_root: str | None = None,
 ) -> DataFrame:
     """Fit the forest on the train side, save it, and report its test errors.
 
@@ -48,7 +50,8 @@ def train_volume_model(
     are checkpointed so they outlive that cache.
     """
     path = model_path or scratch_path(spark, "volume-model")
-    rows = split_training_rows(spark, tables_dir).persist()
+    model.check_free(spark, path, overwrite)
+    rows = split_training_rows(spark, tables_dir, published_root).persist()
     try:
         train = rows.filter(F.col("split") == "train")
         test = rows.filter(F.col("split") == "test")
@@ -76,8 +79,11 @@ def standard_model_path(spark: SparkSession, tables_dir: str) -> str:
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _FITTED:
         path = scratch_path(spark, "volume-model")
-        rows = split_training_rows(spark, tables_dir).filter(F.col("split") == "train")
-        model.save_model(model.fit_volume_model(rows), path)
+        rows = split_training_rows(spark, tables_dir).filter(F.col("split") == "train").persist()
+        try:
+            model.save_model(model.fit_volume_model(rows), path)
+        finally:
+            rows.unpersist()
         _FITTED[key] = path
     return _FITTED[key]
 
@@ -96,17 +102,20 @@ def publish_model(
     models score the same rows in one pass, so no join is needed.
     """
     path = model_path or scratch_path(spark, "volume-model")
-    rows = split_training_rows(spark, tables_dir)
-    fitted = model.fit_volume_model(rows.filter(F.col("split") == "train"), settings)
-    model.save_model(fitted, path, overwrite)
-    loaded = model.load_model(spark, path)
+    model.check_free(spark, path, overwrite)
+    rows = split_training_rows(spark, tables_dir).persist()
+    try:
+        fitted = model.fit_volume_model(rows.filter(F.col("split") == "train"), settings)
+        model.save_model(fitted, path, overwrite)
+        loaded = model.load_model(spark, path)
+        before = model.predict(fitted, model.feature_columns(rows)).withColumnRenamed("prediction", "_before")
+        after = model.predict(loaded, before)
+        same = after.agg(
+            F.coalesce(F.bool_and(F.col("_before").eqNullSafe(F.col("prediction"))), F.lit(True)).alias("same")
+        ).checkpoint(eager=True)
+    finally:
+        rows.unpersist()
     forest = model.forest_of(loaded)
-    features = model.feature_columns(rows)
-    before = model.predict(fitted, features).withColumnRenamed("prediction", "_before")
-    after = model.predict(loaded, before)
-    same = after.agg(
-        F.coalesce(F.bool_and(F.col("_before").eqNullSafe(F.col("prediction"))), F.lit(True)).alias("same")
-    )
     return same.select(
         F.lit(path).alias("model_path"),
         F.lit(forest.getNumTrees).cast("int").alias("num_trees"),
@@ -211,19 +220,18 @@ def score_request_log(
     spark: SparkSession,
     tables_dir: str,
     model_path: str | None = None,
-    output_path: str | None = None,
+    output_root: str | None = None,
 ) -> DataFrame:
     """Score every prediction request of the log; bad requests get an error, not a failure.
 
-    The scored rows are written as a table (at ``output_path``, else a fresh
+    The scored rows are written as a table (in ``output_root``, else a fresh
     folder of the checkpoint area, replacing any earlier version) and
     returned as written.
     """
     path = model_path or standard_model_path(spark, tables_dir)
     parsed = requests.parse_predictions(tables.score_requests(spark, tables_dir))
     scored = model.predict(model.load_model(spark, path), parsed, F.col("error").isNull())
-    written = publish_parquet(spark, scored, output_path or scratch_path(spark, "scored-requests"))
-    return spark.read.parquet(written)
+    return publish_table(spark, scored, output_root or scratch_path(spark, "scored-requests"), "scored_requests")
 
 
 def prediction_json(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

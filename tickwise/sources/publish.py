@@ -1,81 +1,131 @@
-"""Publishing tables so readers never see partial output.
-
-Each table of a run is first written in full to a staging folder beside its
-published path. Only when every table of the run is written are they
-swapped in, each by renames through the Hadoop FileSystem API: the previous
-version moves aside to a ``.retired-<run>`` folder and the staged one takes
-its place. A run stopped before the swap leaves only its staging folders,
-which are never read; running again republishes from scratch. Retired
-versions are kept for the operator's retention policy to remove.
+"""Publishing tables so that readers only ever see whole, matching versions.
+
+A publication is a folder. A run writes each of its tables below ``data``, in
+folders of its own, and then adds one small file to ``releases`` that names the
+folders each table now consists of. That file appears by a single rename, so
+all tables of a run change together, and readers follow the newest file. A run
+stopped before that leaves folders no release names; the release before it
+stays as it was. Published files are never moved or deleted: what old releases
+name is for the owner's retention policy to remove. One run at a time may
+publish to a folder.
+
+Tables that are refreshed in part are kept in buckets by series: a refresh
+writes the buckets it touches and names the others' folders again.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+BUCKET = "series_bucket"
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+def _located(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, place = _located(spark, folder)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(place)) if fs.exists(place) else []
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, place = _located(spark, path)
+    return bool(fs.exists(place))
 
 
-def _sibling(path: str, prefix: str, run_id: str) -> str:
-    head, _, name = path.rstrip("/").rpartition("/")
-    return f"{head}/.{prefix}-{run_id}-{name}" if head else f".{prefix}-{run_id}-{name}"
+def bucket_of(series: str | Column, buckets: int) -> Column:
+    """Bucket of a series: the task that a shuffle on the series into ``buckets`` partitions sends it to."""
+    return F.pmod(F.hash(series), F.lit(buckets))
 
 
-@dataclass
 class Publication:
-    """Tables staged by one run and swapped in together by :meth:`commit`."""
-
-    spark: SparkSession
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
-    staged: dict[str, str] = field(default_factory=dict)
-
-    def stage_parquet(self, df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` in full to a staging folder for ``target``; returns the staging path."""
-        staging = _sibling(target, "staging", self.run_id)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        self.staged[target] = staging
-        return staging
-
-    def commit(self) -> list[str]:
-        """Swap every staged table into its published path."""
-        done = []
-        for target, staging in self.staged.items():
-            if path_exists(self.spark, target):
-                rename(self.spark, target, _sibling(target, "retired", self.run_id))
-            rename(self.spark, staging, target)
-            done.append(target)
-        self.staged = {}
-        return done
-
-
-def publish_parquet(spark: SparkSession, df: DataFrame, target: str) -> str:
-    """Write ``df`` as Parquet at ``target``, replacing any earlier version without a partial state."""
-    pub = Publication(spark)
-    pub.stage_parquet(df, target)
-    pub.commit()
-    return target
+    """The tables below ``root`` as last released, and those this run adds.
+
+    ``write`` and ``write_buckets`` take effect for readers with ``commit``;
+    tables not written by this run stay as released.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.run = spark, root.rstrip("/"), uuid.uuid4().hex[:12]
+        releases = [name for name in _names(spark, f"{self.root}/releases") if name.endswith(".json")]
+        self.number = int(releases[-1].removesuffix(".json")) if releases else 0
+        self.tables: dict[str, dict] = {}
+        if releases:
+            fs, place = _located(spark, f"{self.root}/releases/{releases[-1]}")
+            stream = fs.open(place)
+            try:
+                self.tables = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+
+    def read(self, table: str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """A table of this publication, or only some of its buckets."""
+        if table not in self.tables:
+            raise FileNotFoundError(f"no table {table} is published in {self.root}")
+        entry = self.tables[table]
+        schema = StructType.fromJson(entry["schema"])
+        wanted = None if buckets is None else {str(b) for b in buckets}
+        folders = [f"{self.root}/data/{path}" for b, path in entry["folders"].items() if wanted is None or b in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
+    def write(self, table: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+        """Write a whole table and return it as written."""
+        folder = f"{table}-{self.run}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/data/{folder}")
+        self.tables[table] = {"schema": df.schema.jsonValue(), "folders": {"all": folder}}
+        return self.read(table)
+
+    def write_buckets(
+        self, table: str, df: DataFrame, buckets: int, series: str = "source_file", only: Iterable[int] | None = None
+    ) -> DataFrame:
+        """Write a table in buckets by series and return it as written.
+
+        With ``only``, ``df`` holds all rows of those buckets and the others
+        keep their files.
+        """
+        folder = f"{table}-{self.run}"
+        df.withColumn(BUCKET, bucket_of(series, buckets)).write.partitionBy(BUCKET).parquet(f"{self.root}/data/{folder}")
+        replaced = None if only is None else {str(b) for b in only}
+        old = {} if replaced is None else self.tables[table]["folders"]
+        folders = {b: path for b, path in old.items() if b not in replaced}
+        for name in _names(self.spark, f"{self.root}/data/{folder}"):
+            if name.startswith(f"{BUCKET}="):
+                folders[name.partition("=")[2]] = f"{folder}/{name}"
+        self.tables[table] = {"schema": df.schema.jsonValue(), "buckets": buckets, "folders": folders}
+        return self.read(table)
+
+    def commit(self) -> None:
+        """Release everything written so far, in one step."""
+        fs, draft = _located(self.spark, f"{self.root}/releases/.{self.run}.draft")
+        stream = fs.create(draft, False)
+        try:
+            stream.write(bytearray(json.dumps(self.tables).encode()))
+        finally:
+            stream.close()
+        _, final = _located(self.spark, f"{self.root}/releases/{self.number + 1:012d}.json")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise OSError(f"another run has published to {self.root}; start this one again")
+        self.number += 1
+
+
+def published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The newest released version of a table."""
+    return Publication(spark, root).read(table)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, root: str, table: str) -> DataFrame:
+    """Release ``df`` as the new version of one table and return it as written."""
+    publication = Publication(spark, root)
+    written = publication.write(table, df)
+    publication.commit()
+    return written

@@ -7,6 +7,9 @@ arriving in any later batch updates that request instead of adding a row,
 and a late copy with an earlier received_at takes its place. There is no
 watermark: a copy may arrive arbitrarily late and still counts, so the state
 holds one entry per request id (use the RocksDB state store for large logs).
+
+Jobs catch up with what has landed and stop; with ``every`` (a trigger interval
+such as '1 minute') they keep running and return the running query.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from __future__ import annotations
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickwise.operators import model, registry, requests, serving
 from tickwise.sources import tables
-from tickwise.streaming.sinks import change_log_writer, latest_per_key, run_available
+from tickwise.streaming.sinks import change_log_writer, latest_per_key, started
 
 ARRIVAL_COLUMNS = [
     "request_id", "received_at", "logged_at", "client_id", "method", "url", "copies", "last_received_at",
@@ -38,15 +42,8 @@ def log_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_fi
     )
 
 
-def _start(agg: DataFrame, write, checkpoint_dir: str, name: str):
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName(name)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _start(agg: DataFrame, write, checkpoint_dir: str, name: str, every: str | None) -> StreamingQuery:
+    return started(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, name, every)
 
 
 def run_dedup_stream(
@@ -56,11 +53,12 @@ def run_dedup_stream(
     sink_dir: str,
     schema: StructType,
     max_files_per_trigger: int = 1,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Process everything landed so far: one current row per request id in the sink."""
     state = requests.arrival_state(log_stream(spark, landing_dir, schema, max_files_per_trigger))
     write = change_log_writer(sink_dir, lambda batch, _: requests.flatten_arrivals(batch))
-    run_available(_start(state, write, checkpoint_dir, "dedup_requests"))
+    return _start(state, write, checkpoint_dir, "dedup_requests", every)
 
 
 def deduplicated_requests(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -76,7 +74,8 @@ def run_score_stream(
     schema: StructType,
     model_path: str,
     max_files_per_trigger: int = 1,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Score prediction requests as they land; bad requests get an error, never a failure.
 
     The model is loaded once when the query starts; every batch scores the
@@ -90,7 +89,7 @@ def run_score_stream(
         parsed = requests.read_features(batch)
         return model.predict(fitted, parsed, F.col("error").isNull()).select(*SCORED_COLUMNS)
 
-    run_available(_start(state, change_log_writer(sink_dir, score), checkpoint_dir, "score_requests"))
+    return _start(state, change_log_writer(sink_dir, score), checkpoint_dir, "score_requests", every)
 
 
 def scored_requests(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -108,7 +107,8 @@ def run_swap_stream(
     models_root: str,
     default_model_path: str,
     max_files_per_trigger: int = 1,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Score requests by the registered model active at their arrival, re-reading the registry each batch.
 
     A model activated while the stream runs is picked up by the next batch;
@@ -120,10 +120,11 @@ def run_swap_stream(
 
     def score(batch: DataFrame, _: int) -> DataFrame:
         timeline = registry.activation_timeline(tables.model_registry(spark, registry_dir)).checkpoint(eager=True)
-        parsed = requests.read_features(batch)
+        # Every model reads the batch; computed once, it updates the stream's state once.
+        parsed = requests.read_features(batch).checkpoint(eager=True)
         return serving.score_by_active_model(spark, parsed, timeline, models_root, default_model_path, loaded)
 
-    run_available(_start(state, change_log_writer(sink_dir, score), checkpoint_dir, "swap_model_requests"))
+    return _start(state, change_log_writer(sink_dir, score), checkpoint_dir, "swap_model_requests", every)
 
 
 def swapped_requests(spark: SparkSession, sink_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickwise.sources.publish import publish_parquet
+from tickwise.sources.publish import publish_table
 
 BATCH_COLUMN = "batch_id"
 
@@ -52,15 +53,17 @@ def publish_current(spark: SparkSession, sink_path: str, key: str, columns: list
     """Publish the change log's current view at ``target`` as one plain table.
 
     Readers of the snapshot skip the per-key aggregation over all batches;
-    the snapshot is staged and swapped in, so it is never seen half written.
+    it is released in one step, so it is never seen half written.
     The change log itself is left as it is.
     """
-    publish_parquet(spark, latest_per_key(spark, sink_path, key, columns), target)
-    return spark.read.parquet(target)
+    return publish_table(spark, latest_per_key(spark, sink_path, key, columns), target, "current")
 
 
-def run_available(query) -> None:
-    """Block until an ``availableNow`` query has processed everything, re-raising its failure."""
+def started(writer: DataStreamWriter, checkpoint_dir: str, name: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream: catch up, wait for the end and raise its failure, or with ``every`` keep it running."""
+    writer = writer.option("checkpointLocation", checkpoint_dir).queryName(name)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return query
