@@ -91,6 +91,16 @@ def test_packing_keeps_source_shares(spark):
     assert len(shares) > 20 and all(abs(share - 0.25) < 0.01 for share in shares[:-1])
 
 
+def test_packing_keeps_documents_of_rare_sources_whole(spark):
+    rows = [(i, "word " * 100, "rare" if i % 200 == 7 else "unnamed" if i % 200 == 8 else "big") for i in range(1000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for targets in (None, {"big": 1.0, "rare": 0.001}):
+        pieces = pack_sequences(frame, BPE, 128, window_sequences=8, targets=targets).groupBy("doc_id").count()
+        assert pieces.agg(F.max("count")).first()[0] <= 3  # cut at ends of sequences only
+    with pytest.raises(ValueError):
+        pack_sequences(frame, BPE, targets={"big": -1.0})
+
+
 def test_token_counts(docs, library_ids):
     import sentencepiece
 

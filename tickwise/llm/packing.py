@@ -1,20 +1,19 @@
 """Packs documents into training sequences with a steady mixture of sources.
 
-Every source is a queue of tokens. Windows of ``window_sequences`` sequences are
-filled by deficit round-robin: each window grants every queue a credit in
-proportion to its target share, a queue spends its credit on its next tokens,
-and the fraction of a token left over is carried into the next window. Since
-credits add up by a formula, the window and the place of any token follow from
-its position in its queue, so all partitions are packed at the same time. A
-queue that runs dry leaves its room to the others. Documents are cut only where
-a credit or a sequence ends; all sequences but the last are full.
+Every source is a queue of tokens that is cut into full sequences. A queue earns
+credit in proportion to its target share and keeps it until the credit pays for
+its next full sequence, so however small a share is, documents are cut only
+where a sequence ends. What is left of each source behind its last full
+sequence, which is all of a very small source, is joined to one more queue with
+the credit of these remainders. The credit a sequence needs gives its due time,
+and sequences are numbered by due time in tables, so the number of sources is
+not limited. All sequences but the last are full.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,40 +27,51 @@ from tickwise.llm.storage import stored
 from tickwise.llm.text_scan import balanced_slices, text_array
 
 BATCH_BYTES = 1 << 22
-MAX_QUEUES = 1000
-_FRACTION = 12  # bits of a token in which credits are kept
-
-
-class Mixture:
-    """Credits of all queues: where each queue stands at the start of a window."""
-
-    def __init__(self, totals: Mapping[str, int], targets: Mapping[str, float] | None, window: int):
-        self.names = {name: i for i, name in enumerate(totals)}
-        self.totals = np.array(list(totals.values()), dtype=np.int64)
-        weights = np.array([(targets or totals).get(name, 0) for name in totals], dtype=float)
-        share = weights / max(weights.sum(), 1e-300)
-        self.credit = np.maximum(np.ceil(share * (window << _FRACTION)), 1).astype(np.int64)
-        self.window_start = lru_cache(maxsize=1 << 12)(self._window_start)
-
-    def _window_start(self, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each queue's position at the start of the window, and each queue's place in the stream."""
-        before = np.minimum(self.totals, self.credit * window >> _FRACTION)
-        after = np.minimum(self.totals, self.credit * (window + 1) >> _FRACTION)
-        granted = np.cumsum(after - before)
-        return before, before.sum() + granted - (after - before)
-
-    def pieces(self, queue: int, start: int, length: int, sequence: int) -> Iterator[tuple[int, int, int]]:
-        """Cuts a document at ``start`` of its queue: (first token, length, place in the stream)."""
-        credit, done = int(self.credit[queue]), 0
-        while done < length:
-            position = start + done
-            window = -(-((position + 1) << _FRACTION) // credit) - 1
-            before, place = self.window_start(window)
-            at = int(place[queue]) + position - int(before[queue])
-            granted = (credit * (window + 1) >> _FRACTION) - position
-            size = min(length - done, granted, sequence - at % sequence)
-            yield done, size, at
-            done += size
+LEAST_SHARE = 1e-9  # of a source with target 0: it follows behind all others
+LATEST = 1e15  # due time, in sequences, that no full sequence exceeds
+EXPLODED = 1 << 16  # sequences listed by one row
+
+
+def source_shares(totals: DataFrame, targets: Mapping[str, float] | None) -> DataFrame:
+    """Adds each source's ``share`` of the stream to ``totals`` (source, tokens).
+
+    A source without a target gets its share of all tokens; the others divide
+    the rest by their targets.
+    """
+    if any(not 0 <= target < float("inf") for target in (targets or {}).values()):
+        raise ValueError("targets must be finite and not negative")
+    given = totals.sparkSession.createDataFrame([(k, float(v)) for k, v in (targets or {}).items()], "source string, target double")
+    known = totals.join(given, "source", "left")
+    sums = known.agg(
+        F.sum("tokens").alias("all_tokens"),
+        F.sum(F.when(F.col("target").isNotNull(), F.col("tokens"))).alias("target_tokens"),
+        F.sum("target").alias("all_targets"),
+    )
+    by_target = F.try_divide(F.col("target_tokens") / F.col("all_tokens") * F.col("target"), "all_targets")
+    share = F.when(F.col("target").isNull(), F.col("tokens") / F.col("all_tokens")).otherwise(F.coalesce(by_target, F.lit(0.0)))
+    return known.crossJoin(F.broadcast(sums)).select("source", "tokens", F.greatest(share, F.lit(LEAST_SHARE)).alias("share"))
+
+
+def number_sequences(queues: DataFrame, window_sequences: int) -> DataFrame:
+    """``sequence_id`` of every sequence: ``shared`` and ``source`` name its queue, ``nth`` its place there.
+
+    ``queues`` has shared, source, n_full, share, and partial: whether a last,
+    shorter sequence follows. Of sequences due together, the rarer source's come first.
+    """
+    last = F.col("n_full") + F.col("partial").cast("long") - 1
+    parts = queues.where(last >= 0).select("*", last.alias("last"), F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(EXPLODED).cast("long"))).alias("first"))
+    nth = F.explode(F.sequence("first", F.least("last", F.col("first") + EXPLODED - 1)))
+    # The shared queue starts one sequence behind, so the remainders of few sources end the stream.
+    needed = F.col("nth") + 1 + F.col("shared").cast("long")
+    due = F.when(F.col("nth") == F.col("n_full"), 2 * LATEST).otherwise(F.least(needed / F.col("share"), F.lit(LATEST)))
+    listed = parts.repartition("source", "first").select("*", nth.alias("nth")).select("shared", "source", "nth", "share", F.round(due, 6).alias("due"))
+    listed = stored(listed.withColumn("window", F.floor(F.col("due") / window_sequences)), "due-sequences")
+    earlier = Window.orderBy("window").rowsBetween(Window.unboundedPreceding, -1)
+    before = listed.groupBy("window").agg(F.count("*").alias("n")).select("window", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_window = F.row_number().over(Window.partitionBy("window").orderBy("due", "shared", "share", "source", "nth"))
+    return listed.withColumn("place", in_window).join(before, "window").select(
+        "shared", "source", "nth", (F.col("before") + F.col("place") - 1).alias("sequence_id")
+    )
 
 
 def encode_queues(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -110,54 +120,62 @@ def pack_sequences(
     """One row per piece of a document with its place in a sequence.
 
     ``docs`` needs doc_id and text; ``source`` names the queue (null or absent:
-    the queue ""). ``targets`` are relative weights of sources; by default each
-    source's share of all tokens, so that all queues end together. Sources
-    beyond the ``MAX_QUEUES`` largest share one queue. Null texts are empty and
-    consist of the end id; repeated rows are packed each; an empty table gives
-    no piece.
+    the queue ""). ``targets`` are relative weights of sources. A source without
+    one gets its share of all tokens, by default all do, so that all queues end
+    together; one with target 0 comes last. Sequences due within
+    ``window_sequences`` of each other are numbered together, which does not
+    change their order. Null texts are empty and consist of the end id; repeated
+    rows are packed each; an empty table gives no piece.
 
     Columns: doc_id, start (the document's ids before the piece), length,
     ids_crc32 (of the piece's ids as 32-bit integers), doc_tokens, sequence_id,
     offset in the sequence, and ``ids``, the piece's ids as bytes.
     """
     encoded = stored(encode_queues(docs, tokenizer, end_id), "encoded-queues")
-    sums = encoded.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    largest = sums.groupBy("source").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_QUEUES)
-    own = sorted(row["source"] for row in largest.collect())
-    queue = F.when(F.col("source").isin(own), F.col("source")).otherwise(F.lit(""))
-    in_part = Window.partitionBy("queue", "part").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
-    over_parts = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.withColumn("queue", queue)
-    before_part = sums.groupBy("queue", "part").agg(F.sum("tokens").alias("part_tokens"))
-    totals = {row["queue"]: row["n"] for row in before_part.groupBy("queue").agg(F.sum("part_tokens").alias("n")).orderBy("queue").collect()}
-    before_part = before_part.select("queue", "part", F.coalesce(F.sum("part_tokens").over(over_parts), F.lit(0)).alias("before"))
-    within = sums.select("source", "queue", "part", F.coalesce(F.sum("tokens").over(in_part), F.lit(0)).alias("within"))
-    starts = stored(
-        within.join(before_part, ["queue", "part"]).select("source", "part", "queue", (F.col("before") + F.col("within")).alias("queue_start")),
-        "queue-starts",
+    sums = stored(encoded.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens")), "queue-sums")
+    full = F.floor(F.col("tokens") / sequence_tokens)
+    earlier = Window.orderBy(F.xxhash64("source"), "source").rowsBetween(Window.unboundedPreceding, -1)
+    sources = source_shares(sums.groupBy("source").agg(F.sum("tokens").alias("tokens")), targets)
+    sources = sources.withColumn("n_full", full).withColumn("rest", F.col("tokens") % sequence_tokens)
+    sources = stored(sources.withColumn("rest_start", F.coalesce(F.sum("rest").over(earlier), F.lit(0))), "sources")
+    own = sources.select(
+        F.lit(False).alias("shared"), "source", "n_full", (F.col("share") * F.col("n_full") * sequence_tokens / F.col("tokens")).alias("share"), F.lit(False).alias("partial")
     )
-    mixture_args = (totals, dict(targets) if targets else None, sequence_tokens * window_sequences)
+    rests = sources.agg(F.sum("rest").alias("tokens"), F.sum(F.col("share") * F.col("rest") / F.col("tokens")).alias("share")).where("tokens > 0")
+    rests = rests.select(F.lit(True).alias("shared"), F.lit("").alias("source"), full.alias("n_full"), "share", (F.col("tokens") % sequence_tokens > 0).alias("partial"))
+    numbers = stored(number_sequences(own.unionByName(rests), window_sequences), "sequence-numbers")
+
+    over_parts = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("source", "part", F.coalesce(F.sum("tokens").over(over_parts), F.lit(0)).alias("queue_start"))
+    full_tokens = (F.col("n_full") * sequence_tokens).alias("full_tokens")
+    starts = stored(starts.join(sources.select("source", full_tokens, "rest_start"), "source"), "queue-starts")
     schema = (
-        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, shared boolean, source string, nth long, offset long"
         + ", ids binary" * with_ids
     )
     names = [column.split()[0] for column in schema.split(", ")]
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixture = Mixture(*mixture_args)
         for frame in frames:
             rows = []
-            for doc_id, n, ids, queue_name, start in frame.itertuples(index=False, name=None):
+            for doc_id, n, ids, source, start, full_tokens, rest_start in frame.itertuples(index=False, name=None):
                 width = len(ids) // n
                 wide = np.frombuffer(ids, dtype=f"<u{width}").astype("<u4")
-                for done, size, at in mixture.pieces(mixture.names[queue_name], start, n, sequence_tokens):
-                    row = (doc_id, done, size, zlib.crc32(wide[done : done + size]), n, at // sequence_tokens, at % sequence_tokens)
+                done = 0
+                while done < n:
+                    shared = start + done >= full_tokens
+                    at = start + done + (rest_start - full_tokens if shared else 0)
+                    size = min(n - done, sequence_tokens - at % sequence_tokens)
+                    row = (doc_id, done, size, zlib.crc32(wide[done : done + size]), n, shared, "" if shared else source, at // sequence_tokens, at % sequence_tokens)
                     rows.append((*row, ids[done * width : (done + size) * width]) if with_ids else row)
+                    done += size
             out = pd.DataFrame(rows, columns=names)
             out["doc_id"] = out["doc_id"].astype("Int64")
             yield out
 
     placed = encoded.join(starts, ["source", "part"]).select(
-        "doc_id", "doc_tokens", "ids", "queue", (F.col("queue_start") + F.col("part_start")).alias("start")
+        "doc_id", "doc_tokens", "ids", "source", (F.col("queue_start") + F.col("part_start")).alias("start"), "full_tokens", "rest_start"
+    )
+    return placed.mapInPandas(cut, schema).join(numbers, ["shared", "source", "nth"]).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids
     )
-    return placed.mapInPandas(cut, schema)
