@@ -101,6 +101,13 @@ def test_packing_keeps_documents_of_rare_sources_whole(spark):
         pack_sequences(frame, BPE, targets={"big": -1.0})
 
 
+def test_packing_keeps_targets_of_many_sources(spark):
+    frame = spark.range(1200).selectExpr("id AS doc_id", "repeat('word ', 45) AS text", "concat('s', id) AS source")
+    pieces = pack_sequences(frame, BPE, 8, targets={f"s{i}": 1 if i % 2 else 3 for i in range(1200)}).where("start < 40")
+    ends = pieces.groupBy(F.col("doc_id") % 2).agg(F.max("sequence_id")).orderBy(F.col("doc_id") % 2).collect()
+    assert ends[0][1] < 0.75 * ends[1][1]  # at three times the pace, two thirds of the stream are enough
+
+
 def test_token_counts(docs, library_ids):
     import sentencepiece
 
