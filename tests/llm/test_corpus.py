@@ -16,7 +16,7 @@ from tickwise.llm.elias_fano import EliasFano
 from tickwise.llm.encoding import tokenizer_file
 from tickwise.llm.nearest_vectors import SearchSettings, hilbert_keys, nearest_vectors
 from tickwise.llm.ngram_join import choose_bands, keep_one_of_each, ngram_join
-from tickwise.llm.ngram_model import SINGLE_WEIGHT, fit_ngram_model, score_texts
+from tickwise.llm.ngram_model import PAIR_WEIGHT, SINGLE_WEIGHT, fit_ngram_model, score_texts
 from tickwise.llm.packing import pack_sequences
 from tickwise.llm.pair_bpe import decode_texts, encode_texts, round_trip_digests
 from tickwise.llm.personal_data import find_personal_data, masked_texts, span_list
@@ -190,6 +190,7 @@ def test_language_model_matches_counts(spark, docs):
     tokens = [fold(text) for text in TEXTS]
     single = Counter(word for some in tokens[:8] for word in some)
     pairs = Counter(pair for some in tokens[:8] for pair in zip([None, *some], some))
+    triples = Counter(run for some in tokens[:8] for run in zip([None, *some], some, some[1:]))
     total, size = sum(single.values()), len(single)
     alone = lambda word: (single[word] + 0.1) / (total + 0.1 * (size + 1))
 
@@ -198,13 +199,18 @@ def test_language_model_matches_counts(spark, docs):
             return alone(word)
         return (1 - SINGLE_WEIGHT) * pairs[context, word] / single[context] + SINGLE_WEIGHT * alone(word)
 
+    def behind_two(before, context, word):
+        if not pairs[before, context]:
+            return behind(context, word)
+        return (1 - PAIR_WEIGHT) * triples[before, context, word] / pairs[before, context] + PAIR_WEIGHT * behind(context, word)
+
     model = fit_ngram_model(docs.where("doc_id < 8"))
     assert (model.n_tokens, model.n_words) == (total, size)
     for row in score_texts(docs, model).collect():
         some = tokens[row.doc_id]
         assert row.n_tokens == len(some) and row.n_known == sum(single[word] > 0 for word in some)
         assert math.isclose(row.base_score, sum(math.log10(alone(word)) for word in some), abs_tol=1e-6)
-        exact = sum(math.log10(behind(*pair)) for pair in zip([None, *some], some))
+        exact = math.log10(behind(None, some[0])) + sum(math.log10(behind_two(*run)) for run in zip([None, *some], some, some[1:]))
         assert abs(row.score - exact) <= 0.022 * len(some)  # half a step of the stored probabilities
 
 

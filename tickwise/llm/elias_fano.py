@@ -105,8 +105,11 @@ class EliasFano:
         highs = (self._place(index, True) - index).astype(np.uint64)
         return highs << np.uint64(self.low_bits) | self._lows(index)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value in a sequence without repeats, or -1."""
+    def find(self, values: np.ndarray, within: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """The place of each value in a sequence without repeats, or -1.
+
+        ``within`` gives for each value the first place to search and the place behind the last.
+        """
         values = np.asarray(values, dtype=np.uint64)
         out = np.full(len(values), -1, dtype=np.int64)
         if not self.n or not len(values):
@@ -120,6 +123,8 @@ class EliasFano:
         first = np.zeros(len(rows), dtype=np.int64)
         later = highs > 0
         first[later] = self._place(highs[later] - 1, False) + 1 - highs[later]
+        if within:
+            first, ends = np.maximum(first, within[0][rows]), np.minimum(ends, within[1][rows])
         last = ends.copy()
         active = np.flatnonzero(first < last)
         while len(active):

@@ -2,13 +2,13 @@
 
 The first level holds every word of the training texts (as a 64-bit hash) with
 its count; a word's number is its place in that level. The second level holds
-every pair of neighbouring words: a pair's key is the number of its context
-times the vocabulary size plus the number of the word, so the successors of a
-context follow each other and are searched within the context's own range.
-Both levels are Elias-Fano sequences, which take few bits per entry and are
-searched as they lie on disk; beside each pair stands its smoothed probability
-in one byte. Levels are cut into shards, built by separate tasks in the shared
-folder, so no process ever holds a whole level.
+the successors of every word, the third those of every word pair. Both are cut
+into shards by context: pointers lead from a context to the range of its
+successors, and a word is searched inside that range only. Hashes, pointers and
+successors are Elias-Fano sequences, which take few bits per entry and are
+searched as they lie on disk; beside each successor stands a probability in one
+byte. Shards are built by separate tasks in the shared folder, so no process
+ever holds a whole level.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from tickwise.session import scratch_path
 END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text
 ADDED = 0.1  # added to every count
 SINGLE_WEIGHT = 0.8  # share of the single-word estimate in a known context
+PAIR_WEIGHT = 0.8  # share of the estimate by word pairs behind a known pair
 STEP = 1 / 24  # of log10, between two stored probabilities
 SLICE_BYTES = 1 << 21
 
@@ -87,6 +88,57 @@ class Level:
         return numbers, values
 
 
+@dataclass(frozen=True)
+class Successors:
+    """A trie level of words behind numbered contexts, each shard holding a range of contexts."""
+
+    paths: tuple[str | None, ...]
+    before: tuple[int, ...]
+    n_contexts: int
+
+    @staticmethod
+    def shard_of(contexts: np.ndarray, n_contexts: int, shards: int) -> np.ndarray:
+        return contexts.astype(np.int64) * shards // max(n_contexts, 1)
+
+    @staticmethod
+    def first_context(shard: int, n_contexts: int, shards: int) -> int:
+        return -(-shard * n_contexts // shards)
+
+    @staticmethod
+    def encode(contexts: np.ndarray, words: np.ndarray, n_contexts: int) -> list[bytes]:
+        """Pointers and successors of a shard; rows are sorted by context, then word."""
+        pointers = np.concatenate([[0], np.cumsum(np.bincount(contexts, minlength=n_contexts))])
+        # Each range starts above the one before, so that all successors rise.
+        ends = np.flatnonzero(np.append(contexts[1:] != contexts[:-1], True))
+        base = np.concatenate([[0], np.cumsum(words[ends] + 1)[:-1]])
+        rising = words + np.repeat(base, np.diff(ends, prepend=-1))
+        return [EliasFano.encode(pointers).to_bytes(), EliasFano.encode(rising).to_bytes()]
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number (or -1) and stored code (or 0) of every word behind its context; -1 is unknown."""
+        numbers, codes = np.full(len(words), -1, dtype=np.int64), np.zeros(len(words), dtype=np.uint8)
+        rows = np.flatnonzero((contexts >= 0) & (words >= 0))
+        shards = self.shard_of(contexts[rows], self.n_contexts, len(self.paths))
+        order = np.argsort(shards, kind="stable")
+        cuts = np.searchsorted(shards[order], np.arange(len(self.paths) + 1))
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            if self.paths[shard] is None:
+                continue
+            some = rows[order[cuts[shard] : cuts[shard + 1]]]
+            buffer = _mapped(self.paths[shard])
+            pointers, at = EliasFano.from_buffer(buffer)
+            rising, at = EliasFano.from_buffer(buffer, at)
+            stored_codes = np.frombuffer(buffer, np.uint8, len(rising), at)
+            context = contexts[some] - self.first_context(shard, self.n_contexts, len(self.paths))
+            first, end = pointers.select(context).astype(np.int64), pointers.select(context + 1).astype(np.int64)
+            base = np.where(first > 0, rising.select(np.maximum(first - 1, 0)).astype(np.int64) + 1, 0)
+            places = rising.find(base + words[some], (first, end))
+            found = places >= 0
+            numbers[some[found]] = places[found] + self.before[shard]
+            codes[some[found]] = stored_codes[places[found]]
+        return numbers, codes
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """A fitted model; the levels are files, so the object itself stays small."""
@@ -95,7 +147,8 @@ class NgramModel:
     n_tokens: int
     n_words: int
     words: Level
-    pairs: Level | None = None
+    pairs: Successors | None = None
+    triples: Successors | None = None
 
     def word_shards(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(32)) * np.uint64(self.shards)) >> np.uint64(32)
@@ -122,14 +175,19 @@ class NgramModel:
         """Probability of words by their own counts."""
         return (counts + ADDED) / (self.n_tokens + ADDED * (self.n_words + 1))
 
-    def pair_keys(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: trie key of it behind its context, whether both are known, and both counts."""
+    def in_context(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: its number and its context's (-1 if unknown), and both counts."""
         numbers, counts = self.words_of(np.concatenate([[END], tokens]))
         context = np.arange(len(tokens))
         context[first] = 0  # a text starts behind an end
-        known = (numbers[1:] >= 0) & (numbers[context] >= 0)
-        keys = numbers[context].astype(np.uint64) * np.uint64(self.n_words) + numbers[1:].astype(np.uint64)
-        return keys, known, counts[1:], counts[context]
+        return numbers[1:], numbers[context], counts[1:], counts[context]
+
+
+def _pairs_before(pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The pair that ends before each token; -1 for a text's first token."""
+    before = np.concatenate([[-1], pairs[:-1]])
+    before[first] = -1
+    return before
 
 
 def _packed(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -153,7 +211,7 @@ def _summed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_ngram_model(docs: DataFrame) -> NgramModel:
-    """Count the words and word pairs of all texts of ``docs`` and build the trie.
+    """Count the words, word pairs and runs of three words of all texts of ``docs`` and build the trie.
 
     Only ``text`` is read; null texts count as empty, repeated rows count each
     time. Without rows every word has probability 1.
@@ -186,29 +244,42 @@ def fit_ngram_model(docs: DataFrame) -> NgramModel:
     )
     words = NgramModel(shards, n_tokens, n_words, level)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = []
-            for _, some in balanced_slices(text_array(batch.column(0)), SLICE_BYTES):
-                keys.append(words.pair_keys(*text_tokens(some))[0])
-            if keys:
-                pairs, counts = np.unique(np.concatenate(keys), return_counts=True)
-                yield _packed(pairs % np.uint64(shards), pairs, counts)
-
-    def write_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs, counts = _summed(rows)
-        in_context = words.counts_by_number((pairs // np.uint64(n_words)).astype(np.int64))
-        alone = words.single(words.counts_by_number((pairs % np.uint64(n_words)).astype(np.int64)))
-        smoothed = (1 - SINGLE_WEIGHT) * counts / in_context + SINGLE_WEIGHT * alone
-        codes = np.clip(np.round(-np.log10(smoothed) / STEP), 0, 255).astype(np.uint8)
-        parts = [EliasFano.encode(pairs // np.uint64(shards)).to_bytes(), codes.tobytes()]
-        path = write_new_file(folder, f"pairs-{rows['shard'].iloc[0]:05d}", parts)
-        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "path": [path], "n": [len(pairs)], "total": [counts.sum()]})
-
-    level, _, _ = _level(
-        stored(texts.mapInArrow(count_pairs, packed).groupBy("shard").applyInPandas(write_pairs, made), "trie-pairs"), shards, "|u1"
-    )
-    return NgramModel(shards, n_tokens, n_words, words.words, level)
+    def successors(name: str, n_contexts: int, pairs: Successors | None) -> tuple[Successors, int]:
+        """The level behind single words, or behind ``pairs``, and its number of entries."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = []
+                for _, some in balanced_slices(text_array(batch.column(0)), SLICE_BYTES):
+                    tokens, first = text_tokens(some)
+                    numbers, contexts, _, _ = words.in_context(tokens, first)
+                    if pairs:
+                        contexts = _pairs_before(pairs.find(contexts, numbers)[0], first)
+                    inside = contexts >= 0
+                    keys.append(contexts[inside].astype(np.uint64) * np.uint64(n_words) + numbers[inside].astype(np.uint64))
+                if keys and sum(map(len, keys)):
+                    found, counts = np.unique(np.concatenate(keys), return_counts=True)
+                    yield _packed(Successors.shard_of(found // np.uint64(n_words), n_contexts, shards), found, counts)
+
+        def write(rows: pd.DataFrame) -> pd.DataFrame:
+            keys, counts = _summed(rows)
+            shard = int(rows["shard"].iloc[0])
+            start, end = (Successors.first_context(s, n_contexts, shards) for s in (shard, shard + 1))
+            contexts, numbers = (keys // np.uint64(n_words)).astype(np.int64) - start, (keys % np.uint64(n_words)).astype(np.int64)
+            shares = counts / np.bincount(contexts, counts)[contexts]
+            if not pairs:
+                shares = (1 - SINGLE_WEIGHT) * shares + SINGLE_WEIGHT * words.single(words.counts_by_number(numbers))
+            codes = np.clip(np.round(-np.log10(shares) / STEP), 0, 255).astype(np.uint8)
+            path = write_new_file(folder, f"{name}-{shard:05d}", [*Successors.encode(contexts, numbers, end - start), codes.tobytes()])
+            return pd.DataFrame({"shard": [shard], "path": [path], "n": [len(keys)], "total": [counts.sum()]})
+
+        written = stored(texts.mapInArrow(count, packed).groupBy("shard").applyInPandas(write, made), f"trie-{name}")
+        level, n, _ = _level(written, shards, "|u1")
+        return Successors(level.paths, level.before, n_contexts), n
+
+    pairs, n_pairs = successors("pairs", n_words, None)
+    triples, _ = successors("triples", n_pairs, pairs)
+    return NgramModel(shards, n_tokens, n_words, words.words, pairs, triples)
 
 
 def _level(made: DataFrame, shards: int, value_type: str) -> tuple[Level, int, int]:
@@ -232,11 +303,14 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         for batch in batches:
             for at, some in balanced_slices(text_array(batch.column(1)), SLICE_BYTES):
                 tokens, first = text_tokens(some)
-                keys, known, counts, in_context = model.pair_keys(tokens, first)
+                numbers, contexts, counts, in_context = model.in_context(tokens, first)
                 alone = model.single(counts)
-                scores = np.log10(np.where(in_context > 0, SINGLE_WEIGHT, 1) * alone)
-                places, codes = model.pairs.find((keys[known] % np.uint64(model.shards)), keys[known] // np.uint64(model.shards))
-                scores[np.flatnonzero(known)[places >= 0]] = -STEP * codes[places >= 0]
+                pairs, codes = model.pairs.find(contexts, numbers)
+                likely = np.where(pairs >= 0, 10 ** (-STEP * codes), np.where(in_context > 0, SINGLE_WEIGHT, 1) * alone)
+                before = _pairs_before(pairs, first)
+                triples, codes = model.triples.find(before, numbers)
+                behind_pair = PAIR_WEIGHT * likely + np.where(triples >= 0, (1 - PAIR_WEIGHT) * 10 ** (-STEP * codes), 0)
+                scores = np.log10(np.where(before >= 0, behind_pair, likely))
                 columns = [
                     batch.column(0).slice(at, len(some)),
                     pa.array(np.diff(np.append(first, len(tokens)))),
