@@ -183,6 +183,7 @@ def test_classifier_keeps_good_texts(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = frame.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality")).where("doc_id < 100")
     assert {row.doc_id for row in keep_likely_good(frame, labels).collect()} == set(range(0, 200, 2))
+    assert keep_likely_good(frame, labels.where("false")).count() == 200
 
 
 def test_language_model_matches_counts(spark, docs):

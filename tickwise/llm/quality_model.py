@@ -60,6 +60,7 @@ class AdditiveModel:
     tables: list[np.ndarray]
     pairs: list[tuple[int, int]] = field(default_factory=list)
     pair_tables: list[np.ndarray] = field(default_factory=list)
+    n_rows: int = 0  # labelled rows behind the fit
 
     def margin(self, x: np.ndarray) -> np.ndarray:
         total = np.full(len(x), self.base)
@@ -109,7 +110,7 @@ def fit_additive_model(x: np.ndarray, y: np.ndarray, settings: FitSettings = Fit
         return AdditiveModel(nothing, nothing, 0.0, [np.zeros(1)] * len(FEATURES))
     rate = (y.sum() + 1) / (len(y) + 2)
     cuts, pair_cuts = _cuts(x, settings.bins), _cuts(x, settings.pair_bins)
-    model = AdditiveModel(cuts, pair_cuts, float(np.log(rate / (1 - rate))), [np.zeros(len(c) + 1) for c in cuts])
+    model = AdditiveModel(cuts, pair_cuts, float(np.log(rate / (1 - rate))), [np.zeros(len(c) + 1) for c in cuts], n_rows=len(y))
     binned = [np.searchsorted(c, x[:, j], side="right") for j, c in enumerate(cuts)]
     margin = np.full(len(y), model.base)
 
@@ -182,8 +183,14 @@ def score_quality(features: DataFrame, model: AdditiveModel) -> DataFrame:
 
 
 def keep_likely_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` that a model fitted to ``labels`` scores at ``least`` or more."""
+    """The rows of ``docs`` that a model fitted to ``labels`` scores at ``least`` or more.
+
+    Where no row of ``docs`` has a label, nothing is known of quality and all rows are kept.
+    """
     features = stored(quality_features(docs), "quality-features")
-    scores = score_quality(features, fit_quality_model(features, labels))
+    model = fit_quality_model(features, labels)
+    if not model.n_rows:
+        return docs
+    scores = score_quality(features, model)
     good = scores.where(F.col("score") >= least).select("doc_id").distinct()
     return docs.join(good, docs["doc_id"] == good["doc_id"], "left_semi")
