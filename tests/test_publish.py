@@ -129,6 +129,16 @@ def test_merge_and_convert(spark, odd, scratch_dir):
     assert parquet.filter(F.col("symbol") == "NA").count() == bars.filter(F.col("symbol") == "NA").count() > 0
 
 
+def test_convert_finds_types_of_other_columns(spark, scratch_dir):
+    # Made-up rows; the last value of `size` decides its type.
+    lines = ["symbol,day,n,size,code,note", "1,2020-01-02,5,1,007,", "2,2020-01-03,,2.5,123,x"]
+    with open(f"{scratch_dir}/any.csv", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    parquet = csv_files.csv_to_parquet(spark, f"{scratch_dir}/any.csv", f"{scratch_dir}/any-parquet")
+    assert [kind for _, kind in parquet.dtypes] == ["string", "date", "int", "double", "string", "string"]
+    assert {(r.symbol, r.n, r.size, r.code) for r in parquet.collect()} == {("1", 5, 1.0, "007"), ("2", None, 2.5, "123")}
+
+
 def test_merge_rejects_a_reordered_header(spark, scratch_dir):
     root = f"{scratch_dir}/series"
     os.makedirs(f"{root}/a")

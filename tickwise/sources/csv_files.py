@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 from tickwise.operators.ingest import BAR_SCHEMA_DDL
 from tickwise.operators.rolling import date_order
 
-# Types of the columns of bars and stats tables; other columns read as text.
+# Types of the columns of bars and stats tables.
 COLUMN_TYPES = {
     "symbol": "string",
     "security_name": "string",
@@ -117,13 +117,32 @@ def merge_files(
     return _reader(spark, schema).csv(output_path)
 
 
+def inferred_schema(spark: SparkSession, csv_path: str) -> StructType:
+    """Schema of any headered CSV: ``COLUMN_TYPES``, and types found from all values of other columns.
+
+    Numbers written with leading zeros are codes and stay text.
+    """
+    text = spark.read.option("header", True).csv(csv_path)
+    others = [c for c in text.columns if c not in COLUMN_TYPES]
+    known = StructType([StructField(c, DataType.fromDDL(COLUMN_TYPES.get(c, "string"))) for c in text.columns])
+    if not others:
+        return known
+    found = spark.read.options(header=True, inferSchema=True, dateFormat="yyyy-MM-dd").csv(csv_path).schema
+    numbers = [i for i, c in enumerate(text.columns) if c in others and isinstance(found[i].dataType, NumericType)]
+    padded = text.toDF(*map(str, range(len(text.columns)))).agg(
+        F.count(F.lit(1)), *[F.coalesce(F.bool_or(F.col(str(i)).rlike("^\\s*[+-]?0[0-9]")), F.lit(False)).alias(str(i)) for i in numbers]
+    ).first()
+    codes = {i for i in numbers if padded[str(i)]}
+    return StructType([found[i] if c in others and i not in codes else known[i] for i, c in enumerate(text.columns)])
+
+
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
-    """Convert a headered bars or stats CSV to typed Parquet, replacing earlier output.
+    """Convert any headered CSV to typed Parquet, replacing earlier output.
 
-    Types come from the header names: identifiers stay text even when a
-    value looks like a number or a missing-value token (the ticker ``NA``).
+    Types of bars and stats columns come from the header names: identifiers
+    stay text even when a value looks like a number or a missing-value token
+    (the ticker ``NA``). Types of other columns are found from all their values.
     """
-    header = spark.read.option("header", True).csv(csv_path).columns
-    typed = _reader(spark, schema_for(header)).csv(csv_path)
+    typed = _reader(spark, inferred_schema(spark, csv_path)).csv(csv_path)
     typed.write.mode("overwrite").parquet(parquet_path)
     return spark.read.parquet(parquet_path)
