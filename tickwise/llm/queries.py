@@ -17,6 +17,7 @@ from tickwise.llm.ngram_model import fit_ngram_model, score_texts
 from tickwise.llm.packing import pack_sequences
 from tickwise.llm.pair_bpe import round_trip_digests
 from tickwise.llm.personal_data import KINDS, find_personal_data, span_count, span_list
+from tickwise.llm.repeated_passages import without_repeats
 from tickwise.llm.storage import stored
 from tickwise.llm.token_counts import count_tokens
 from tickwise.llm.token_files import read_token_files, write_token_files
@@ -117,3 +118,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(span_list(F.col("known")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
     )
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document, and what is left without the passages that stood earlier."""
+    return without_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

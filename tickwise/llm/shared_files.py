@@ -40,3 +40,9 @@ def open_file(path: str) -> pa.NativeFile:
 def read_all(path: str) -> pa.Buffer:
     with open_file(path) as file:
         return file.read_buffer()
+
+
+def remove_file(path: str) -> None:
+    """Delete a file that ``write_new_file`` made for the calling task alone."""
+    system, place = _file_system(path)
+    system.delete_file(place)
