@@ -29,10 +29,10 @@ from tickwise.llm.text_scan import SLICE_BYTES, TextBlock, balanced_slices, mix,
 
 WINDOW, ANCHOR = 100, 32
 CHOICES = WINDOW - ANCHOR + 1
-FLUSHED = 1 << 20  # stretches merged and sent together
+FLUSHED = 1 << 18  # stretches merged and sent together
 FREQUENT = 2000  # an anchor with more than this part of all stretches is frequent
-GROUP_STRETCHES = 2_000_000
-GROUP_BYTES = 4 << 20
+GROUP_STRETCHES = 500_000
+GROUP_BYTES = 2 << 20
 VERSION_BITS = 40  # a place holds the version of a repeated id above these bits, the byte offset below
 NO_ID = -(1 << 63)
 
@@ -251,8 +251,7 @@ def _compared(docs: DataFrame, unsettled: DataFrame) -> DataFrame:
             "start": found["start"].to_numpy() + within[first], "windows": (within[last] - within[first] + 1).astype(np.int32),
         })
 
-    texts = docs.dropDuplicates(["id", "version"]) if _has_repeats(docs) else docs
-    pieces = texts.join(by_text, ["id", "version"]).select("id", "version", "text", "stretches")
+    pieces = docs.join(by_text, ["id", "version"]).select("id", "version", "text", "stretches")
     pieces = pieces.mapInArrow(cut, "task int, id long, version int, start long, bytes binary")
     return pieces.groupBy("task").applyInPandas(compare, "id long, version int, start long, windows int")
 
@@ -273,10 +272,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     bytes; kept, the bytes that remain, joined.
     """
     keyed = _keyed(docs)
-    frequent, count = _frequent_anchors(keyed)
-    rows = _stretch_rows(keyed, frequent, count // GROUP_STRETCHES + 1)
+    texts = keyed.dropDuplicates(["id", "version"]) if _has_repeats(keyed) else keyed
+    frequent, count = _frequent_anchors(texts)
+    rows = _stretch_rows(texts, frequent, count // GROUP_STRETCHES + 1)
     settled = stored(_settled(rows), "settled-stretches")
-    found = stored(_compared(keyed, settled.where("anchor IS NOT NULL")), "compared-stretches")
+    found = stored(_compared(texts, settled.where("anchor IS NOT NULL")), "compared-stretches")
     copies = settled.where("anchor IS NULL").select(found.columns).unionByName(found)
     spans = copies.groupBy("id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("found"))
 
