@@ -139,19 +139,31 @@ def test_convert_finds_types_of_other_columns(spark, scratch_dir):
     assert {(r.symbol, r.n, r.size, r.code) for r in parquet.collect()} == {("1", 5, 1.0, "007"), ("2", None, 2.5, "123")}
 
 
-def test_merge_rejects_a_reordered_header(spark, scratch_dir):
-    root = f"{scratch_dir}/series"
-    os.makedirs(f"{root}/a")
-    os.makedirs(f"{root}/b")
+def test_merge_reads_each_file_by_its_own_header(spark, scratch_dir):
+    # Made-up files of one bar each: the usual header, a reordered one, and one without lines.
+    row = dict(zip(BAR_COLUMNS, "A,stocks,stocks/A.csv,2,2020-01-02,1.0,2.0,0.5,1.5,1.4,100.0".split(","), strict=True))
+    orders = {"a": BAR_COLUMNS, "b": BAR_COLUMNS[::-1], "c": BAR_COLUMNS[3:] + BAR_COLUMNS[:3]}
+    for name, columns in orders.items():
+        os.makedirs(f"{scratch_dir}/series/{name}")
+        with open(f"{scratch_dir}/series/{name}/part.csv", "w") as file:
+            file.write(",".join(columns) + "\n" + (",".join(row[c] for c in columns) + "\n") * (name != "c"))
+    for single_file in (False, True):
+        out = f"{scratch_dir}/merged-{single_file}"
+        merged = csv_files.merge_files(spark, f"{scratch_dir}/series", out, single_file=single_file)
+        assert [(r.symbol, r.Low, r.Volume) for r in merged.collect()] == [("A", 0.5, 100.0)] * 2
+        text = "".join(open(f"{out}/{name}").read() for name in sorted(os.listdir(out)) if name.endswith(".csv"))
+        assert text.splitlines() == [",".join(BAR_COLUMNS), *[",".join(row.values())] * 2]
+
+
+@pytest.mark.parametrize("change", [("Volume", "volume"), ("Volume", "Amount"), (",Volume", "")])
+def test_merge_names_the_file_with_other_columns(spark, scratch_dir, change):
     header = ",".join(BAR_COLUMNS)
-    swapped = header.replace("Adj_Close,Volume", "Volume,Adj_Close")
-    row = "A,stocks,stocks/A.csv,2,2020-01-02,1.0,2.0,0.5,1.5,1.4,100.0"
-    open(f"{root}/a/part.csv", "w").write(header + "\n" + row + "\n")
-    open(f"{root}/b/SWAP.csv", "w").write(swapped + "\n" + row.replace("A,", "S,", 1) + "\n")
-    with pytest.raises(Exception, match="SWAP.csv"):
-        csv_files.merge_files(spark, root, f"{scratch_dir}/merged").collect()
-    alone = csv_files.merge_files(spark, f"{root}/a", f"{scratch_dir}/merged_a")
-    assert alone.count() == 1
+    for name, names in {"GOOD": header, "ODD": header.replace(*change)}.items():
+        os.makedirs(f"{scratch_dir}/series/{name}")
+        with open(f"{scratch_dir}/series/{name}/{name}.csv", "w") as file:
+            file.write(names + "\nA,stocks,stocks/A.csv,2,2020-01-02,1.0,2.0,0.5,1.5,1.4,100.0\n")
+    with pytest.raises(Exception, match="ODD.csv"):
+        csv_files.merge_files(spark, f"{scratch_dir}/series", f"{scratch_dir}/merged").collect()
 
 
 def test_refresh_equals_full_rebuild(spark, sf001, scratch_dir):

@@ -1,12 +1,15 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from tickwise.plans import archive, models, traffic
 from tickwise.sources import tables
-from tickwise.sources.publish import published
+from tickwise.sources.publish import Publication, published
 from tickwise.streaming import requests as streams
 from tickwise.streaming import stats as stats_stream
+from tickwise.streaming import stats_log
 
 
 def land_in_order(df, order_col, landing_dir, parts):
@@ -55,8 +58,6 @@ def test_dedup_stream_equals_batch_and_survives_restart(spark, sf0001, log_parts
     want = traffic.first_arrivals(spark, sf0001)
     cols = streams.ARRIVAL_COLUMNS
     assert_same_rows(spark_rows(got, cols), spark_rows(want, cols), 1, rel=0.0)
-    windows = streams.request_rate_windows(spark, sink)
-    assert windows.agg(F.sum("requests")).first()[0] == want.count()
     from tickwise.streaming.sinks import publish_current
 
     snapshot = publish_current(spark, sink, "request_id", cols, f"{scratch_dir}/snapshot")
@@ -173,3 +174,59 @@ def test_running_swap_stream_applies_a_new_activation(spark, sf0001, log_parts,
     assert log.filter("model_id IS NOT NULL").count() > 0
     # Each changed request updates the state once, however many models score the batch.
     assert sum(updated) == log.count()
+
+
+def test_late_copy_moves_a_request_to_its_window(spark, scratch_dir):
+    # Made-up log: request 1 is logged again later, but was received in the window before.
+    schema = "request_id bigint, received_at timestamp_ntz, logged_at timestamp_ntz, client_id bigint, method string, url string"
+    landing, ck, sink = (f"{scratch_dir}/{name}" for name in ("landing", "ck", "sink"))
+
+    def land(*rows):
+        at = lambda minute: dt.datetime(2025, 3, 30, 1, minute)
+        rows = [(i, at(received), at(logged), client, "GET", "/predict") for i, received, logged, client in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        streams.run_rate_window_stream(spark, landing, ck, sink, spark.read.parquet(landing).schema)
+        found = streams.request_rate_windows(spark, sink).collect()
+        return {(row.window_start.minute, row.client_id): row.requests for row in found}
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # skips an hour that night
+    try:
+        assert land((1, 5, 5, 8), (1, 6, 6, 8), (2, 9, 9, 8), (3, 7, 7, None)) == {(5, 8): 2, (5, None): 1}
+        assert land((1, 4, 20, 8), (4, 1, 21, 8)) == {(0, 8): 2, (5, 8): 1, (5, None): 1}
+        assert land((2, 3, 30, 8), (3, 8, 30, None)) == {(0, 8): 3, (5, None): 1}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stats_log_reads_alike_around_compactions(spark, sf0001, scratch_dir, monkeypatch):
+    files = tables.price_files(spark, sf0001)
+    landing, log = f"{scratch_dir}/landing", f"{scratch_dir}/log"
+    want = lambda: archive.stats(spark, sf0001)
+    rows = lambda frame: spark_rows(frame, stats_log.STATS_COLUMNS)
+
+    def run():
+        stats_log.run_stats_log_stream(spark, landing, sf0001, log, f"{scratch_dir}/ck", files.schema)
+
+    land_in_order(files, "modified_at", landing, 2)
+    run()
+    assert_same_rows(rows(stats_log.current_stats(spark, log)), rows(want()), 2, rel=0.0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Publication, "commit", lambda self: None)
+        stats_log.compact(spark, log)
+    assert_same_rows(rows(stats_log.current_stats(spark, log)), rows(want()), 2, rel=0.0)
+    last = stats_log.compact(spark, log)
+    assert stats_log.compact(spark, log) == last and Publication(spark, f"{log}/compacted").number == 1
+    # The stream goes on: a series is corrected, another deleted, and one batch comes twice.
+    files.limit(1).write.mode("append").parquet(landing)
+    run()
+    one, gone = (want().filter(F.col("source_file") == name) for name in sorted(r[0] for r in want().select("source_file").distinct().collect())[:2])
+    changed = one.unionByName(gone).select("source_file").distinct()
+    for batch_id in (last + 2, last + 3, last + 3):
+        stats_log.write_changes(changed, one.withColumn("Volume", F.lit(1.0)), log, batch_id)
+    expected = want().join(changed, "source_file", "left_anti").select(*stats_log.STATS_COLUMNS).unionByName(
+        one.withColumn("Volume", F.lit(1.0)).select(*stats_log.STATS_COLUMNS)
+    )
+    for _ in range(2):
+        assert_same_rows(rows(stats_log.current_stats(spark, log)), rows(expected), 2, rel=0.0)
+        assert stats_log.compact(spark, log) == last + 3

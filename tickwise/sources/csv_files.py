@@ -10,12 +10,16 @@ by position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
-from tickwise.operators.ingest import BAR_SCHEMA_DDL
+from tickwise.operators.ingest import BAR_COLUMNS, BAR_SCHEMA_DDL
+from tickwise.operators.joins import join_lookup
 from tickwise.operators.rolling import date_order
+from tickwise.sources.publish import located, path_exists
 
 # Types of the columns of bars and stats tables.
 COLUMN_TYPES = {
@@ -35,6 +39,8 @@ COLUMN_TYPES = {
 }
 
 SERIES_DIR_COLUMN = "series"
+# Sorts before Spark's part files.
+HEADER_FILE = "header.csv"
 
 
 # Text is written as it is, outer blanks included.
@@ -97,24 +103,76 @@ def written_series(spark: SparkSession, root: str, schema: StructType | str = BA
     )
 
 
+def file_headers(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``names``, the column names in the order of its header, of every CSV file under ``root``."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(root)
+    first = lines.filter(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("id"), "value"
+    )
+    header = F.regexp_replace(F.min_by("value", "id"), "^\ufeff", "")
+    return first.groupBy("path").agg(header.alias("header")).select(
+        "path", F.transform(F.split("header", ","), lambda name: F.btrim(name, F.lit('" '))).alias("names")
+    )
+
+
+def read_by_own_header(spark: SparkSession, root: str, columns: dict[str, str]) -> DataFrame:
+    """All CSV files under ``root``, the fields of each mapped to ``columns`` (name: type) by its own header.
+
+    A file whose names are not exactly those of ``columns``, in any order and
+    with equal case, fails the job with an error that names the file.
+    """
+    names = F.array(*map(F.lit, columns))
+    headers = file_headers(spark, root)
+    message = F.concat(F.lit("the columns of "), "path", F.lit(" are not those of the other files: "), F.array_join("names", ","))
+    same = F.array_sort("names") == F.array_sort(names)
+    headers = headers.select("path", F.when(same, F.col("names")).otherwise(F.raise_error(message)).alias("names"))
+    fields = [f"field_{i}" for i in range(len(columns))]
+    options = {"header": True, "enforceSchema": True, "mode": "FAILFAST", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    text = spark.read.schema(", ".join(f"{field} string" for field in fields)).options(**options).csv(root)
+    rows = join_lookup(text.select("*", F.col("_metadata.file_path").alias("path")), headers, "path")
+    values = F.array(*fields)
+    return rows.select(
+        *[F.get(values, (F.array_position("names", name) - 1).cast("int")).cast(type_).alias(name) for name, type_ in columns.items()]
+    )
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file in whatever store ``path`` names."""
+    fs, place = located(spark, path)
+    stream = fs.create(place, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def merge_files(
-    spark: SparkSession,
-    root: str,
-    output_path: str,
-    schema: StructType | str = BAR_SCHEMA_DDL,
-    single_file: bool = False,
+    spark: SparkSession, root: str, output_path: str, columns: Sequence[str] = tuple(BAR_COLUMNS), single_file: bool = False
 ) -> DataFrame:
     """Concatenate the CSV files under ``root`` (UNION ALL) and write them under one header.
 
-    By default the merged table is a folder of part files, each with the
-    header line; ``single_file`` writes one file through one task, for tools
-    that need exactly one file (it does not scale past one writer).
+    By default the merged table is a folder whose files, joined in the order of
+    their names, are one CSV: the first holds the header, the others only lines.
+    ``single_file`` writes one file through one task, for tools that need
+    exactly one (it does not scale past one writer).
     """
-    merged = read_series_files(spark, root, schema)
+    types = {name: COLUMN_TYPES.get(name, "string") for name in columns}
+    merged = read_by_own_header(spark, root, types)
     if single_file:
-        merged = merged.coalesce(1)
-    merged.write.mode("overwrite").options(**WRITE_OPTIONS).csv(output_path)
-    return _reader(spark, schema).csv(output_path)
+        merged.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(output_path)
+    else:
+        merged.write.mode("overwrite").options(**WRITE_OPTIONS | {"header": False}).csv(output_path)
+        write_text_file(spark, f"{output_path.rstrip('/')}/{HEADER_FILE}", ",".join(columns) + "\n")
+    return read_merged(spark, output_path)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """A merged CSV: one file with a header, or a folder whose first file holds it."""
+    header = f"{path.rstrip('/')}/{HEADER_FILE}"
+    apart = path_exists(spark, header)
+    columns = spark.read.option("header", True).csv(header if apart else path).columns
+    lines = _reader(spark, schema_for(columns))
+    return (lines.option("header", False).option("pathGlobFilter", "part-*") if apart else lines).csv(path)
 
 
 def inferred_schema(spark: SparkSession, csv_path: str) -> StructType:
@@ -143,6 +201,9 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> Dat
     stay text even when a value looks like a number or a missing-value token
     (the ticker ``NA``). Types of other columns are found from all their values.
     """
-    typed = _reader(spark, inferred_schema(spark, csv_path)).csv(csv_path)
+    if path_exists(spark, f"{csv_path.rstrip('/')}/{HEADER_FILE}"):
+        typed = read_merged(spark, csv_path)
+    else:
+        typed = _reader(spark, inferred_schema(spark, csv_path)).csv(csv_path)
     typed.write.mode("overwrite").parquet(parquet_path)
     return spark.read.parquet(parquet_path)

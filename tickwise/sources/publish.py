@@ -26,18 +26,20 @@ from pyspark.sql.types import StructType
 BUCKET = "series_bucket"
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system takes it."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    fs, place = _located(spark, folder)
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in a folder; none if there is no such folder."""
+    fs, place = located(spark, folder)
     return sorted(entry.getPath().getName() for entry in fs.listStatus(place)) if fs.exists(place) else []
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, place = _located(spark, path)
+    fs, place = located(spark, path)
     return bool(fs.exists(place))
 
 
@@ -55,19 +57,19 @@ class Publication:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.run = spark, root.rstrip("/"), uuid.uuid4().hex[:12]
-        releases = [name for name in _names(spark, f"{self.root}/releases") if name.endswith(".json")]
+        releases = [name for name in entry_names(spark, f"{self.root}/releases") if name.endswith(".json")]
         self.number = int(releases[-1].removesuffix(".json")) if releases else 0
         self.tables: dict[str, dict] = {}
         if releases:
-            fs, place = _located(spark, f"{self.root}/releases/{releases[-1]}")
+            fs, place = located(spark, f"{self.root}/releases/{releases[-1]}")
             stream = fs.open(place)
             try:
                 self.tables = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
             finally:
                 stream.close()
 
-    def read(self, table: str, buckets: Iterable[int] | None = None) -> DataFrame:
-        """A table of this publication, or only some of its buckets."""
+    def read(self, table: str, buckets: Iterable[int | str] | None = None) -> DataFrame:
+        """A table of this publication, or only some of its buckets or parts."""
         if table not in self.tables:
             raise FileNotFoundError(f"no table {table} is published in {self.root}")
         entry = self.tables[table]
@@ -93,26 +95,36 @@ class Publication:
         With ``only``, ``df`` holds all rows of those buckets and the others
         keep their files.
         """
+        bucketed = df.withColumn(BUCKET, bucket_of(series, buckets))
+        written = self.write_parts(table, bucketed, BUCKET, None if only is None else map(str, only))
+        self.tables[table]["buckets"] = buckets
+        return written
+
+    def write_parts(self, table: str, df: DataFrame, column: str, replaced: Iterable[str] | None = None) -> DataFrame:
+        """Write a table with one folder per value of ``column``, which readers don't see, and return it.
+
+        With ``replaced``, those folders' rows go and all others stay.
+        """
         folder = f"{table}-{self.run}"
-        df.withColumn(BUCKET, bucket_of(series, buckets)).write.partitionBy(BUCKET).parquet(f"{self.root}/data/{folder}")
-        replaced = None if only is None else {str(b) for b in only}
-        old = {} if replaced is None else self.tables[table]["folders"]
-        folders = {b: path for b, path in old.items() if b not in replaced}
-        for name in _names(self.spark, f"{self.root}/data/{folder}"):
-            if name.startswith(f"{BUCKET}="):
+        df.write.partitionBy(column).parquet(f"{self.root}/data/{folder}")
+        gone = None if replaced is None else set(replaced)
+        old = {} if gone is None else self.tables[table]["folders"]
+        folders = {part: path for part, path in old.items() if part not in gone}
+        for name in entry_names(self.spark, f"{self.root}/data/{folder}"):
+            if name.startswith(f"{column}="):
                 folders[name.partition("=")[2]] = f"{folder}/{name}"
-        self.tables[table] = {"schema": df.schema.jsonValue(), "buckets": buckets, "folders": folders}
+        self.tables[table] = {"schema": df.drop(column).schema.jsonValue(), "folders": folders}
         return self.read(table)
 
     def commit(self) -> None:
         """Release everything written so far, in one step."""
-        fs, draft = _located(self.spark, f"{self.root}/releases/.{self.run}.draft")
+        fs, draft = located(self.spark, f"{self.root}/releases/.{self.run}.draft")
         stream = fs.create(draft, False)
         try:
             stream.write(bytearray(json.dumps(self.tables).encode()))
         finally:
             stream.close()
-        _, final = _located(self.spark, f"{self.root}/releases/{self.number + 1:012d}.json")
+        _, final = located(self.spark, f"{self.root}/releases/{self.number + 1:012d}.json")
         if fs.exists(final) or not fs.rename(draft, final):
             raise OSError(f"another run has published to {self.root}; start this one again")
         self.number += 1

@@ -14,15 +14,19 @@ such as '1 minute') they keep running and return the running query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickwise.operators import model, registry, requests, serving
 from tickwise.sources import tables
-from tickwise.streaming.sinks import change_log_writer, latest_per_key, started
+from tickwise.streaming.sinks import BATCH_COLUMN, change_log_writer, latest_per_key, started
 
 ARRIVAL_COLUMNS = [
     "request_id", "received_at", "logged_at", "client_id", "method", "url", "copies", "last_received_at",
@@ -30,6 +34,8 @@ ARRIVAL_COLUMNS = [
 SCORED_COLUMNS = [
     "request_id", "received_at", "client_id", "vol_moving_avg", "adj_close_rolling_med", "error", "prediction",
 ]
+# A request's client and window, then what decides which of its copies came first.
+FIRST_COPY = ["client_id", "window_start", "received_at", "logged_at", "url", "method"]
 SWAPPED_COLUMNS = ["request_id", "received_at", "model_id", "error", "prediction"]
 
 
@@ -132,19 +138,78 @@ def swapped_requests(spark: SparkSession, sink_dir: str) -> DataFrame:
     return latest_per_key(spark, sink_dir, "request_id", SWAPPED_COLUMNS)
 
 
-def rate_windows(first_arrivals: DataFrame, minutes: int = 5) -> DataFrame:
-    """Requests per client in aligned ``minutes``-wide windows of first arrival time."""
-    window = F.window("received_at", f"{minutes} minutes")
-    return first_arrivals.groupBy(window.start.alias("window_start"), "client_id").agg(
-        F.count(F.lit(1)).alias("requests")
-    )
+def _moves(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count a request in the window of its first copy, and take back where it was counted before."""
+    before = state.get if state.exists else None
+    best = before
+    for frame in copies:
+        for row in frame[FIRST_COPY].itertuples(index=False, name=None):
+            row = tuple(None if pd.isna(value) else value for value in row)
+            if best is None or _order(row) < _order(best):
+                best = row
+    if best != before:
+        state.update(best)
+    counted = [(*copy[:2], change) for copy, change in ((before, -1), (best, 1)) if copy is not None]
+    if before is None or before[:2] != best[:2]:
+        yield pd.DataFrame(counted, columns=["client_id", "window_start", "change"]).astype({"client_id": "Int64"})
 
 
-def request_rate_windows(spark: SparkSession, sink_dir: str, minutes: int = 5) -> DataFrame:
-    """Five-minute request counts per client over the de-duplicated stream's current state.
+def _order(copy: tuple) -> tuple:
+    client_id, _, *arrival = copy
+    return (*arrival, client_id is not None, client_id or 0)
 
-    The windows are read from the per-request state the stream maintains, so
-    a late copy that moves a request's first arrival into another window
-    moves its count with it; nothing late is dropped.
+
+def run_rate_window_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint_dir: str,
+    sink_dir: str,
+    schema: StructType,
+    minutes: int = 5,
+    max_files_per_trigger: int = 1,
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Count requests per client in aligned windows of arrival time, as the log lands.
+
+    Two streams run one behind the other. The first keeps every request's first
+    copy in its state and writes by how much each window's count changes: a late
+    copy that arrived earlier takes the request out of one window and puts it
+    into another. The second keeps the counts in its state and writes those that
+    changed in each batch. Neither drops late rows, and both go on after a stop
+    from ``checkpoint_dir``.
     """
-    return rate_windows(deduplicated_requests(spark, sink_dir), minutes)
+    log = log_stream(spark, landing_dir, schema, max_files_per_trigger)
+    window = F.window("received_at", f"{minutes} minutes")
+    # Times as text: it sorts like the times and no time zone has a part in it.
+    copies = log.select(
+        "request_id",
+        "client_id",
+        window.start.cast("string").alias("window_start"),
+        F.col("received_at").cast("string").alias("received_at"),
+        F.col("logged_at").cast("string").alias("logged_at"),
+        "url",
+        "method",
+    )
+    changes = copies.groupBy("request_id").applyInPandasWithState(
+        _moves,
+        "client_id bigint, window_start string, change int",
+        "client_id bigint, window_start string, received_at string, logged_at string, url string, method string",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    # The file sink records which files belong to which batch, so a repeated batch counts once.
+    moved = changes.writeStream.outputMode("append").format("parquet").option("path", f"{sink_dir}/changes")
+    first = started(moved, f"{checkpoint_dir}/changes", "request_window_changes", every)
+    counts = (
+        spark.readStream.schema("client_id bigint, window_start string, change int")
+        .parquet(f"{sink_dir}/changes")
+        .groupBy(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "client_id")
+        .agg(F.sum("change").alias("requests"))
+    )
+    return [first, _start(counts, change_log_writer(f"{sink_dir}/counts"), f"{checkpoint_dir}/counts", "request_windows", every)]
+
+
+def request_rate_windows(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The current counts of ``run_rate_window_stream``: window_start, client_id, requests."""
+    counts = spark.read.parquet(f"{sink_dir}/counts").groupBy("window_start", "client_id")
+    return counts.agg(F.max_by("requests", BATCH_COLUMN).alias("requests")).filter("requests > 0")
