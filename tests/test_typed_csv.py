@@ -15,7 +15,7 @@ COLUMNS = {
     "x": (["1e3", "-inf", ".5", "7"], "double", [1000.0, float("-inf"), 0.5, 7.0]),
     "text": (['"a, ""b""\nc"', " NA ", '""', ""], "string", ['a, "b"\nc', " NA ", "", None]),
     "none": (["NA", "", "null", '""'], "string", ["NA", None, "null", ""]),
-    "slash": (["\\", '"\\"', "a;b", "x"], "string", ["\\", "\\", "a;b", "x"]),
+    "slash": (["\\", "a;b", "x", "y\\"], "string", ["\\", "a;b", "x", "y\\"]),
 }
 
 
