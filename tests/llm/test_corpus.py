@@ -259,3 +259,18 @@ def test_empty_tables(spark, scratch_dir):
     assert not score_texts(none, fit_ngram_model(none)).count() and not rules.rule_ledger(none).count()
     assert not nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count()
     assert os.path.isdir(scratch_dir)
+
+
+def test_masking_of_null_and_repeated_ids(spark):
+    # Made-up addresses.
+    rows = [(None, "to a@b.example"), (2, "c@d.example"), (2, "c@d.example"), (2, "or longer: e@f.example"), (3, None), (None, "nothing")]
+    masked = masked_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, masked)) == sorted(
+        f"Row(doc_id={doc_id}, text={text!r})"
+        for doc_id, text in [(None, "to <email>"), (2, "<email>"), (2, "<email>"), (2, "or longer: <email>"), (3, None), (None, "nothing")]
+    )
+
+
+def test_packing_leaves_token_ids_in_place(spark, docs):
+    plan = pack_sequences(docs, BPE, 64)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan

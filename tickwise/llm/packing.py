@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.encoding import text_encoder
+from tickwise.llm.shared_files import read_parquet
 from tickwise.llm.storage import stored
 from tickwise.llm.text_scan import balanced_slices, text_array
+from tickwise.session import scratch_path
 
 BATCH_BYTES = 1 << 22
 LEAST_SHARE = 1e-9  # of a source with target 0: it follows behind all others
@@ -108,6 +110,52 @@ def encode_queues(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return rows.mapInArrow(encode, schema)
 
 
+def _sequences_by_part(starts: DataFrame, numbers: DataFrame, sequence_tokens: int) -> str:
+    """Write, for each partition of the encoded documents, the sequences that its tokens go to.
+
+    A partition's tokens of one source follow each other in that source's queue,
+    so they need one run of its sequences, and one of the shared queue's. The
+    token ids stay where they are: whoever cuts them reads these small tables
+    from the shared folder. Returns the folder, with one of its own per ``part``.
+    """
+    end = F.col("queue_start") + F.col("tokens")
+    rest = F.col("rest_start") - F.col("full_tokens")
+    runs = [
+        (False, F.col("source"), F.col("queue_start"), F.least(end, "full_tokens")),
+        (True, F.lit(""), F.greatest("queue_start", "full_tokens") + rest, end + rest),
+    ]
+    needed = [
+        starts.where(first < last).select(
+            "part",
+            F.col("source").alias("owner"),
+            F.lit(shared).alias("shared"),
+            queue.alias("source"),
+            F.explode(F.sequence(F.floor(first / sequence_tokens), F.floor((last - 1) / sequence_tokens))).alias("nth"),
+        )
+        for shared, queue, first, last in runs
+    ]
+    found = needed[0].unionByName(needed[1]).join(numbers, ["shared", "source", "nth"])
+    run = F.array_sort(F.collect_list(F.struct("nth", "sequence_id")))
+    found = found.groupBy("part", F.col("owner").alias("source"), "shared").agg(run.alias("run"))
+    queues = found.join(starts.select("part", "source", "queue_start", "full_tokens", "rest_start"), ["part", "source"]).select(
+        "part", "source", "shared", "queue_start", "full_tokens", "rest_start", F.col("run")[0]["nth"].alias("first"), F.col("run")["sequence_id"].alias("sequence_ids")
+    )
+    folder = scratch_path(starts.sparkSession, "sequences-by-part")
+    queues.repartition("part").write.partitionBy("part").parquet(folder)
+    return folder
+
+
+def _read_queues(folder: str) -> dict[str, tuple]:
+    """Of each source in a partition: where its tokens start, and the runs of own and shared sequences."""
+    queues: dict[str, tuple] = {}
+    for row in read_parquet(folder).to_pylist():
+        *_, own, rest = queues.get(row["source"], (None, None))
+        run = (row["first"], row["sequence_ids"])
+        own, rest = (own, run) if row["shared"] else (run, rest)
+        queues[row["source"]] = (row["queue_start"], row["full_tokens"], row["rest_start"], own, rest)
+    return queues
+
+
 def pack_sequences(
     docs: DataFrame,
     tokenizer: str,
@@ -146,36 +194,34 @@ def pack_sequences(
     numbers = stored(number_sequences(own.unionByName(rests), window_sequences), "sequence-numbers")
 
     over_parts = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select("source", "part", F.coalesce(F.sum("tokens").over(over_parts), F.lit(0)).alias("queue_start"))
+    starts = sums.withColumn("queue_start", F.coalesce(F.sum("tokens").over(over_parts), F.lit(0)))
     full_tokens = (F.col("n_full") * sequence_tokens).alias("full_tokens")
-    starts = stored(starts.join(sources.select("source", full_tokens, "rest_start"), "source"), "queue-starts")
-    schema = (
-        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, shared boolean, source string, nth long, offset long"
-        + ", ids binary" * with_ids
-    )
+    starts = starts.join(sources.select("source", full_tokens, "rest_start"), "source")
+    places = f"{_sequences_by_part(starts, numbers, sequence_tokens)}/part="
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids binary" * with_ids
     names = [column.split()[0] for column in schema.split(", ")]
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, queues = None, {}
         for frame in frames:
             rows = []
-            for doc_id, n, ids, source, start, full_tokens, rest_start in frame.itertuples(index=False, name=None):
+            for doc_id, n, ids, source, part, part_start in frame.itertuples(index=False, name=None):
+                if part != current:
+                    current, queues = part, _read_queues(f"{places}{part}")
+                queue_start, full_tokens, rest_start, own, rest = queues[source]
                 width = len(ids) // n
                 wide = np.frombuffer(ids, dtype=f"<u{width}").astype("<u4")
-                done = 0
+                start, done = queue_start + part_start, 0
                 while done < n:
                     shared = start + done >= full_tokens
                     at = start + done + (rest_start - full_tokens if shared else 0)
                     size = min(n - done, sequence_tokens - at % sequence_tokens)
-                    row = (doc_id, done, size, zlib.crc32(wide[done : done + size]), n, shared, "" if shared else source, at // sequence_tokens, at % sequence_tokens)
+                    first, sequence_ids = rest if shared else own
+                    row = (doc_id, done, size, zlib.crc32(wide[done : done + size]), n, sequence_ids[at // sequence_tokens - first], at % sequence_tokens)
                     rows.append((*row, ids[done * width : (done + size) * width]) if with_ids else row)
                     done += size
             out = pd.DataFrame(rows, columns=names)
             out["doc_id"] = out["doc_id"].astype("Int64")
             yield out
 
-    placed = encoded.join(starts, ["source", "part"]).select(
-        "doc_id", "doc_tokens", "ids", "source", (F.col("queue_start") + F.col("part_start")).alias("start"), "full_tokens", "rest_start"
-    )
-    return placed.mapInPandas(cut, schema).join(numbers, ["shared", "source", "nth"]).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids
-    )
+    return encoded.select("doc_id", "doc_tokens", "ids", "source", "part", "part_start").mapInPandas(cut, schema)

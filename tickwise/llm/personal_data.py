@@ -89,11 +89,15 @@ def _with_context(spans: Column, text: Column) -> Column:
     return F.transform(spans, add)
 
 
+def _text_key(text: Column) -> Column:
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
 def find_formats(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` with their spans of fixed format and their other identifiers.
 
-    Columns: row (a number of its own for every row), doc_id, known and others,
-    both arrays of (start, kind, end, value, pattern).
+    Columns: row (a number of its own for every row), doc_id, text_key (hashes of
+    the text), known and others, both arrays of (start, kind, end, value, pattern).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     source = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text.alias("text"), text.rlike("[0-9]").alias("numbered"))
@@ -108,6 +112,7 @@ def find_formats(docs: DataFrame) -> DataFrame:
     return source.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
+        _text_key(F.col("text")).alias("text_key"),
         _with_context(F.array_sort(F.concat(*spans)), F.col("text")).alias("known"),
         _with_context(others, F.col("text")).alias("others"),
     )
@@ -135,7 +140,7 @@ def trusted_patterns(spans: DataFrame, settings: BootstrapSettings = BootstrapSe
 def find_personal_data(docs: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> DataFrame:
     """Every row of ``docs`` with its personal data.
 
-    Columns: doc_id, ``known`` (spans of fixed format) and ``spans`` (these and
+    Columns: doc_id, text_key, ``known`` (spans of fixed format) and ``spans`` (these and
     the identifiers found by context), arrays of (start, kind, end, value) in
     order of start and kind; positions count characters, the end is exclusive,
     ``kind`` is a place in ``KINDS``. Null and empty texts hold nothing;
@@ -153,7 +158,7 @@ def find_personal_data(docs: DataFrame, settings: BootstrapSettings = BootstrapS
     )
     plain = F.transform("known", lambda k: F.struct(k["start"].alias("start"), k["kind"].alias("kind"), k["end"].alias("end"), k["value"].alias("value")))
     both = F.when(F.col("found").isNull(), plain).otherwise(F.array_sort(F.concat(plain, "found")))
-    return spans.drop("others").join(new, "row", "left").select("doc_id", plain.alias("known"), both.alias("spans"))
+    return spans.drop("others").join(new, "row", "left").select("doc_id", "text_key", plain.alias("known"), both.alias("spans"))
 
 
 def span_count(spans: Column, kind: str) -> Column:
@@ -169,9 +174,10 @@ def span_list(spans: Column) -> Column:
 def masked_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced by its kind, as in ``<email>``.
 
-    Rows match their spans by doc_id, so each doc_id must be there once.
+    Equal texts hold equal spans, so rows match theirs by hashes of the text; null
+    and repeated ids make no difference. Null texts stay null.
     """
-    found = find_personal_data(docs).where("size(spans) > 0").select("doc_id", "spans")
+    found = find_personal_data(docs).where("size(spans) > 0").groupBy("text_key").agg(F.any_value("spans").alias("spans"))
     text = docs["text"]
     # Overlapping spans are masked as one, named for the first.
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
@@ -187,6 +193,6 @@ def masked_texts(docs: DataFrame) -> DataFrame:
 
     rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
     masked = F.when(found["spans"].isNull(), text).otherwise(F.aggregate(found["spans"], begin, step, rest))
-    return docs.join(found, docs["doc_id"] == found["doc_id"], "left").select(
+    return docs.join(found, _text_key(text.cast("string")) == found["text_key"], "left").select(
         *[masked.alias("text") if name == "text" else docs[name] for name in docs.columns]
     )

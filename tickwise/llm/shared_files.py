@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 
@@ -42,6 +43,13 @@ def read_all(path: str) -> pa.Buffer:
         return file.read_buffer()
 
 
+def read_parquet(folder: str) -> pa.Table:
+    """A small table that Spark wrote to a folder."""
+    system, place = _file_system(folder)
+    files = [one for one in system.get_file_info(fs.FileSelector(place)) if one.path.endswith(".parquet")]
+    return pa.concat_tables([pq.ParquetFile(system.open_input_file(one.path)).read() for one in files])
+
+
 def remove_file(path: str) -> None:
     """Delete a file that ``write_new_file`` made for the calling task alone."""
     system, place = _file_system(path)
