@@ -274,3 +274,15 @@ def test_masking_of_null_and_repeated_ids(spark):
 def test_packing_leaves_token_ids_in_place(spark, docs):
     plan = pack_sequences(docs, BPE, 64)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_quality_filters_judge_rows_where_they_lie(spark):
+    good = " ".join(f"the plain{i} of word{i}" for i in range(40)) + "."
+    rows = [(None, good, "extra"), (7, good, None), (7, "#", "x"), (7, None, "x")] + [(100 + i, good if i % 2 else "# " * 60, "x") for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, n_words string")
+    labels = spark.range(100, 160).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality")
+    for kept in (rules.keep_good(frame), keep_likely_good(frame, labels)):
+        assert kept.columns == frame.columns
+        assert sorted(map(str, kept.collect())) == sorted(map(str, frame.where(F.col("text") == good).collect()))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan

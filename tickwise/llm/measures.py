@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickwise.llm.text_scan import IS_SPACE, TextBlock, balanced_slices, mix, text_array, window_hashes
 
@@ -121,3 +123,23 @@ def text_measures(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, " + ", ".join(f"{name} long" for name in COUNTS)
     rows = docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"))
     return rows.mapInArrow(_measure_batches, schema)
+
+
+def measured_rows(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as the struct ``row``, beside the ``COUNTS`` of its text.
+
+    The rows pass through the scan with their texts, so a verdict on a text needs
+    no join to find it again.
+    """
+    place = docs.columns.index("text")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(0)
+            parts = [block_measures(part) for _, part in balanced_slices(text_array(rows.field(place)))]
+            if parts:
+                counts = [pa.array(np.concatenate([part[name] for part in parts])) for name in COUNTS]
+                yield pa.RecordBatch.from_arrays([rows, *counts], ["row", *COUNTS])
+
+    schema = StructType([StructField("row", docs.schema), *[StructField(name, LongType()) for name in COUNTS]])
+    return docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row")).mapInArrow(measure, schema)

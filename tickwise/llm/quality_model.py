@@ -16,10 +16,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tickwise.llm.measures import text_measures
+from tickwise.llm.measures import measured_rows, text_measures
 from tickwise.llm.storage import stored
 
 FEATURES = {
@@ -185,12 +187,19 @@ def score_quality(features: DataFrame, model: AdditiveModel) -> DataFrame:
 def keep_likely_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that a model fitted to ``labels`` scores at ``least`` or more.
 
-    Where no row of ``docs`` has a label, nothing is known of quality and all rows are kept.
+    The texts are measured once for the fit and once more to filter them where
+    they lie. Where no row of ``docs`` has a label, nothing is known of quality and all rows are kept.
     """
     features = stored(quality_features(docs), "quality-features")
     model = fit_quality_model(features, labels)
     if not model.n_rows:
         return docs
-    scores = score_quality(features, model)
-    good = scores.where(F.col("score") >= least).select("doc_id").distinct()
-    return docs.join(good, docs["doc_id"] == good["doc_id"], "left_semi")
+    inputs = [F.expr(rule).cast("double").alias(name) for name, rule in FEATURES.items()]
+    rows = measured_rows(docs).select("row", *inputs)
+
+    def likely_good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]])
+            yield batch.select(["row"]).filter(pa.array(model.score(values) >= least))
+
+    return rows.mapInArrow(likely_good, StructType([StructField("row", docs.schema)])).select("row.*")

@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.measures import text_measures
+from tickwise.llm.measures import measured_rows, text_measures
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,18 @@ def rule_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Null and empty texts have no words, so they fail ``too_few_words`` and no
     rule on shares. Rows are independent: repeated rows give repeated results.
     """
+    return text_measures(docs).withColumn("failed_rules", failed_rules(rules))
+
+
+def failed_rules(rules: Sequence[Rule] = RULES) -> Column:
+    """One bit for every rule that a row of measurements fails."""
     if len(rules) > 63:
         raise ValueError("a ledger holds at most 63 rules")
     bits = [F.when(F.expr(rule.fails_if), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(rules)]
     failed = bits[0].cast("long")
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit.cast("long"))
-    return text_measures(docs).withColumn("failed_rules", failed)
+    return failed
 
 
 def passes(policy: Policy, rules: Sequence[Rule] = RULES):
@@ -101,7 +106,6 @@ def rule_ablation(ledger: DataFrame, policy: Policy, rules: Sequence[Rule] = RUL
 def keep_good(docs: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
     """The rows of ``docs`` whose text passes the policy, with all their columns.
 
-    Rows without a doc_id cannot be matched to their verdict and are dropped.
+    Each row is judged where it lies, whatever its id.
     """
-    good = rule_ledger(docs).where(passes(policy)).select("doc_id").distinct()
-    return docs.join(good, docs["doc_id"].cast("long") == good["doc_id"], "left_semi")
+    return measured_rows(docs).withColumn("failed_rules", failed_rules()).where(passes(policy)).select("row.*")
