@@ -136,10 +136,11 @@ def measured_rows(docs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0)
-            parts = [block_measures(part) for _, part in balanced_slices(text_array(rows.field(place)))]
-            if parts:
-                counts = [pa.array(np.concatenate([part[name] for part in parts])) for name in COUNTS]
-                yield pa.RecordBatch.from_arrays([rows, *counts], ["row", *COUNTS])
+            # Small batches leave the task, so that few texts are held on their way.
+            for at, texts in balanced_slices(text_array(rows.field(place))):
+                found = block_measures(texts)
+                counts = [pa.array(found[name]) for name in COUNTS]
+                yield pa.RecordBatch.from_arrays([rows.slice(at, len(texts)), *counts], ["row", *COUNTS])
 
     schema = StructType([StructField("row", docs.schema), *[StructField(name, LongType()) for name in COUNTS]])
     return docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row")).mapInArrow(measure, schema)
