@@ -7,7 +7,7 @@ scanned once for either.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -144,3 +144,15 @@ def measured_rows(docs: DataFrame) -> DataFrame:
 
     schema = StructType([StructField("row", docs.schema), *[StructField(name, LongType()) for name in COUNTS]])
     return docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row")).mapInArrow(measure, schema)
+
+
+def rows_where(docs: DataFrame, keep: Callable[[dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` for which ``keep``, given the ``COUNTS`` of a few texts, is true."""
+    place = docs.columns.index("text")
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in balanced_slices(text_array(batch.column(place))):
+                yield batch.slice(at, len(texts)).filter(pa.array(keep(block_measures(texts))))
+
+    return docs.mapInArrow(chosen, docs.schema)

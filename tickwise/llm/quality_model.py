@@ -16,28 +16,33 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tickwise.llm.measures import measured_rows, text_measures
+from tickwise.llm.measures import rows_where, text_measures
 from tickwise.llm.storage import stored
 
-FEATURES = {
-    "words": "ln(1 + n_words)",
-    "word_length": "word_chars / greatest(n_words, 1)",
-    "symbols": "n_symbols / greatest(n_words, 1)",
-    "capitals": "n_upper / greatest(n_upper + n_lower, 1)",
-    "digits": "n_digits / greatest(word_chars, 1)",
-    "marks": "n_marks / greatest(n_words, 1)",
-    "stops": "n_stops / greatest(n_words, 1)",
-    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
-    "repeated_runs": "n_repeat_words / greatest(n_words, 1)",
-    "distinct": "n_distinct_words / greatest(n_words, 1)",
-    "short_words": "n_short_words / greatest(n_words, 1)",
-    "long_words": "n_long_words / greatest(n_words, 1)",
+# Each of these is a count over the sum of others, or over 1 where that is 0.
+SHARES = {
+    "word_length": ("word_chars", ["n_words"]),
+    "symbols": ("n_symbols", ["n_words"]),
+    "capitals": ("n_upper", ["n_upper", "n_lower"]),
+    "digits": ("n_digits", ["word_chars"]),
+    "marks": ("n_marks", ["n_words"]),
+    "stops": ("n_stops", ["n_words"]),
+    "repeated_lines": ("n_dup_lines", ["n_lines"]),
+    "repeated_runs": ("n_repeat_words", ["n_words"]),
+    "distinct": ("n_distinct_words", ["n_words"]),
+    "short_words": ("n_short_words", ["n_words"]),
+    "long_words": ("n_long_words", ["n_words"]),
 }
+FEATURES = ("words", *SHARES)
+
+
+def feature_values(counts: dict[str, np.ndarray]) -> np.ndarray:
+    """``FEATURES`` of measured texts, one row per text."""
+    shares = [counts[part] / np.maximum(sum(counts[name] for name in whole), 1) for part, whole in SHARES.values()]
+    return np.column_stack([np.log(1 + counts["n_words"]), *shares])
 
 
 @dataclass(frozen=True)
@@ -150,7 +155,11 @@ def fit_additive_model(x: np.ndarray, y: np.ndarray, settings: FitSettings = Fit
 
 def quality_features(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``FEATURES`` of every whole text; null texts count as empty."""
-    return text_measures(docs).select("doc_id", *[F.expr(rule).cast("double").alias(name) for name, rule in FEATURES.items()])
+    shares = [
+        (F.col(part) / F.greatest(sum((F.col(name) for name in whole[1:]), F.col(whole[0])), F.lit(1))).alias(feature)
+        for feature, (part, whole) in SHARES.items()
+    ]
+    return text_measures(docs).select("doc_id", F.log(1 + F.col("n_words")).alias("words"), *shares)
 
 
 def fit_quality_model(features: DataFrame, labels: DataFrame, settings: FitSettings = FitSettings()) -> AdditiveModel:
@@ -188,18 +197,11 @@ def keep_likely_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) ->
     """The rows of ``docs`` that a model fitted to ``labels`` scores at ``least`` or more.
 
     The texts are measured once for the fit and once more to filter them where
-    they lie. Where no row of ``docs`` has a label, nothing is known of quality and all rows are kept.
+    they lie. Where no row of ``docs`` has a label, nothing is known of quality
+    and all rows are kept.
     """
     features = stored(quality_features(docs), "quality-features")
     model = fit_quality_model(features, labels)
     if not model.n_rows:
         return docs
-    inputs = [F.expr(rule).cast("double").alias(name) for name, rule in FEATURES.items()]
-    rows = measured_rows(docs).select("row", *inputs)
-
-    def likely_good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]])
-            yield batch.select(["row"]).filter(pa.array(model.score(values) >= least))
-
-    return rows.mapInArrow(likely_good, StructType([StructField("row", docs.schema)])).select("row.*")
+    return rows_where(docs, lambda counts: model.score(feature_values(counts)) >= least)
