@@ -16,7 +16,7 @@ from tickwise.llm.elias_fano import EliasFano
 from tickwise.llm.encoding import tokenizer_file
 from tickwise.llm.nearest_vectors import SearchSettings, hilbert_keys, nearest_vectors
 from tickwise.llm.ngram_join import choose_bands, keep_one_of_each, ngram_join
-from tickwise.llm.ngram_model import PAIR_WEIGHT, SINGLE_WEIGHT, fit_ngram_model, score_texts
+from tickwise.llm.ngram_model import fit_ngram_model, score_texts
 from tickwise.llm.packing import pack_sequences
 from tickwise.llm.pair_bpe import decode_texts, encode_texts, round_trip_digests
 from tickwise.llm.personal_data import find_personal_data, masked_texts, span_list
@@ -195,15 +195,19 @@ def test_language_model_matches_counts(spark, docs):
     total, size = sum(single.values()), len(single)
     alone = lambda word: (single[word] + 0.1) / (total + 0.1 * (size + 1))
 
+    followed = Counter(context for context, _ in pairs)
+    followed_pairs = Counter(run[:2] for run in triples)
+
     def behind(context, word):
         if not single[context]:
             return alone(word)
-        return (1 - SINGLE_WEIGHT) * pairs[context, word] / single[context] + SINGLE_WEIGHT * alone(word)
+        return (pairs[context, word] + followed[context] * alone(word)) / (single[context] + followed[context])
 
     def behind_two(before, context, word):
-        if not pairs[before, context]:
+        different = followed_pairs[before, context]
+        if not different:
             return behind(context, word)
-        return (1 - PAIR_WEIGHT) * triples[before, context, word] / pairs[before, context] + PAIR_WEIGHT * behind(context, word)
+        return (triples[before, context, word] + different * behind(context, word)) / (pairs[before, context] + different)
 
     model = fit_ngram_model(docs.where("doc_id < 8"))
     assert (model.n_tokens, model.n_words) == (total, size)

@@ -8,14 +8,24 @@ one" and "where is the i-th zero" without decoding.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-_BLOCK = 8  # 64-bit words per directory entry
-_COUNTS = np.array([bin(b).count("1") for b in range(256)], dtype=np.int64)
+_BLOCK = 2  # 64-bit words per directory entry
 _PLACES = np.zeros((256, 8), dtype=np.int64)
 for _byte in range(256):
     for _rank, _bit in enumerate(b for b in range(8) if _byte >> b & 1):
         _PLACES[_byte, _rank] = _bit
+_EACH_BYTE = np.uint64(0x0101010101010101)
+_TOP_BITS = np.uint64(0x8080808080808080)
+
+
+def _bytes_counted(words: np.ndarray) -> np.ndarray:
+    """In each byte of a word, the set bits of that byte and of those below it."""
+    pairs = words - (words >> np.uint64(1) & np.uint64(0x5555555555555555))
+    fours = (pairs & np.uint64(0x3333333333333333)) + (pairs >> np.uint64(2) & np.uint64(0x3333333333333333))
+    return (fours + (fours >> np.uint64(4)) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _EACH_BYTE
 
 
 class EliasFano:
@@ -23,7 +33,6 @@ class EliasFano:
 
     def __init__(self, n: int, low_bits: int, low: np.ndarray, high: np.ndarray, directory: np.ndarray):
         self.n, self.low_bits, self.low, self.high, self.directory = n, low_bits, low, high, directory
-        self.high_bytes = high.view(np.uint8)
         self.low_words = np.ndarray((max(len(low) - 7, 0),), "<u8", buffer=low, strides=(1,)) if len(low) else None
 
     def __len__(self) -> int:
@@ -70,27 +79,28 @@ class EliasFano:
         low = np.frombuffer(buffer, np.uint8, low_size, offset)
         return cls(n, low_bits, low, high, directory), offset + low_size + -low_size % 8
 
+    @cached_property
+    def _zeros_ahead(self) -> np.ndarray:
+        return np.arange(len(self.directory)) * 64 * _BLOCK - self.directory
+
     def _place(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """Bit positions of the set (or unset) bits with the given ranks."""
-        ahead = self.directory if ones else np.arange(len(self.directory)) * 64 * _BLOCK - self.directory
+        ahead = self.directory if ones else self._zeros_ahead
         block = np.searchsorted(ahead, ranks, side="right") - 1
         left = ranks - ahead[block]
         word = block * _BLOCK
-        seeking = np.ones(len(ranks), dtype=bool)
+        bits = self.high[word] if ones else ~self.high[word]
         for _ in range(_BLOCK - 1):
-            here = np.bitwise_count(self.high[word]).astype(np.int64)
-            seeking &= left >= (here if ones else 64 - here)
-            left -= np.where(seeking, here if ones else 64 - here, 0)
-            word += seeking
-        byte = word * 8
-        seeking[:] = True
-        flip = 0 if ones else 0xFF
-        for _ in range(7):
-            here = _COUNTS[self.high_bytes[byte] ^ flip]
-            seeking &= left >= here
-            left -= np.where(seeking, here, 0)
-            byte += seeking
-        return byte * 8 + _PLACES[self.high_bytes[byte] ^ flip, left]
+            here = np.bitwise_count(bits)
+            later = left >= here
+            left -= np.where(later, here, 0)
+            word += later
+            bits = self.high[word] if ones else ~self.high[word]
+        # All bytes of a word are compared with the rank at once.
+        counted, rank = _bytes_counted(bits), left.astype(np.uint64)
+        byte = np.bitwise_count((rank * _EACH_BYTE | _TOP_BITS) - counted & _TOP_BITS).astype(np.uint64) << np.uint64(3)
+        rank -= counted << np.uint64(8) >> byte & np.uint64(0xFF)
+        return word * 64 + byte.astype(np.int64) + _PLACES[bits >> byte & np.uint64(0xFF), rank]
 
     def _lows(self, index: np.ndarray) -> np.ndarray:
         if not self.low_bits:

@@ -6,9 +6,11 @@ the successors of every word, the third those of every word pair. Both are cut
 into shards by context: pointers lead from a context to the range of its
 successors, and a word is searched inside that range only. Hashes, pointers and
 successors are Elias-Fano sequences, which take few bits per entry and are
-searched as they lie on disk; beside each successor stands a probability in one
-byte. Shards are built by separate tasks in the shared folder, so no process
-ever holds a whole level.
+searched as they lie on disk; beside each successor stands its share in one
+byte. A context with C tokens behind it, N of them different, gives a share of
+count / (C + N) to each and leaves N / (C + N) to the next shorter context, so
+the model trusts a context as far as its successors repeat. Shards are built by
+separate tasks in the shared folder, so no process ever holds a whole level.
 """
 
 from __future__ import annotations
@@ -30,9 +32,8 @@ from tickwise.session import scratch_path
 
 END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text
 ADDED = 0.1  # added to every count
-SINGLE_WEIGHT = 0.8  # share of the single-word estimate in a known context
-PAIR_WEIGHT = 0.8  # share of the estimate by word pairs behind a known pair
-STEP = 1 / 24  # of log10, between two stored probabilities
+STEP = 1 / 24  # of log10, between two stored shares or mean counts
+SHARD_TOKENS = 1 << 22  # training tokens per shard of the upper levels, about
 SLICE_BYTES = 1 << 21
 
 
@@ -63,11 +64,6 @@ class Level:
     before: tuple[int, ...]
     value_type: str
 
-    def values(self, shard: int) -> np.ndarray:
-        buffer = _mapped(self.paths[shard])
-        entries, at = EliasFano.from_buffer(buffer)
-        return np.frombuffer(buffer, self.value_type, len(entries), at)
-
     def _look_up(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.paths[shard] is None:
             return np.full(len(keys), -1), np.zeros(len(keys))
@@ -88,55 +84,64 @@ class Level:
         return numbers, values
 
 
+@lru_cache(maxsize=512)
+def _successor_shard(path: str) -> tuple[EliasFano, EliasFano, np.ndarray, np.ndarray]:
+    """Pointers, successors, codes of their shares, and codes of the contexts' mean counts."""
+    buffer = _mapped(path)
+    pointers, at = EliasFano.from_buffer(buffer)
+    rising, at = EliasFano.from_buffer(buffer, at)
+    shares = np.frombuffer(buffer, np.uint8, len(rising), at)
+    return pointers, rising, shares, np.frombuffer(buffer, np.uint8, len(pointers) - 1, at + len(rising))
+
+
 @dataclass(frozen=True)
 class Successors:
-    """A trie level of words behind numbered contexts, each shard holding a range of contexts."""
+    """A trie level of words behind numbered contexts, each shard holding ``width`` contexts."""
 
     paths: tuple[str | None, ...]
     before: tuple[int, ...]
-    n_contexts: int
-
-    @staticmethod
-    def shard_of(contexts: np.ndarray, n_contexts: int, shards: int) -> np.ndarray:
-        return contexts.astype(np.int64) * shards // max(n_contexts, 1)
+    width: int
 
     @staticmethod
-    def first_context(shard: int, n_contexts: int, shards: int) -> int:
-        return -(-shard * n_contexts // shards)
-
-    @staticmethod
-    def encode(contexts: np.ndarray, words: np.ndarray, n_contexts: int) -> list[bytes]:
-        """Pointers and successors of a shard; rows are sorted by context, then word."""
-        pointers = np.concatenate([[0], np.cumsum(np.bincount(contexts, minlength=n_contexts))])
+    def encode(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, n_contexts: int) -> list[bytes]:
+        """A shard's levels; rows are sorted by context, then word."""
+        distinct, total = np.bincount(contexts, minlength=n_contexts), np.bincount(contexts, counts, n_contexts)
+        pointers = np.concatenate([[0], np.cumsum(distinct)])
         # Each range starts above the one before, so that all successors rise.
         ends = np.flatnonzero(np.append(contexts[1:] != contexts[:-1], True))
         base = np.concatenate([[0], np.cumsum(words[ends] + 1)[:-1]])
         rising = words + np.repeat(base, np.diff(ends, prepend=-1))
-        return [EliasFano.encode(pointers).to_bytes(), EliasFano.encode(rising).to_bytes()]
-
-    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number (or -1) and stored code (or 0) of every word behind its context; -1 is unknown."""
-        numbers, codes = np.full(len(words), -1, dtype=np.int64), np.zeros(len(words), dtype=np.uint8)
-        rows = np.flatnonzero((contexts >= 0) & (words >= 0))
-        shards = self.shard_of(contexts[rows], self.n_contexts, len(self.paths))
-        order = np.argsort(shards, kind="stable")
-        cuts = np.searchsorted(shards[order], np.arange(len(self.paths) + 1))
+        shares = -np.log10(counts / (total + distinct)[contexts])
+        means = np.log10(np.maximum(total, 1) / np.maximum(distinct, 1))
+        codes = [np.clip(np.round(values / STEP), 0, 255).astype(np.uint8).tobytes() for values in (shares, means)]
+        return [EliasFano.encode(pointers).to_bytes(), EliasFano.encode(rising).to_bytes(), *codes]
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per word its number behind its context, its share there, and the share left to shorter contexts.
+
+        A word never seen there has number -1 and share 0; an unknown context (-1) leaves everything.
+        """
+        numbers, shares, left = np.full(len(words), -1, dtype=np.int64), np.zeros(len(words)), np.ones(len(words))
+        rows = np.flatnonzero(contexts >= 0)
+        rows = rows[np.argsort(contexts[rows])]
+        cuts = np.searchsorted(contexts[rows], np.arange(len(self.paths) + 1) * self.width)
         for shard in np.flatnonzero(np.diff(cuts)).tolist():
             if self.paths[shard] is None:
                 continue
-            some = rows[order[cuts[shard] : cuts[shard + 1]]]
-            buffer = _mapped(self.paths[shard])
-            pointers, at = EliasFano.from_buffer(buffer)
-            rising, at = EliasFano.from_buffer(buffer, at)
-            stored_codes = np.frombuffer(buffer, np.uint8, len(rising), at)
-            context = contexts[some] - self.first_context(shard, self.n_contexts, len(self.paths))
+            some = rows[cuts[shard] : cuts[shard + 1]]
+            pointers, rising, share_codes, mean_codes = _successor_shard(self.paths[shard])
+            new = np.diff(contexts[some], prepend=-1) > 0
+            context, place = contexts[some[new]] - shard * self.width, np.cumsum(new) - 1
             first, end = pointers.select(context).astype(np.int64), pointers.select(context + 1).astype(np.int64)
             base = np.where(first > 0, rising.select(np.maximum(first - 1, 0)).astype(np.int64) + 1, 0)
-            places = rising.find(base + words[some], (first, end))
+            left[some] = (1 / (1 + 10 ** (STEP * mean_codes[context])))[place]
+            known = words[some] >= 0
+            some, place = some[known], place[known]
+            places = rising.find(base[place] + words[some], (first[place], end[place]))
             found = places >= 0
             numbers[some[found]] = places[found] + self.before[shard]
-            codes[some[found]] = stored_codes[places[found]]
-        return numbers, codes
+            shares[some[found]] = 10 ** (-STEP * share_codes[places[found]])
+        return numbers, shares, left
 
 
 @dataclass(frozen=True)
@@ -159,28 +164,16 @@ class NgramModel:
         numbers, counts = self.words.find(self.word_shards(distinct), distinct)
         return numbers[place], counts[place]
 
-    def counts_by_number(self, numbers: np.ndarray) -> np.ndarray:
-        """Training counts of words given by their numbers."""
-        before = np.array(self.words.before)
-        shards = np.searchsorted(before, numbers, side="right") - 1
-        counts = np.zeros(len(numbers), dtype=np.int64)
-        order = np.argsort(shards.astype(np.uint32), kind="stable")
-        cuts = np.searchsorted(shards[order], np.arange(self.shards + 1))
-        for shard in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[shard] : cuts[shard + 1]]
-            counts[rows] = self.words.values(int(shard))[numbers[rows] - before[shard]]
-        return counts
-
     def single(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words by their own counts."""
         return (counts + ADDED) / (self.n_tokens + ADDED * (self.n_words + 1))
 
-    def in_context(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its number and its context's (-1 if unknown), and both counts."""
+    def in_context(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: its number and its context's (-1 if unknown), and its count."""
         numbers, counts = self.words_of(np.concatenate([[END], tokens]))
         context = np.arange(len(tokens))
         context[first] = 0  # a text starts behind an end
-        return numbers[1:], numbers[context], counts[1:], counts[context]
+        return numbers[1:], numbers[context], counts[1:]
 
 
 def _pairs_before(pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -190,13 +183,18 @@ def _pairs_before(pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
     return before
 
 
-def _packed(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Keys and counts as one row of bytes per shard."""
-    order = np.argsort(shards.astype(np.uint32), kind="stable")
+def _packed(shards: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Distinct keys and their counts as one row of bytes per shard."""
+    order = np.argsort(shards)
     at, cuts = np.unique(shards[order], return_index=True)
-    split = lambda values: pa.array([part.tobytes() for part in np.split(values[order], cuts[1:])], pa.binary())
+    counted = [np.unique(part, return_counts=True) for part in np.split(keys[order], cuts[1:])] if len(at) else []
     return pa.RecordBatch.from_arrays(
-        [pa.array(at.astype(np.int64)), split(keys), split(counts.astype("<u4"))], ["shard", "keys", "counts"]
+        [
+            pa.array(at.astype(np.int64)),
+            pa.array([found.tobytes() for found, _ in counted], pa.binary()),
+            pa.array([counts.astype("<u4").tobytes() for _, counts in counted], pa.binary()),
+        ],
+        ["shard", "keys", "counts"],
     )
 
 
@@ -227,8 +225,8 @@ def fit_ngram_model(docs: DataFrame) -> NgramModel:
         for batch in batches:
             tokens = [text_tokens(some)[0] for _, some in balanced_slices(text_array(batch.column(0)))]
             if tokens:
-                words, counts = np.unique(np.concatenate(tokens), return_counts=True)
-                yield _packed(nothing.word_shards(words), words, counts)
+                words = np.concatenate(tokens)
+                yield _packed(nothing.word_shards(words), words)
 
     def write_words(rows: pd.DataFrame) -> pd.DataFrame:
         words, counts = _summed(rows)
@@ -246,36 +244,35 @@ def fit_ngram_model(docs: DataFrame) -> NgramModel:
 
     def successors(name: str, n_contexts: int, pairs: Successors | None) -> tuple[Successors, int]:
         """The level behind single words, or behind ``pairs``, and its number of entries."""
+        n_shards = max(shards, -(-n_tokens // SHARD_TOKENS))
+        width = max(-(-n_contexts // n_shards), 1)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keys = []
+                at, keys = [], []
                 for _, some in balanced_slices(text_array(batch.column(0)), SLICE_BYTES):
                     tokens, first = text_tokens(some)
-                    numbers, contexts, _, _ = words.in_context(tokens, first)
+                    numbers, contexts, _ = words.in_context(tokens, first)
                     if pairs:
                         contexts = _pairs_before(pairs.find(contexts, numbers)[0], first)
                     inside = contexts >= 0
-                    keys.append(contexts[inside].astype(np.uint64) * np.uint64(n_words) + numbers[inside].astype(np.uint64))
-                if keys and sum(map(len, keys)):
-                    found, counts = np.unique(np.concatenate(keys), return_counts=True)
-                    yield _packed(Successors.shard_of(found // np.uint64(n_words), n_contexts, shards), found, counts)
+                    at.append(contexts[inside] // width)
+                    keys.append((contexts[inside] % width * n_words + numbers[inside]).astype(np.uint64))
+                if keys:
+                    yield _packed(np.concatenate(at), np.concatenate(keys))
 
         def write(rows: pd.DataFrame) -> pd.DataFrame:
             keys, counts = _summed(rows)
             shard = int(rows["shard"].iloc[0])
-            start, end = (Successors.first_context(s, n_contexts, shards) for s in (shard, shard + 1))
-            contexts, numbers = (keys // np.uint64(n_words)).astype(np.int64) - start, (keys % np.uint64(n_words)).astype(np.int64)
-            shares = counts / np.bincount(contexts, counts)[contexts]
-            if not pairs:
-                shares = (1 - SINGLE_WEIGHT) * shares + SINGLE_WEIGHT * words.single(words.counts_by_number(numbers))
-            codes = np.clip(np.round(-np.log10(shares) / STEP), 0, 255).astype(np.uint8)
-            path = write_new_file(folder, f"{name}-{shard:05d}", [*Successors.encode(contexts, numbers, end - start), codes.tobytes()])
+            contexts, numbers = np.divmod(keys.astype(np.int64), n_words)
+            parts = Successors.encode(contexts, numbers, counts, min(width, n_contexts - shard * width))
+            path = write_new_file(folder, f"{name}-{shard:05d}", parts)
             return pd.DataFrame({"shard": [shard], "path": [path], "n": [len(keys)], "total": [counts.sum()]})
 
-        written = stored(texts.mapInArrow(count, packed).groupBy("shard").applyInPandas(write, made), f"trie-{name}")
-        level, n, _ = _level(written, shards, "|u1")
-        return Successors(level.paths, level.before, n_contexts), n
+        counted = texts.mapInArrow(count, packed).repartition(n_shards, "shard")
+        written = stored(counted.groupBy("shard").applyInPandas(write, made), f"trie-{name}")
+        level, n, _ = _level(written, n_shards, "|u1")
+        return Successors(level.paths, level.before, width), n
 
     pairs, n_pairs = successors("pairs", n_words, None)
     triples, _ = successors("triples", n_pairs, pairs)
@@ -303,14 +300,12 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         for batch in batches:
             for at, some in balanced_slices(text_array(batch.column(1)), SLICE_BYTES):
                 tokens, first = text_tokens(some)
-                numbers, contexts, counts, in_context = model.in_context(tokens, first)
+                numbers, contexts, counts = model.in_context(tokens, first)
                 alone = model.single(counts)
-                pairs, codes = model.pairs.find(contexts, numbers)
-                likely = np.where(pairs >= 0, 10 ** (-STEP * codes), np.where(in_context > 0, SINGLE_WEIGHT, 1) * alone)
-                before = _pairs_before(pairs, first)
-                triples, codes = model.triples.find(before, numbers)
-                behind_pair = PAIR_WEIGHT * likely + np.where(triples >= 0, (1 - PAIR_WEIGHT) * 10 ** (-STEP * codes), 0)
-                scores = np.log10(np.where(before >= 0, behind_pair, likely))
+                pairs, shares, left = model.pairs.find(contexts, numbers)
+                likely = shares + left * alone
+                _, shares, left = model.triples.find(_pairs_before(pairs, first), numbers)
+                scores = np.log10(shares + left * likely)
                 columns = [
                     batch.column(0).slice(at, len(some)),
                     pa.array(np.diff(np.append(first, len(tokens)))),
