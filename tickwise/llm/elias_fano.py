@@ -129,10 +129,16 @@ class EliasFano:
         rows = np.flatnonzero((highs >= 0) & (highs < n_zeros))
         highs = highs[rows]
         wanted = values[rows] & np.uint64((1 << self.low_bits) - 1)
-        ends = self._place(highs, False) - highs
-        first = np.zeros(len(rows), dtype=np.int64)
-        later = highs > 0
-        first[later] = self._place(highs[later] - 1, False) + 1 - highs[later]
+        # Values with equal high parts are a run of set bits behind the unset bit of the part before.
+        at = np.zeros(len(rows), dtype=np.int64)
+        later = np.flatnonzero(highs > 0)
+        at[later] = self._place(highs[later] - 1, False) + 1
+        first, bit = at - highs, at & 63
+        unset = ~(self.high[at >> 6] >> bit.astype(np.uint64))
+        run = np.bitwise_count((unset & ~unset + np.uint64(1)) - np.uint64(1))
+        ends = first + run
+        beyond = np.flatnonzero(bit + run == 64)
+        ends[beyond] = self._place(highs[beyond], False) - highs[beyond]
         if within:
             first, ends = np.maximum(first, within[0][rows]), np.minimum(ends, within[1][rows])
         last = ends.copy()

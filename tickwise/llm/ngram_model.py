@@ -33,8 +33,11 @@ from tickwise.session import scratch_path
 END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text
 ADDED = 0.1  # added to every count
 STEP = 1 / 24  # of log10, between two stored shares or mean counts
+SHARES = 10.0 ** (-STEP * np.arange(256))  # by their codes
+LEFT = 1 / (1 + 1 / SHARES)  # left to shorter contexts, by the codes of mean counts
 SHARD_TOKENS = 1 << 22  # training tokens per shard of the upper levels, about
 SLICE_BYTES = 1 << 21
+COUNTED_TOGETHER = 1 << 19  # keys that are counted before they are shuffled, at least
 
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,25 +99,26 @@ def _successor_shard(path: str) -> tuple[EliasFano, EliasFano, np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class Successors:
-    """A trie level of words behind numbered contexts, each shard holding ``width`` contexts."""
+    """A trie level of words behind numbered contexts, each shard holding ``width`` contexts.
+
+    A successor is stored as its number plus its context's place times ``n_words``, so that a shard's successors rise.
+    """
 
     paths: tuple[str | None, ...]
     before: tuple[int, ...]
     width: int
+    n_words: int
 
     @staticmethod
-    def encode(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, n_contexts: int) -> list[bytes]:
-        """A shard's levels; rows are sorted by context, then word."""
+    def encode(keys: np.ndarray, counts: np.ndarray, n_words: int, n_contexts: int) -> list[bytes]:
+        """A shard's pointers, successors and codes, from its sorted successors and their counts."""
+        contexts = keys.astype(np.int64) // n_words
         distinct, total = np.bincount(contexts, minlength=n_contexts), np.bincount(contexts, counts, n_contexts)
         pointers = np.concatenate([[0], np.cumsum(distinct)])
-        # Each range starts above the one before, so that all successors rise.
-        ends = np.flatnonzero(np.append(contexts[1:] != contexts[:-1], True))
-        base = np.concatenate([[0], np.cumsum(words[ends] + 1)[:-1]])
-        rising = words + np.repeat(base, np.diff(ends, prepend=-1))
         shares = -np.log10(counts / (total + distinct)[contexts])
         means = np.log10(np.maximum(total, 1) / np.maximum(distinct, 1))
         codes = [np.clip(np.round(values / STEP), 0, 255).astype(np.uint8).tobytes() for values in (shares, means)]
-        return [EliasFano.encode(pointers).to_bytes(), EliasFano.encode(rising).to_bytes(), *codes]
+        return [EliasFano.encode(pointers).to_bytes(), EliasFano.encode(keys).to_bytes(), *codes]
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per word its number behind its context, its share there, and the share left to shorter contexts.
@@ -132,15 +136,19 @@ class Successors:
             pointers, rising, share_codes, mean_codes = _successor_shard(self.paths[shard])
             new = np.diff(contexts[some], prepend=-1) > 0
             context, place = contexts[some[new]] - shard * self.width, np.cumsum(new) - 1
-            first, end = pointers.select(context).astype(np.int64), pointers.select(context + 1).astype(np.int64)
-            base = np.where(first > 0, rising.select(np.maximum(first - 1, 0)).astype(np.int64) + 1, 0)
-            left[some] = (1 / (1 + 10 ** (STEP * mean_codes[context])))[place]
+            left[some] = LEFT[mean_codes[context]][place]
             known = words[some] >= 0
             some, place = some[known], place[known]
-            places = rising.find(base[place] + words[some], (first[place], end[place]))
+            # Equal successors are searched once, in order, so that neighbours share memory.
+            wanted, same = np.unique((context * self.n_words)[place] + words[some], return_inverse=True)
+            context = wanted // self.n_words
+            new = np.diff(context, prepend=-1) > 0
+            place = np.cumsum(new) - 1
+            first, end = pointers.select(context[new]).astype(np.int64), pointers.select(context[new] + 1).astype(np.int64)
+            places = rising.find(wanted, (first[place], end[place]))
             found = places >= 0
-            numbers[some[found]] = places[found] + self.before[shard]
-            shares[some[found]] = 10 ** (-STEP * share_codes[places[found]])
+            numbers[some] = np.where(found, places + self.before[shard], -1)[same]
+            shares[some] = np.where(found, SHARES[share_codes[places]], 0)[same]
         return numbers, shares, left
 
 
@@ -258,21 +266,23 @@ def fit_ngram_model(docs: DataFrame) -> NgramModel:
                     inside = contexts >= 0
                     at.append(contexts[inside] // width)
                     keys.append((contexts[inside] % width * n_words + numbers[inside]).astype(np.uint64))
+                    if sum(map(len, keys)) >= COUNTED_TOGETHER:
+                        yield _packed(np.concatenate(at), np.concatenate(keys))
+                        at, keys = [], []
                 if keys:
                     yield _packed(np.concatenate(at), np.concatenate(keys))
 
         def write(rows: pd.DataFrame) -> pd.DataFrame:
             keys, counts = _summed(rows)
             shard = int(rows["shard"].iloc[0])
-            contexts, numbers = np.divmod(keys.astype(np.int64), n_words)
-            parts = Successors.encode(contexts, numbers, counts, min(width, n_contexts - shard * width))
+            parts = Successors.encode(keys, counts, n_words, min(width, n_contexts - shard * width))
             path = write_new_file(folder, f"{name}-{shard:05d}", parts)
             return pd.DataFrame({"shard": [shard], "path": [path], "n": [len(keys)], "total": [counts.sum()]})
 
         counted = texts.mapInArrow(count, packed).repartition(n_shards, "shard")
         written = stored(counted.groupBy("shard").applyInPandas(write, made), f"trie-{name}")
         level, n, _ = _level(written, n_shards, "|u1")
-        return Successors(level.paths, level.before, width), n
+        return Successors(level.paths, level.before, width, n_words), n
 
     pairs, n_pairs = successors("pairs", n_words, None)
     triples, _ = successors("triples", n_pairs, pairs)
