@@ -256,6 +256,39 @@ def test_personal_data_by_format_and_context(spark):
     assert masked[12] == "ip <ip> not 1.2.3.400, card <card>, <phone>"
 
 
+def test_identifiers_learned_from_contexts(spark):
+    # Made-up addresses and identifiers.
+    texts = [f"Person{i} wrote. Contact:  user{i}@shop.example today, the weather is fine" for i in range(12)]
+    texts += [
+        "contact: 555 010 9999 today",
+        "Contact\nQuillfeather, please",
+        "contact = " + "k7" * 60,
+        "Contact the office",
+        "later QUILLFEATHER called the office",
+        "the day the office closed",
+        "contact quillfeather",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: [span.value for span in row.spans] for row in find_personal_data(frame).collect()}
+    assert [found[i] for i in range(12)] == [[f"user{i}@shop.example"] for i in range(12)]
+    assert [found[i] for i in range(12, 19)] == [
+        ["555 010 9999"], ["Quillfeather"], ["k7" * 60], [], ["QUILLFEATHER"], [], ["quillfeather"]
+    ]
+
+
+def test_common_words_before_addresses_are_not_trusted(spark):
+    # Made-up addresses.
+    texts = [f"write to user{i}@shop.example" for i in range(8)] + [f"went to town{i}" for i in range(8)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sum(len(row.spans) for row in find_personal_data(frame).collect()) == 8
+
+
+def test_places_in_a_text_with_very_many_numbers(spark):
+    text = "n 12 " * 100_000 + "1.2.3.4"
+    (row,) = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(span.start, span.end, span.value) for span in row.spans] == [(500_000, 500_007, "1.2.3.4")]
+
+
 def test_empty_tables(spark, scratch_dir):
     none = spark.createDataFrame([], DOCS)
     assert not read_token_files(write_token_files(none, BPE, scratch_dir)).count()
