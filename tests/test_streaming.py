@@ -199,6 +199,34 @@ def test_late_copy_moves_a_request_to_its_window(spark, scratch_dir):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_window_counts_after_repeated_batches_and_several_moves(spark, scratch_dir, monkeypatch):
+    # Made-up log: request 1 comes four times, each time received in an earlier window.
+    schema = "request_id bigint, received_at timestamp_ntz, logged_at timestamp_ntz, client_id bigint, method string, url string"
+    landing, ck, sink = (f"{scratch_dir}/{name}" for name in ("landing", "ck", "sink"))
+    at = lambda minute: dt.datetime(2025, 3, 30, 1, minute)
+    write_once = streams.write_once
+
+    def write_and_stop(*args):
+        write_once(*args)
+        raise RuntimeError("stopped after writing")
+
+    for k, minute in enumerate((17, 12, 7, 2)):
+        rows = [(i, at(received), at(20 + k), 8, "GET", "/predict") for i, received in ((1, minute), (k + 2, 17))]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        log_schema = spark.read.parquet(landing).schema
+        if k == 2:
+            with monkeypatch.context() as stopping:
+                stopping.setattr(streams, "write_once", write_and_stop)
+                with pytest.raises(Exception, match="stopped after writing"):
+                    streams.run_rate_window_stream(spark, landing, ck, sink, log_schema)
+        first, _ = streams.run_rate_window_stream(spark, landing, ck, sink, log_schema)
+        # Spark's own aggregation keeps the state; no Python runs for each request.
+        assert [part["operatorName"] for part in first.lastProgress["stateOperators"]] == ["stateStoreSave"]
+        found = streams.request_rate_windows(spark, sink).collect()
+        counts = {row.window_start.minute: row.requests for row in found}
+        assert counts == ({15: 2} if k == 0 else {minute - 2: 1, 15: k + 1})
+
+
 def test_stats_log_reads_alike_around_compactions(spark, sf0001, scratch_dir, monkeypatch):
     files = tables.price_files(spark, sf0001)
     landing, log = f"{scratch_dir}/landing", f"{scratch_dir}/log"

@@ -8,7 +8,7 @@ map-side, so a request logged a million times never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.requests import (
@@ -24,6 +24,11 @@ REQUEST_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 QUANTILE_ACCURACY = 10_000
 
 
+def first_copy() -> Column:
+    """The copy received first; ties go to the one logged first, then by url, method and client."""
+    return F.min(F.struct("received_at", "logged_at", "url", "method", "client_id"))
+
+
 def arrival_state(log: DataFrame) -> DataFrame:
     """Per request_id: the first copy (struct ``f``), the copy count and the last arrival.
 
@@ -31,7 +36,7 @@ def arrival_state(log: DataFrame) -> DataFrame:
     and a stream whose state is updated batch by batch.
     """
     return log.groupBy("request_id").agg(
-        F.min(F.struct("received_at", "logged_at", "url", "method", "client_id")).alias("f"),
+        first_copy().alias("f"),
         F.count(F.lit(1)).alias("copies"),
         F.max("received_at").alias("last_received_at"),
     )

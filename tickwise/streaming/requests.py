@@ -14,19 +14,17 @@ such as '1 minute') they keep running and return the running query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickwise.operators import model, registry, requests, serving
+from tickwise.operators.joins import join_lookup
+from tickwise.operators.requests import first_copy
 from tickwise.sources import tables
-from tickwise.streaming.sinks import BATCH_COLUMN, change_log_writer, latest_per_key, started
+from tickwise.streaming.sinks import BATCH_COLUMN, batch_folder, change_log_writer, latest_per_key, started, write_once
 
 ARRIVAL_COLUMNS = [
     "request_id", "received_at", "logged_at", "client_id", "method", "url", "copies", "last_received_at",
@@ -34,8 +32,6 @@ ARRIVAL_COLUMNS = [
 SCORED_COLUMNS = [
     "request_id", "received_at", "client_id", "vol_moving_avg", "adj_close_rolling_med", "error", "prediction",
 ]
-# A request's client and window, then what decides which of its copies came first.
-FIRST_COPY = ["client_id", "window_start", "received_at", "logged_at", "url", "method"]
 SWAPPED_COLUMNS = ["request_id", "received_at", "model_id", "error", "prediction"]
 
 
@@ -138,25 +134,27 @@ def swapped_requests(spark: SparkSession, sink_dir: str) -> DataFrame:
     return latest_per_key(spark, sink_dir, "request_id", SWAPPED_COLUMNS)
 
 
-def _moves(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count a request in the window of its first copy, and take back where it was counted before."""
-    before = state.get if state.exists else None
-    best = before
-    for frame in copies:
-        for row in frame[FIRST_COPY].itertuples(index=False, name=None):
-            row = tuple(None if pd.isna(value) else value for value in row)
-            if best is None or _order(row) < _order(best):
-                best = row
-    if best != before:
-        state.update(best)
-    counted = [(*copy[:2], change) for copy, change in ((before, -1), (best, 1)) if copy is not None]
-    if before is None or before[:2] != best[:2]:
-        yield pd.DataFrame(counted, columns=["client_id", "window_start", "change"]).astype({"client_id": "Int64"})
+def _window_changes(earlier: DataFrame, updated: DataFrame, minutes: int) -> DataFrame:
+    """By how much each client's windows change when ``updated`` requests take the place of ``earlier`` ones."""
+    placed = updated.select("f.received_at", "f.client_id", F.lit(1).alias("change")).unionByName(
+        earlier.select("f.received_at", "f.client_id", F.lit(-1).alias("change"))
+    )
+    start = F.window("received_at", f"{minutes} minutes").start.cast("timestamp_ntz")
+    changes = placed.groupBy(start.alias("window_start"), "client_id").agg(F.sum("change").alias("change"))
+    return changes.filter("change != 0").select("client_id", "window_start", "change")
 
 
-def _order(copy: tuple) -> tuple:
-    client_id, _, *arrival = copy
-    return (*arrival, client_id is not None, client_id or 0)
+def _earlier_versions(spark: SparkSession, versions_dir: str, updated: DataFrame, batch_id: int) -> DataFrame:
+    """What earlier batches last wrote of those ``updated`` requests that they had seen."""
+    again = updated.filter("first_seen < last_seen")
+    since = again.agg(F.min("first_seen")).first()[0]
+    versions = spark.read.schema(updated.schema).parquet(versions_dir)
+    if since is None:
+        return versions.filter("false")
+    # None of them was written before; Parquet skips the files of older batches by this column.
+    before = versions.filter((F.col("last_seen") >= F.lit(since)) & (F.col(BATCH_COLUMN) < batch_id))
+    known = join_lookup(before.select("request_id", "f", BATCH_COLUMN), again.select("request_id"), "request_id", "left_semi")
+    return known.groupBy("request_id").agg(F.max_by("f", BATCH_COLUMN).alias("f"))
 
 
 def run_rate_window_stream(
@@ -178,32 +176,27 @@ def run_rate_window_stream(
     changed in each batch. Neither drops late rows, and both go on after a stop
     from ``checkpoint_dir``.
     """
-    log = log_stream(spark, landing_dir, schema, max_files_per_trigger)
-    window = F.window("received_at", f"{minutes} minutes")
-    # Times as text: it sorts like the times and no time zone has a part in it.
-    copies = log.select(
-        "request_id",
-        "client_id",
-        window.start.cast("string").alias("window_start"),
-        F.col("received_at").cast("string").alias("received_at"),
-        F.col("logged_at").cast("string").alias("logged_at"),
-        "url",
-        "method",
-    )
-    changes = copies.groupBy("request_id").applyInPandasWithState(
-        _moves,
-        "client_id bigint, window_start string, change int",
-        "client_id bigint, window_start string, received_at string, logged_at string, url string, method string",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    log = log_stream(spark, landing_dir, schema, max_files_per_trigger).filter(F.col("received_at").isNotNull())
+    # A batch keeps its time when it is repeated, so it tells requests seen before from new ones.
+    state = log.withColumn("seen", F.current_timestamp()).groupBy("request_id").agg(
+        first_copy().alias("f"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
     )
-    # The file sink records which files belong to which batch, so a repeated batch counts once.
-    moved = changes.writeStream.outputMode("append").format("parquet").option("path", f"{sink_dir}/changes")
-    first = started(moved, f"{checkpoint_dir}/changes", "request_window_changes", every)
+    versions_dir = f"{sink_dir}/requests"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Written once and read back: computing the batch updates the stream's state.
+        kept = batch.select("request_id", F.struct("f.received_at", "f.client_id").alias("f"), "first_seen", "last_seen")
+        folder = batch_folder(versions_dir, batch_id)
+        kept.write.mode("overwrite").parquet(folder)
+        updated = spark.read.schema(kept.schema).parquet(folder)
+        earlier = _earlier_versions(spark, versions_dir, updated, batch_id)
+        write_once(spark, _window_changes(earlier, updated, minutes), f"{sink_dir}/changes/{batch_id}")
+
+    first = _start(state, write, f"{checkpoint_dir}/changes", "request_window_changes", every)
     counts = (
-        spark.readStream.schema("client_id bigint, window_start string, change int")
-        .parquet(f"{sink_dir}/changes")
-        .groupBy(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "client_id")
+        spark.readStream.schema("client_id bigint, window_start timestamp_ntz, change bigint")
+        .parquet(f"{sink_dir}/changes/*")
+        .groupBy("window_start", "client_id")
         .agg(F.sum("change").alias("requests"))
     )
     return [first, _start(counts, change_log_writer(f"{sink_dir}/counts"), f"{checkpoint_dir}/counts", "request_windows", every)]

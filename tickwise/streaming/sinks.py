@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickwise.sources.publish import publish_table
+from tickwise.sources.publish import located, path_exists, publish_table
 
 BATCH_COLUMN = "batch_id"
 
@@ -33,6 +34,23 @@ def change_log_writer(
     return write
 
 
+def write_once(spark: SparkSession, df: DataFrame, target: str) -> None:
+    """Write ``df`` to a folder that appears whole, by one rename; one that is there stays as it is.
+
+    So a stream that reads the folder's files meets each of them once, even when
+    the batch that wrote them is repeated.
+    """
+    if path_exists(spark, target):
+        return
+    parent, _, name = target.rpartition("/")
+    draft = f"{parent}-drafts/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(draft)
+    fs, place = located(spark, parent)
+    fs.mkdirs(place)
+    if not fs.rename(located(spark, draft)[1], located(spark, target)[1]):
+        raise OSError(f"cannot move {draft} to {target}")
+
+
 def latest_per_key(spark: SparkSession, sink_path: str, key: str, columns: list[str]) -> DataFrame:
     """For every key in the change log, its version from the latest batch.
 
