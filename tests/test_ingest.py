@@ -1,3 +1,6 @@
+import math
+import re
+
 import pytest
 from compare import assert_matches_statement, spark_rows
 from archive_sql import run_statement
@@ -81,3 +84,31 @@ def test_header_only_file_gives_no_rows(spark):
     assert ingest.bars(files, rows).count() == 0
     inventory = ingest.file_inventory(files, rows).collect()
     assert [(r.line_count, r.bar_rows, r.header_ok) for r in inventory] == [(0, 0, True)]
+
+
+def test_code_generated_for_the_parse_is_small_enough_to_be_compiled(spark, sf0001, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        archive.bars(spark, sf0001).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
+
+
+def test_fields_are_classified_as_they_read_when_trimmed(spark):
+    # Made-up fields, one to a line in the place of Volume.
+    fields = {
+        " 1.5\t": 1.5, "+.5e1": 5.0, "7.\n": 7.0, "": None, " \x0b": None, None: None, " N/A ": None, "-inf ": -math.inf,
+        "Infinity": math.inf, "1.5\u2028": None, "1.5 \u2028": "bad", "N/A\u2028": "bad", "1 5": "bad", "1.5d": "bad", "inf x": "bad",
+    }
+    files = spark.createDataFrame(
+        [("stocks/A.csv", "stocks", "A.csv", "Volume,Date,Open,High,Low,Close,Adj Close", None)],
+        "file_path string, asset_dir string, file_name string, header string, modified_at timestamp_ntz",
+    )
+    schema = ", ".join(["file_path string", "line_no bigint", *[f"{name} string" for name in ingest.RAW_FIELDS]])
+    rows = [("stocks/A.csv", n, text, " 2020-01-02 ", *["1"] * 5) for n, text in enumerate(fields)]
+    found = ingest.typed_lines(files, spark.createDataFrame(rows, schema)).orderBy("line_no").collect()
+    assert ["bad" if row.bad_fields else row.Volume for row in found] == list(fields.values())
+    assert {str(row.Date) for row in found} == {"2020-01-02"}

@@ -171,3 +171,14 @@ def test_tuning_grid(spark, sf0001):
     best = [r for r in rows if r.best][0]
     assert best.cv_mae == min(r.cv_mae for r in rows)
 
+
+
+def test_fitting_and_scoring_share_one_computation_of_the_rows(spark, sf0001, monkeypatch):
+    computed = []
+    stats = models.archive.current_stats
+    monkeypatch.setattr(models, "_FITTED", {})
+    monkeypatch.setattr(models.archive, "current_stats", lambda *args: computed.append(args) or stats(*args))
+    fresh = models.holdout_errors(spark, sf0001)
+    assert len(computed) == 1
+    (path,) = models._FITTED.values()
+    assert fresh.first().n_test == models.holdout_errors(spark, sf0001, path).first().n_test > 0

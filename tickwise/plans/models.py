@@ -74,20 +74,38 @@ def train_volume_model(
     return metrics
 
 
-def standard_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the standard model fitted on these tables; fitted at most once per session."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+def _standard_key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, tables_dir.rstrip("/")
+
+
+def standard_model_path(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> str:
+    """Path of the standard model fitted on these tables; fitted at most once per session.
+
+    ``rows`` are the tables' split training rows, where the caller has them.
+    """
+    key = _standard_key(spark, tables_dir)
     if key not in _FITTED:
         path = scratch_path(spark, "volume-model")
-        rows = split_training_rows(spark, tables_dir).filter(F.col("split") == "train").persist()
+        rows = split_training_rows(spark, tables_dir) if rows is None else rows
+        train = rows.filter(F.col("split") == "train").select("features", "label").persist()
         try:
-            model.save_model(model.fit_volume_model(rows), path)
+            model.save_model(model.fit_volume_model(train), path)
         finally:
-            rows.unpersist()
+            train.unpersist()
         _FITTED[key] = path
     return _FITTED[key]
 
 
+def _rows_and_model(spark: SparkSession, tables_dir: str, model_path: str | None) -> tuple[DataFrame, str]:
+    """Split training rows and a model's path; a standard model still to be fitted shares one computation of the rows."""
+    rows = split_training_rows(spark, tables_dir)
+    if model_path is None:
+        if _standard_key(spark, tables_dir) not in _FITTED:
+            rows = publish_table(spark, rows, scratch_path(spark, "training-rows"), "training_rows")
+        model_path = standard_model_path(spark, tables_dir, rows)
+    return rows, model_path
+
+
 def publish_model(
     spark: SparkSession,
     tables_dir: str,
@@ -128,9 +146,8 @@ def publish_model(
 
 def backtest(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Every training row scored by the model, with its split and residual."""
-    path = model_path or standard_model_path(spark, tables_dir)
-    rows = model.feature_columns(split_training_rows(spark, tables_dir))
-    scored = model.predict(model.load_model(spark, path), rows)
+    rows, path = _rows_and_model(spark, tables_dir, model_path)
+    scored = model.predict(model.load_model(spark, path), model.feature_columns(rows))
     return scored.select(
         "source_file",
         "line_no",
@@ -162,9 +179,8 @@ def residuals_by_month(spark: SparkSession, tables_dir: str, model_path: str | N
 
     Error that grows month by month on recent bars is the signal to retrain.
     """
-    path = model_path or standard_model_path(spark, tables_dir)
-    rows = model.feature_columns(split_training_rows(spark, tables_dir))
-    scored = model.predict(model.load_model(spark, path), rows)
+    rows, path = _rows_and_model(spark, tables_dir, model_path)
+    scored = model.predict(model.load_model(spark, path), model.feature_columns(rows))
     month = F.date_trunc("month", training.utc_date(F.col("ts"))).cast("date")
     return scored.groupBy(month.alias("month"), "split").agg(
         F.count(F.lit(1)).alias("n"),
