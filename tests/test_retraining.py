@@ -68,3 +68,16 @@ def test_walk_forward_trains_on_earlier_years(spark, sf0001):
     for earlier, later in zip(rows[:-1], rows[1:], strict=True):
         assert later.test_year > earlier.test_year and later.n_train == earlier.n_train + earlier.n_test
     assert all(row.n_test > 0 and row.mae > 0 and row.naive_mae > 0 for row in rows)
+
+
+def test_tasks_of_a_fit_hold_a_bounded_number_of_examples(spark, sf0001, monkeypatch):
+    sizes, fit = [], model.fit_volume_model
+
+    def noted(rows, settings):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(rows, settings)
+
+    monkeypatch.setattr(retraining, "EXAMPLES_PER_TASK", 20)
+    monkeypatch.setattr(model, "fit_volume_model", noted)
+    retraining.walk_forward_backtest(spark, sf0001, 1, settings=ForestSettings(num_trees=1, max_depth=1))
+    assert sizes and max(sizes) <= 2 * 20

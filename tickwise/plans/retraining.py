@@ -25,6 +25,9 @@ from tickwise.session import scratch_path
 from tickwise.sources import tables
 from tickwise.sources.publish import Publication
 
+# Examples that one task of a fit holds: a fit keeps them unpacked, many times larger than their files.
+EXAMPLES_PER_TASK = 500_000
+
 COMPARISON = "role string, model_id bigint, n_test bigint, mae double, serves_next boolean"
 
 
@@ -147,10 +150,13 @@ def walk_forward_backtest(
     counts = dict(examples.groupBy("year").count().collect())  # one row per calendar year
     results = []
     for year in sorted(counts)[1:][-test_years:] if test_years > 0 else []:
-        fitted = model.fit_volume_model(examples.filter(F.col("year") < year), settings)
+        n_train = sum(n for earlier, n in counts.items() if earlier < year)
+        tasks = max(spark.sparkContext.defaultParallelism, -(-n_train // EXAMPLES_PER_TASK))
+        train = examples.filter(F.col("year") < year).select("features", "label").repartition(tasks)
+        fitted = model.fit_volume_model(train, settings)
         scored = model.predict(fitted, model.feature_columns(examples.filter(F.col("year") == year)))
         errors = scored.agg(
             F.avg(F.abs(F.col("prediction") - F.col("label"))), F.avg(F.abs(F.col(FEATURES[0]) - F.col("label")))
         ).first()
-        results.append((year, sum(n for earlier, n in counts.items() if earlier < year), counts[year], *errors))
+        results.append((year, n_train, counts[year], *errors))
     return spark.createDataFrame(results, "test_year int, n_train bigint, n_test bigint, mae double, naive_mae double")
