@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tickwise.llm import quality_rules as rules
 from tickwise.llm.elias_fano import EliasFano
-from tickwise.llm.encoding import tokenizer_file
+from tickwise.llm.encoding import TextEncoder, tokenizer_file
 from tickwise.llm.nearest_vectors import SearchSettings, hilbert_keys, nearest_vectors
 from tickwise.llm.ngram_join import choose_bands, keep_one_of_each, ngram_join
 from tickwise.llm.ngram_model import fit_ngram_model, score_texts
@@ -108,6 +108,15 @@ def test_packing_keeps_targets_of_many_sources(spark):
     assert ends[0][1] < 0.75 * ends[1][1]  # at three times the pace, two thirds of the stream are enough
 
 
+def test_encoder_keeps_only_short_pieces_that_return():
+    with open(BPE, encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    text = " ".join(["start", *(f"once{i}" for i in range(2000)), *["again", "x" * 5000] * 3])
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, encoder.id_type).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert "again" in encoder.pieces and "x" * 5000 not in encoder.pieces and len(encoder.pieces) < 20
+
+
 def test_token_counts(docs, library_ids):
     import sentencepiece
 

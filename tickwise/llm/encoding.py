@@ -18,7 +18,9 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 250_000
+CACHED_LENGTH = 64  # characters of the longest piece that is kept
+SEEN_SLOTS = 1 << 22
 BEFORE_WORD = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r"\s\s")
 _BEYOND_LATIN = re.compile("[^\x00-\u024f]")
@@ -39,12 +41,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Pieces(dict):
-    """Ids of pieces that follow a space; new ones are encoded when first asked for."""
+    """Ids of pieces that follow a space; new ones are encoded when first asked for.
+
+    A piece is kept when it is asked for again: most distinct pieces of a corpus
+    occur only once, and would take the room of those that return.
+    """
 
     def __init__(self, encoder: TextEncoder):
         super().__init__()
         self.encoder = encoder
         self.characters = byte_characters()
+        self.seen = bytearray(SEEN_SLOTS)
 
     def __missing__(self, piece: str) -> bytes:
         text = " " + piece
@@ -56,7 +63,10 @@ class _Pieces(dict):
             for part in (text,) if piece.isalpha() else PARTS.findall(text):
                 ids += [token.id for token in tokenize(part.encode().decode("latin-1").translate(self.characters))]
             found = array(self.encoder.code, ids).tobytes()
-        if len(self) < CACHED_PIECES:
+        slot = hash(piece) % SEEN_SLOTS
+        if not self.seen[slot]:
+            self.seen[slot] = 1
+        elif len(self) < CACHED_PIECES and len(piece) <= CACHED_LENGTH:
             self[piece] = found
         return found
 

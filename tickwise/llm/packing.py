@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -28,7 +27,7 @@ from tickwise.llm.storage import stored
 from tickwise.llm.text_scan import balanced_slices, text_array
 from tickwise.session import scratch_path
 
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 20
 LEAST_SHARE = 1e-9  # of a source with target 0: it follows behind all others
 LATEST = 1e15  # due time, in sequences, that no full sequence exceeds
 EXPLODED = 1 << 16  # sequences listed by one row
@@ -198,17 +197,24 @@ def pack_sequences(
     full_tokens = (F.col("n_full") * sequence_tokens).alias("full_tokens")
     starts = starts.join(sources.select("source", full_tokens, "rest_start"), "source")
     places = f"{_sequences_by_part(starts, numbers, sequence_tokens)}/part="
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids binary" * with_ids
-    names = [column.split()[0] for column in schema.split(", ")]
+    longs = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    schema = ", ".join(f"{name} long" for name in longs) + ", ids binary" * with_ids
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True))
+        arrays = {name: pa.array(column, pa.int64()) for name, column in zip(longs, columns)}
+        return pa.RecordBatch.from_pydict(arrays | ({"ids": pa.array(columns[-1], pa.binary())} if with_ids else {}))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, queues = None, {}
-        for frame in frames:
-            rows = []
-            for doc_id, n, ids, source, part, part_start in frame.itertuples(index=False, name=None):
+        for batch in batches:
+            rows, held = [], 0
+            all_ids, known = batch.column(2), zip(*(batch.column(i).to_pylist() for i in (0, 1, 3, 4, 5)), strict=True)
+            for i, (doc_id, n, source, part, part_start) in enumerate(known):
                 if part != current:
                     current, queues = part, _read_queues(f"{places}{part}")
                 queue_start, full_tokens, rest_start, own, rest = queues[source]
+                ids = all_ids[i].as_py()
                 width = len(ids) // n
                 wide = np.frombuffer(ids, dtype=f"<u{width}").astype("<u4")
                 start, done = queue_start + part_start, 0
@@ -220,8 +226,11 @@ def pack_sequences(
                     row = (doc_id, done, size, zlib.crc32(wide[done : done + size]), n, sequence_ids[at // sequence_tokens - first], at % sequence_tokens)
                     rows.append((*row, ids[done * width : (done + size) * width]) if with_ids else row)
                     done += size
-            out = pd.DataFrame(rows, columns=names)
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            yield out
-
-    return encoded.select("doc_id", "doc_tokens", "ids", "source", "part", "part_start").mapInPandas(cut, schema)
+                held += len(ids)
+                if held >= BATCH_BYTES:
+                    yield as_batch(rows)
+                    rows, held = [], 0
+            if rows:
+                yield as_batch(rows)
+
+    return encoded.select("doc_id", "doc_tokens", "ids", "source", "part", "part_start").mapInArrow(cut, schema)
