@@ -3,8 +3,10 @@
 import datetime as dt
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from archive_sql import run_statement
@@ -68,3 +70,19 @@ def test_return_peers_match_brute_force(spark, monkeypatch, block):
         want += [(name, rank, peer, n, pytest.approx(-r, abs=2e-9)) for rank, (r, peer, n) in enumerate(sorted(found)[:3], 1)]
     got = peers.return_peers(spark.createDataFrame(bars, BARS), k=3, min_days=30).orderBy("source_file", "rank").collect()
     assert [tuple(row) for row in got] == sorted(want, key=lambda row: row[:2])
+
+
+def test_correlations_over_a_long_calendar_stay_small():
+    pick, n_days = np.random.default_rng(5), 60_000
+    days = [np.sort(pick.choice(n_days, 20_000, replace=False)) for _ in range(20)]
+    series = pd.DataFrame({"days": days, "changes": [pick.normal(size=20_000) for _ in days]})
+    tracemalloc.start()
+    try:
+        n, found = peers.correlations(series, series, n_days)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < n_days * len(series) * 8  # less than one matrix of all days
+    common, one, other = np.intersect1d(days[0], days[1], return_indices=True)
+    expected = np.corrcoef(series["changes"][0][one], series["changes"][1][other])[0, 1]
+    assert n[0, 1] == len(common) and found[0, 1] == pytest.approx(expected, abs=2e-9)

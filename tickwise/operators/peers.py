@@ -17,6 +17,7 @@ from tickwise.functions.fields import is_finite
 from tickwise.operators.joins import join_lookup
 
 BLOCK_SERIES = 512
+DAYS_AT_ONCE = 1024  # columns of the matrices that a task holds, however long the calendar
 # Returns with a smaller part of their squares in their variance are equal but for rounding.
 EQUAL = 1e-13
 
@@ -31,16 +32,35 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return bars.select("source_file", "Date", (price / before - 1).alias("change")).filter(F.col("change").isNotNull())
 
 
-def _correlations(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Common days and correlation of each row of ``left`` with each of ``right``; both are (returns, has_return)."""
-    (x, in_x), (y, in_y) = left, right
-    n = in_x @ in_y.T
-    sum_x, sum_y = x @ in_y.T, in_x @ y.T
-    squares_x, squares_y = (x * x) @ in_y.T, in_x @ (y * y).T
+def _matrices(series: pd.DataFrame, first_day: int) -> tuple[np.ndarray, np.ndarray]:
+    """Returns by series and day for ``DAYS_AT_ONCE`` days, and where there is one."""
+    change, present = np.zeros((2, len(series), DAYS_AT_ONCE))
+    for i, (days, values) in enumerate(zip(series["days"], series["changes"], strict=True)):
+        now = (days >= first_day) & (days < first_day + DAYS_AT_ONCE)
+        change[i, days[now] - first_day], present[i, days[now] - first_day] = values[now], 1
+    return change, present
+
+
+def correlations(left: pd.DataFrame, right: pd.DataFrame, n_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Common days and correlation of each series of ``left`` with each of ``right``.
+
+    Both have ``days``, numbered below ``n_days``, and ``changes``. The sums behind
+    a correlation are added up over spans of days.
+    """
+    n, sum_x, sum_y, squares_x, squares_y, products = np.zeros((6, len(left), len(right)))
+    for first_day in range(0, n_days, DAYS_AT_ONCE):
+        x, in_x = _matrices(left, first_day)
+        y, in_y = _matrices(right, first_day)
+        n += in_x @ in_y.T
+        sum_x += x @ in_y.T
+        sum_y += in_x @ y.T
+        squares_x += (x * x) @ in_y.T
+        squares_y += in_x @ (y * y).T
+        products += x @ y.T
     spread_x, spread_y = n * squares_x - sum_x**2, n * squares_y - sum_y**2
     varied = (spread_x > EQUAL * n * squares_x) & (spread_y > EQUAL * n * squares_y)
     below = np.sqrt(np.where(varied, spread_x * spread_y, 1))
-    found = np.clip((n * (x @ y.T) - sum_x * sum_y) / below, -1, 1)
+    found = np.clip((n * products - sum_x * sum_y) / below, -1, 1)
     return n, np.where(varied, np.round(found, 9), np.nan)
 
 
@@ -60,12 +80,6 @@ def return_peers(bars: DataFrame, k: int = 5, min_days: int = 250) -> DataFrame:
     series, last_day = by_series.agg(F.count("*"), F.max(F.array_max("days"))).first()
     blocks, width = series // BLOCK_SERIES + 1, (last_day or 0) + 1
 
-    def matrices(frame: pd.DataFrame) -> list[np.ndarray]:
-        change, present = np.zeros((2, len(frame), width))
-        for i, (at, values) in enumerate(zip(frame["days"], frame["changes"], strict=True)):
-            change[i, at], present[i, at] = values, 1
-        return [change, present]
-
     def best(names: np.ndarray, others: np.ndarray, n: np.ndarray, found: np.ndarray) -> pd.DataFrame:
         found = np.where((n >= min_days) & (names[:, None] != others[None, :]), found, np.nan)
         by_name = np.argsort(others)
@@ -80,7 +94,7 @@ def return_peers(bars: DataFrame, k: int = 5, min_days: int = 250) -> DataFrame:
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         one, other = (frame[frame["block"] == block] for block in key)
         names, others = one["source_file"].to_numpy(), other["source_file"].to_numpy()
-        n, found = _correlations(matrices(one), matrices(other))
+        n, found = correlations(one, other, width)
         there = best(names, others, n, found)
         return there if key[0] == key[1] else pd.concat([there, best(others, names, n.T, found.T)])
 
