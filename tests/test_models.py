@@ -182,3 +182,15 @@ def test_fitting_and_scoring_share_one_computation_of_the_rows(spark, sf0001, mo
     assert len(computed) == 1
     (path,) = models._FITTED.values()
     assert fresh.first().n_test == models.holdout_errors(spark, sf0001, path).first().n_test > 0
+
+
+def test_serving_models_are_fitted_on_one_computation_of_the_rows(spark, sf0001, monkeypatch):
+    split, calls = models.split_training_rows, []
+    monkeypatch.setattr(models, "split_training_rows", lambda *given: calls.append(given) or split(*given))
+    monkeypatch.setattr(models, "_FITTED", {})
+    _, default = models.serving_models(spark, sf0001)
+    assert len(calls) == 1
+    monkeypatch.setattr(models, "_FITTED", {})
+    alone = models.standard_model_path(spark, sf0001)
+    trees = [model.forest_of(model.load_model(spark, path)).toDebugString.split("\n", 1)[1] for path in (default, alone)]
+    assert trees[0] == trees[1]

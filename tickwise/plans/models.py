@@ -332,13 +332,17 @@ def _settings(row) -> ForestSettings:
     )
 
 
-def train_registry_models(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
+def train_registry_models(
+    spark: SparkSession, tables_dir: str, models_root: str | None = None, rows: DataFrame | None = None
+) -> DataFrame:
     """Refit every registered configuration on the train side and report its test errors.
 
     With ``models_root`` set, each refitted model is also saved at
     ``models_root/model_path`` in the registry's form (bare forest or pipeline).
+    ``rows`` are the tables' split training rows, where the caller keeps them.
     """
-    rows = split_training_rows(spark, tables_dir).persist()
+    kept = rows is not None
+    rows = rows if kept else split_training_rows(spark, tables_dir).persist()
     out = []
     try:
         train = rows.filter(F.col("split") == "train")
@@ -357,20 +361,30 @@ def train_registry_models(spark: SparkSession, tables_dir: str, models_root: str
             e = training.error_measures(model.predict(fitted, test)).first()
             out.append((r.model_id, True, n_test, e.mae, e.mse))
     finally:
-        rows.unpersist()
+        if not kept:
+            rows.unpersist()
     return spark.createDataFrame(out, "model_id bigint, ok boolean, n_test bigint, mae double, mse double")
 
 
-def registry_models_root(spark: SparkSession, tables_dir: str) -> str:
+def registry_models_root(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> str:
     """A folder holding a refitted model at every servable registry path; built once per session."""
     key = ("registry", spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _FITTED:
         root = scratch_path(spark, "registry-models")
-        train_registry_models(spark, tables_dir, models_root=root)
+        train_registry_models(spark, tables_dir, models_root=root, rows=rows)
         _FITTED[key] = root
     return _FITTED[key]
 
 
+def serving_models(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """``registry_models_root`` and ``standard_model_path``, fitted on one computation of the training rows."""
+    rows = split_training_rows(spark, tables_dir).persist()
+    try:
+        return registry_models_root(spark, tables_dir, rows), standard_model_path(spark, tables_dir, rows)
+    finally:
+        rows.unpersist()
+
+
 def active_model_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each registered model served and how many prediction requests arrived meanwhile."""
     timeline = registry.activation_timeline(tables.model_registry(spark, tables_dir))
@@ -407,8 +421,11 @@ def score_with_active_model(
     requests, read from assignments staged partitioned by model; the shares
     are unioned.
     """
-    root = models_root or registry_models_root(spark, tables_dir)
-    default = default_model_path or standard_model_path(spark, tables_dir)
+    if models_root or default_model_path:
+        root = models_root or registry_models_root(spark, tables_dir)
+        default = default_model_path or standard_model_path(spark, tables_dir)
+    else:
+        root, default = serving_models(spark, tables_dir)
     timeline = registry.activation_timeline(tables.model_registry(spark, tables_dir))
     parsed = requests.parse_predictions(tables.score_requests(spark, tables_dir))
     # Assignments are staged partitioned by model: each model reads its own
