@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_matches_statement
 from archive_sql import duck_connection, run_statement
@@ -89,3 +90,13 @@ def test_feature_quantiles_within_rank_bound(spark, sf001):
         n = len(values)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
         assert ranks and any(abs(k - r.q * n) <= 0.01 * n + 1 for k in ranks), r
+
+
+def test_query_string_is_split_once(spark):
+    log = spark.createDataFrame(
+        [(1, "GET", "/predict?vol_moving_avg=1e999&adj_close_rolling_med=+2.5", 7)],
+        "request_id long, method string, url string, client_id long",
+    ).withColumns({"received_at": F.current_timestamp(), "logged_at": F.current_timestamp()})
+    parsed = requests.parse_predictions(log)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert parsed.first().error == "invalid"

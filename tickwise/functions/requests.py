@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickwise.functions.fields import NUMBER_PATTERN, WHITESPACE
+from tickwise.functions.fields import NUMBER_PATTERN
 
 # The route that serves predictions, and its method.
 PREDICT_PATH = "/predict"
@@ -40,23 +40,28 @@ def _decoded(text: Column) -> Column:
     return F.try_url_decode(text)
 
 
-def query_value(url: Column, name: str) -> Column:
-    """Decoded value of the first pair named ``name``; NULL when absent.
+def query_pairs(url: Column) -> Column:
+    """The pairs of the query string, still encoded."""
+    return F.split(url_query(url), "&", -1)
+
+
+def named_pair(pairs: Column, name: str) -> Column:
+    """The first of ``pairs`` that is named ``name``; NULL when absent."""
+    return F.get(F.filter(pairs, lambda p: _decoded(F.substring_index(p, "=", 1)) == F.lit(name)), 0)
+
+
+def pair_value(pair: Column) -> Column:
+    """The decoded value of a pair.
 
     A pair without '=' has the empty value. A value whose percent-escapes
     cannot be decoded comes back as the empty text, so it reads as invalid
     rather than as missing.
     """
-    pairs = F.split(url_query(url), "&", -1)
-    named = F.filter(pairs, lambda p: _decoded(F.substring_index(p, "=", 1)) == F.lit(name))
-    first = F.get(named, 0)
-    eq = F.instr(first, "=")
-    raw = F.when(eq > 0, F.substr(first, eq + 1)).otherwise(F.lit(""))
-    return F.when(first.isNotNull(), F.coalesce(_decoded(raw), F.lit("")))
-
-
-def finite_number(text: Column) -> Column:
-    """The double a trimmed value holds when it is a finite number, else NULL."""
-    t = F.btrim(text, F.lit(WHITESPACE))
-    value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    eq = F.instr(pair, "=")
+    raw = F.when(eq > 0, F.substr(pair, eq + 1)).otherwise(F.lit(""))
+    return F.when(pair.isNotNull(), F.coalesce(_decoded(raw), F.lit("")))
+
+
+def number(trimmed: Column) -> Column:
+    """The double that a trimmed value holds, infinite if it is too large, else NULL."""
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.fields import WHITESPACE, finite_or_null
 from tickwise.functions.requests import (
     FEATURE_PARAMS,
-    finite_number,
     is_prediction,
-    query_value,
+    named_pair,
+    number,
+    pair_value,
+    query_pairs,
     url_path,
 )
 
@@ -83,18 +86,21 @@ def read_features(first: DataFrame) -> DataFrame:
     ``error`` is 'missing' when a feature name is absent, else 'invalid'
     when a value is not a finite number, else NULL.
     """
-    raw = {p: query_value(F.col("f.url"), p) for p in FEATURE_PARAMS}
-    num = {p: finite_number(raw[p]) for p in FEATURE_PARAMS}
-    missing = F.greatest(*[raw[p].isNull() for p in FEATURE_PARAMS])
-    invalid = F.greatest(*[num[p].isNull() for p in FEATURE_PARAMS])
-    error = F.when(missing, F.lit("missing")).when(invalid, F.lit("invalid"))
+    # One projection per step: Spark computes a column of an earlier projection once,
+    # but an expression within one as often as it is written.
     parsed = first.select(
         "request_id",
         F.col("f.received_at").alias("received_at"),
         F.col("f.client_id").alias("client_id"),
-        *[num[p].alias(p) for p in FEATURE_PARAMS],
-        error.alias("error"),
+        query_pairs(F.col("f.url")).alias("_pairs"),
     )
+    parsed = parsed.withColumns({p: named_pair(F.col("_pairs"), p) for p in FEATURE_PARAMS}).drop("_pairs")
+    parsed = parsed.withColumns({p: F.btrim(pair_value(F.col(p)), F.lit(WHITESPACE)) for p in FEATURE_PARAMS})
+    missing = F.greatest(*[F.col(p).isNull() for p in FEATURE_PARAMS])
+    parsed = parsed.withColumns({"_missing": missing, **{p: number(F.col(p)) for p in FEATURE_PARAMS}})
+    parsed = parsed.withColumns({p: finite_or_null(F.col(p)) for p in FEATURE_PARAMS})
+    invalid = F.greatest(*[F.col(p).isNull() for p in FEATURE_PARAMS])
+    parsed = parsed.withColumn("error", F.when(F.col("_missing"), F.lit("missing")).when(invalid, F.lit("invalid")))
     return parsed.select(
         "request_id",
         "received_at",
