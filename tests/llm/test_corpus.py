@@ -160,6 +160,18 @@ def test_join_finds_all_links(spark):
     assert {row.doc_id for row in keep_one_of_each(frame).collect()} == set(label)
 
 
+def test_texts_stay_in_place_when_copies_are_dropped(spark):
+    frame = spark.createDataFrame([(1, "one two three"), (2, "one two three"), (3, "four")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_one_of_each(frame)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_band_choice_reaches_recall():
     for similarity, recall in ((0.8, 0.999), (0.5, 0.9)):
         bands, width = choose_bands(similarity, recall)

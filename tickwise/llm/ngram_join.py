@@ -163,6 +163,11 @@ def _compare(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"rep": [], "links": [], "root": []}).astype("int64")
 
 
+def _broadcast_ids(ids: DataFrame) -> DataFrame:
+    """``ids``, sent to all executors unless they are too many, so that texts joined to them stay where they lie."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
+
+
 def ngram_join(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.999) -> DataFrame:
     """One row per text with its class of near copies and its number of links.
 
@@ -202,16 +207,15 @@ def ngram_join(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall:
         inside.groupBy("rep", "set_key").agg(F.collect_list(F.struct("bucket", "n")).alias("meetings")), "candidates"
     )
 
-    wanted = compared.select(F.col("rep").alias("doc_id")).distinct()
-    if wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = _broadcast_ids(compared.select(F.col("rep").alias("doc_id")).distinct())
     grams = ids.join(wanted, "doc_id", "left_semi").mapInArrow(
         partial(_full_sets, width=width), "rep long, set_key long, grams binary"
     )
-    full = grams.join(compared, ["rep", "set_key"]).join(sets.select("set_key", "copies"), "set_key")
+    # Sets are long, so they are shuffled once: on both columns, for the join and for dropping repeated rows.
+    full = grams.join(compared.join(sets.select("set_key", "copies"), "set_key").hint("merge"), ["rep", "set_key"])
     blocks = F.ceil(F.col("meeting.n") / BLOCK).cast("int")
     placed = (
-        full.dropDuplicates(["set_key"])
+        full.dropDuplicates(["rep", "set_key"])
         .select("*", F.expr("transform(meetings, m -> m.bucket)").alias("buckets"), F.explode("meetings").alias("meeting"))
         .select("rep", "copies", "grams", "buckets", F.col("meeting.bucket").alias("bucket"), blocks.alias("n_blocks"))
         .withColumn("block", F.expr("pmod(xxhash64(rep), n_blocks)").cast("int"))
@@ -245,7 +249,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat a doc_id one stays; rows without a doc_id are dropped.
     """
-    first = ngram_join(docs).where("doc_id = class_id").groupBy("doc_id").agg(F.count("*").alias("n"))
-    first = stored(first, "first-of-class")
-    rows_of = lambda ids: docs.join(ids.select("doc_id"), docs["doc_id"] == ids["doc_id"], "left_semi")
-    return rows_of(first.where("n = 1")).unionByName(rows_of(first.where("n > 1")).dropDuplicates(["doc_id"]))
+    n_first = F.count(F.when(F.col("doc_id") == F.col("class_id"), 1))
+    # Most texts stay, so the others are listed.
+    others = stored(ngram_join(docs).groupBy("doc_id").agg(n_first.alias("n")).where("doc_id IS NOT NULL AND n <> 1"), "not-single")
+    listed = _broadcast_ids(others.select("doc_id"))
+    single = docs.where("doc_id IS NOT NULL").join(listed, docs["doc_id"] == listed["doc_id"], "left_anti")
+    repeated = _broadcast_ids(others.where("n > 1").select("doc_id"))
+    return single.unionByName(docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
