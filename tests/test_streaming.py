@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from tickwise.plans import archive, models, traffic
-from tickwise.sources import tables
+from tickwise.sources import csv_files, tables
 from tickwise.sources.publish import Publication, published
 from tickwise.streaming import requests as streams
 from tickwise.streaming import stats as stats_stream
@@ -258,3 +258,18 @@ def test_stats_log_reads_alike_around_compactions(spark, sf0001, scratch_dir, mo
     for _ in range(2):
         assert_same_rows(rows(stats_log.current_stats(spark, log)), rows(expected), 2, rel=0.0)
         assert stats_log.compact(spark, log) == last + 3
+
+
+def test_stats_log_finds_current_rows_without_shuffling_them(spark, scratch_dir):
+    rows = spark.range(100_000).selectExpr("concat('stocks/', id % 3) AS source_file", "id AS line_no", "rand(1) AS Volume")
+    empty = spark.createDataFrame([], csv_files.schema_for(stats_log.STATS_COLUMNS))
+    rows = empty.unionByName(rows, allowMissingColumns=True)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        stats_log.write_changes(rows.select("source_file").distinct(), rows, f"{scratch_dir}/log", 0)
+        current = stats_log.current_stats(spark, f"{scratch_dir}/log")
+        assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
+        assert current.count() == 100_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

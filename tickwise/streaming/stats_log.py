@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickwise.operators import ingest, rolling
-from tickwise.operators.joins import join_lookup
+from tickwise.operators.joins import join_lookup, written_lookup
 from tickwise.plans import archive
 from tickwise.plans.etl import STATS_COLUMNS
 from tickwise.sources import csv_files, tables
@@ -33,6 +33,7 @@ def write_changes(changed: DataFrame, stats: DataFrame, log_root: str, batch_id:
 
     A repeated batch replaces its earlier copy.
     """
+    changed = written_lookup(changed)
     rows = join_lookup(stats.select(*STATS_COLUMNS), changed, "source_file", "left_semi").withColumn("is_gone", F.lit(False))
     gone = changed.join(stats.select("source_file").distinct(), "source_file", "left_anti").withColumn("is_gone", F.lit(True))
     log = rows.unionByName(gone, allowMissingColumns=True)
@@ -49,7 +50,7 @@ def _later_changes(spark: SparkSession, log_root: str, after: int) -> tuple[Data
     reader = spark.read.schema(schema).option("basePath", f"{log_root}/batches")
     log = reader.parquet(*[f"{log_root}/batches/{folders[n]}" for n in found])
     latest = log.groupBy("source_file").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return join_lookup(log, latest, ["source_file", BATCH_COLUMN], "left_semi"), found[-1]
+    return join_lookup(log, written_lookup(latest), ["source_file", BATCH_COLUMN], "left_semi"), found[-1]
 
 
 def _merged(publication: Publication, log_root: str) -> tuple[DataFrame, int]:
@@ -57,7 +58,7 @@ def _merged(publication: Publication, log_root: str) -> tuple[DataFrame, int]:
     later, last = _later_changes(publication.spark, log_root, compacted[LAST_BATCH] if compacted else -1)
     rows = later.filter(~F.col("is_gone")).select(*STATS_COLUMNS)
     if compacted:
-        changed = later.select("source_file").distinct()
+        changed = written_lookup(later.select("source_file").distinct())
         rows = join_lookup(publication.read("stats"), changed, "source_file", "left_anti").select(*STATS_COLUMNS).unionByName(rows)
     return rows, last
 
