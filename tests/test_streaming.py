@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,21 @@ def test_dedup_stream_equals_batch_and_survives_restart(spark, sf0001, log_parts
     assert_same_rows(spark_rows(snapshot, cols), spark_rows(want, cols), 1, rel=0.0)
 
 
+def test_stream_state_stays_off_the_heap_whatever_the_session_names(spark, log_parts, scratch_dir):
+    parts_root, schema = log_parts
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, on_heap)
+    try:
+        streams.run_dedup_stream(spark, f"{parts_root}/first", f"{scratch_dir}/ck", f"{scratch_dir}/sink", schema, 3)
+        assert spark.conf.get(key) == on_heap
+    finally:
+        spark.conf.set(key, before)
+    kept = {path.suffix for path in Path(scratch_dir, "ck/state").rglob("*.*") if not path.name.startswith(".")}
+    assert kept & {".changelog", ".zip"} and ".delta" not in kept
+
+
 def test_score_stream_equals_batch(spark, sf0001, log_parts, scratch_dir):
     parts_root, schema = log_parts
     landing = f"{scratch_dir}/landing"

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickwise.session import STATE_STORE_CONF
 from tickwise.sources.publish import located, path_exists, publish_table
 
 BATCH_COLUMN = "batch_id"
@@ -77,11 +79,30 @@ def publish_current(spark: SparkSession, sink_path: str, key: str, columns: list
     return publish_table(spark, latest_per_key(spark, sink_path, key, columns), target, "current")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, whatever store the session names.
+
+    Spark's default store holds every key on the heap of an executor, and state
+    without a watermark outgrows any heap. A stream takes the session's settings
+    when it starts; one that goes on from a checkpoint keeps the store it began with.
+    """
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE_CONF}
+    try:
+        for key, value in STATE_STORE_CONF.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def started(writer: DataStreamWriter, checkpoint_dir: str, name: str, every: str | None = None) -> StreamingQuery:
     """Start a stream: catch up, wait for the end and raise its failure, or with ``every`` keep it running."""
     writer = writer.option("checkpointLocation", checkpoint_dir).queryName(name)
-    if every is not None:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    with state_on_disk(SparkSession.active()):
+        query = writer.start()
+    if every is None:
+        query.awaitTermination()
     return query
