@@ -8,10 +8,11 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from archive_sql import run_statement
-from tickwise.operators import panel, peers
-from tickwise.plans import layout
+from tickwise.operators import panel, peers, rolling
+from tickwise.plans import layout, retraining
 from tickwise.plans import panel as jobs
 
 BARS = "source_file string, Date date, Adj_Close double, Volume double"
@@ -46,6 +47,17 @@ def test_jobs_match_their_statements(spark, odd, name, job):
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(repr(tuple(row.values())) for row in want.to_pylist())
 
 
+def test_models_per_ticker_parse_the_archive_once(spark, sf0001, monkeypatch):
+    parsed, sizes = [], []
+    bars, hot = jobs.archive.bars, rolling.hot_series
+    monkeypatch.setattr(jobs.archive, "bars", lambda *args: parsed.append(args) or bars(*args))
+    monkeypatch.setattr(rolling, "hot_series", lambda *args: sizes.append(args[3]) or hot(*args))
+    rows = {row.source_file: row for row in jobs.per_ticker_volume_models(spark, sf0001).collect()}
+    assert len(parsed) == 1 and None not in sizes
+    want = {row.source_file: row.n for row in retraining.next_bar_examples(jobs.latest_bars(spark, sf0001)).groupBy("source_file").agg(F.count("*").alias("n")).collect()}
+    assert want and {name: row.n_train + row.n_test for name, row in rows.items() if row.n_train} == want
+
+
 @pytest.mark.parametrize("block", [512, 3])
 def test_return_peers_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(peers, "BLOCK_SERIES", block)

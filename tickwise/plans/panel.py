@@ -10,7 +10,7 @@ from tickwise.operators.joins import join_lookup
 from tickwise.operators.quality import latest_per_date
 from tickwise.operators.training import FEATURES
 from tickwise.plans import archive
-from tickwise.plans.retraining import next_bar_examples
+from tickwise.plans.retraining import usable_examples, with_features_before
 from tickwise.session import scratch_path
 from tickwise.sources.publish import publish_table, published
 
@@ -30,9 +30,15 @@ def return_peers(spark: SparkSession, tables_dir: str, k: int = 5, min_days: int
     return peers.return_peers(latest_bars(spark, tables_dir), k, min_days)
 
 
-def forecast_next_volumes(spark: SparkSession, tables_dir: str, models_root: str) -> DataFrame:
-    """source_file and next_volume of every series, from the models saved in ``models_root``."""
-    stats = rolling.rolling_features(latest_bars(spark, tables_dir))
+def forecast_next_volumes(
+    spark: SparkSession, tables_dir: str, models_root: str, stats: DataFrame | None = None
+) -> DataFrame:
+    """source_file and next_volume of every series, from the models saved in ``models_root``.
+
+    ``stats`` are the features of the tables' latest bars, where the caller has them.
+    """
+    if stats is None:
+        stats = rolling.rolling_features(latest_bars(spark, tables_dir), series_sizes=archive.line_counts(spark, tables_dir))
     last = stats.groupBy("source_file").agg(F.max_by(F.struct(*FEATURES), "Date").alias("last"))
     models = join_lookup(last, published(spark, models_root, "series_models"), "source_file", "left")
     value = panel.predicted([F.col(f"last.{name}") for name in FEATURES])
@@ -43,11 +49,18 @@ def per_ticker_volume_models(spark: SparkSession, tables_dir: str, models_root:
     """Fit, test and save a model of every ticker's own, and forecast its next volume.
 
     The models are released as one table of coefficients, ``series_models``;
-    errors and forecasts come from that table. Columns: source_file, n_train,
-    n_test, mae, naive_mae of predicting the moving average, and next_volume.
+    errors and forecasts come from that table. The archive is parsed once, and
+    its features are written for both the fits and the forecasts. Columns:
+    source_file, n_train, n_test, mae, naive_mae of predicting the moving
+    average, and next_volume.
     """
     root = models_root or scratch_path(spark, "series-models")
-    examples = panel.with_latest_held_out(next_bar_examples(latest_bars(spark, tables_dir))).persist()
+    paired = with_features_before(latest_bars(spark, tables_dir), archive.line_counts(spark, tables_dir))
+    paired = paired.select("source_file", "Date", "Volume", *FEATURES, *[f"before_{name}" for name in FEATURES])
+    path = scratch_path(spark, "series-features")
+    paired.write.parquet(path)
+    paired = spark.read.schema(paired.schema).parquet(path)
+    examples = panel.with_latest_held_out(usable_examples(paired)).persist()
     try:
         models = publish_table(spark, panel.fit_series_models(examples), root, "series_models")
         tested = join_lookup(examples.filter("is_test"), models, "source_file")
@@ -58,7 +71,7 @@ def per_ticker_volume_models(spark: SparkSession, tables_dir: str, models_root:
         errors = errors.checkpoint(eager=True)
     finally:
         examples.unpersist()
-    forecasts = forecast_next_volumes(spark, tables_dir, root)
+    forecasts = forecast_next_volumes(spark, tables_dir, root, paired)
     found = forecasts.join(models, "source_file", "left").join(errors, "source_file", "left")
     counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("n_train", "n_test")]
     return found.select("source_file", *counts, "mae", "naive_mae", "next_volume")

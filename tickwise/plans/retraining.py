@@ -107,19 +107,23 @@ def retrain_and_promote(
     return comparison
 
 
-def next_bar_examples(bars: DataFrame) -> DataFrame:
-    """Each bar's Volume as ``label`` with the two features of the bar before it in its series.
+def with_features_before(bars: DataFrame, series_sizes: DataFrame | None = None) -> DataFrame:
+    """Stats of ``bars`` with both features of the bar before in its series, as ``before_<feature>``.
 
-    ``bars`` has one bar per series and date. Examples whose label or features
-    are missing or not finite are left out. Columns: source_file, Date, label,
-    features.
+    ``series_sizes`` (see :func:`tickwise.operators.rolling.hot_series`) saves
+    computing the bars to count them.
     """
 
     def before(name: str):
         return lambda frame, full: F.when(full, F.first(name).over(frame))
 
-    stats = rolling.rolling_features(bars)
-    paired = rolling.trailing_features(stats, {f"before_{name}": before(name) for name in FEATURES}, 2)
+    stats = rolling.rolling_features(bars, series_sizes=series_sizes)
+    earlier = {f"before_{name}": before(name) for name in FEATURES}
+    return rolling.trailing_features(stats, earlier, 2, series_sizes=series_sizes)
+
+
+def usable_examples(paired: DataFrame) -> DataFrame:
+    """Examples among rows of :func:`with_features_before`: those whose label and features are finite."""
     usable = is_finite(F.col("Volume"))
     for name in FEATURES:
         usable &= is_finite(F.col(f"before_{name}"))
@@ -128,6 +132,16 @@ def next_bar_examples(bars: DataFrame) -> DataFrame:
     )
 
 
+def next_bar_examples(bars: DataFrame, series_sizes: DataFrame | None = None) -> DataFrame:
+    """Each bar's Volume as ``label`` with the two features of the bar before it in its series.
+
+    ``bars`` has one bar per series and date. Examples whose label or features
+    are missing or not finite are left out. Columns: source_file, Date, label,
+    features.
+    """
+    return usable_examples(with_features_before(bars, series_sizes))
+
+
 def walk_forward_backtest(
     spark: SparkSession,
     tables_dir: str,
@@ -143,9 +157,10 @@ def walk_forward_backtest(
     naive_mae of predicting the moving average itself.
     """
     bars = latest_per_date(archive.current_bars(spark, tables_dir, published_root))
+    sizes = None if published_root else archive.line_counts(spark, tables_dir)
     path = scratch_path(spark, "next-bar-examples")
     # In folders by year, so that each fit and test reads only its own years.
-    next_bar_examples(bars).withColumn("year", F.year("Date")).write.partitionBy("year").parquet(path)
+    next_bar_examples(bars, sizes).withColumn("year", F.year("Date")).write.partitionBy("year").parquet(path)
     examples = spark.read.schema("source_file string, Date date, label double, features array<double>, year int").parquet(path)
     counts = dict(examples.groupBy("year").count().collect())  # one row per calendar year
     results = []
