@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from tickwise.plans import archive, models, traffic
+from tickwise.operators import rolling
+from tickwise.plans import archive, etl, models, traffic
 from tickwise.sources import csv_files, tables
 from tickwise.sources.publish import Publication, published
 from tickwise.streaming import requests as streams
@@ -80,6 +81,23 @@ def test_stream_state_stays_off_the_heap_whatever_the_session_names(spark, log_p
     assert kept & {".changelog", ".zip"} and ".delta" not in kept
 
 
+def test_refreshing_series_parses_only_to_write(spark, scratch_dir, monkeypatch):
+    counted = []
+    hot = rolling.hot_series
+    monkeypatch.setattr(rolling, "hot_series", lambda *args: counted.append(args[3]) or hot(*args))
+    # A made-up file of 31 lines.
+    lines = [("stocks/A.csv", i, f"2020-01-{i:02}", *["1"] * 5, str(i)) for i in range(1, 32)]
+    rows = spark.createDataFrame(lines, "file_path string, line_no long, date string, open string, high string, low string, close string, adj_close string, volume string")
+    listed = ("stocks/A.csv", "stocks", "A.csv", "Date,Open,High,Low,Close,Adj Close,Volume", dt.datetime(2020, 2, 1))
+    files = spark.createDataFrame([listed], "file_path string, asset_dir string, file_name string, header string, modified_at timestamp")
+    publication = Publication(spark, scratch_dir)
+    publication.write_buckets("stats", spark.createDataFrame([], csv_files.schema_for(etl.STATS_COLUMNS)), 4)
+    publication.commit()
+    etl.replace_series(Publication(spark, scratch_dir), files.select(F.col("file_path").alias("source_file")), files, rows)
+    assert [sizes.collect() for sizes in counted] == [[("stocks/A.csv", 31)]]
+    assert {r.line_no: r.vol_moving_avg for r in published(spark, scratch_dir, "stats").filter("line_no > 29").collect()} == {30: 15.5, 31: 16.5}
+
+
 def test_score_stream_equals_batch(spark, sf0001, log_parts, scratch_dir):
     parts_root, schema = log_parts
     landing = f"{scratch_dir}/landing"

@@ -107,7 +107,7 @@ def run_stats_log_stream(
         files = latest_listing(batch).persist()
         try:
             lines = join_lookup(tables.price_rows(spark, tables_dir), files.select("file_path"), "file_path", "left_semi")
-            stats = rolling.rolling_features(ingest.bars(files, lines))
+            stats = rolling.rolling_features(ingest.bars(files, lines), series_sizes=ingest.line_counts(lines))
             write_changes(files.select(F.col("file_path").alias("source_file")), stats, log_root, batch_id)
         finally:
             files.unpersist()
