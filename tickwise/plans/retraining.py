@@ -51,12 +51,14 @@ def retrain_and_promote(
     registry_root: str,
     published_root: str | None = None,
     settings: ForestSettings = ForestSettings(),
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Fit a challenger, compare it with the serving model and let the better one serve next.
 
     Models lie at their registered paths below ``models_root``. Stats come from
     the table published in ``published_root``, else from the archive in
-    ``tables_dir``. The challenger learns from all rows of the train side; both
+    ``tables_dir``; ``rows`` are their split training rows, where the caller
+    keeps them. The challenger learns from all rows of the train side; both
     models are tested on the test side. It is registered in any case, but
     activated only if its mean absolute error is smaller or nothing serves yet.
 
@@ -67,7 +69,8 @@ def retrain_and_promote(
     publication = Publication(spark, registry_root)
     models = current_registry(spark, tables_dir, registry_root)
     serving = serving_model(models)
-    rows = split_training_rows(spark, tables_dir, published_root).persist()
+    kept = rows is not None
+    rows = rows if kept else split_training_rows(spark, tables_dir, published_root).select("features", "label", "split").persist()
     try:
         challenger = model.fit_volume_model(rows.filter("split = 'train'"), settings)
         path = f"volume-model-{uuid.uuid4().hex[:12]}"
@@ -81,7 +84,8 @@ def retrain_and_promote(
         errors = [F.avg(F.abs(F.col(role) - F.col("label"))).alias(role) for role in candidates]
         measured = scored.agg(F.count("*").alias("n_test"), *errors).first().asDict()
     finally:
-        rows.unpersist()
+        if not kept:
+            rows.unpersist()
 
     mae = {role: measured[role] for role in candidates}
     won = not serving or (mae["challenger"] is not None and mae["challenger"] < mae["serving"])
