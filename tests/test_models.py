@@ -10,6 +10,7 @@ from tickwise.operators import model, registry
 from tickwise.operators.model import ForestSettings
 from tickwise.plans import models, reports, traffic
 from tickwise.sources import tables
+from tickwise.sources.publish import path_exists
 
 
 @pytest.fixture(scope="module")
@@ -172,6 +173,13 @@ def test_tuning_grid(spark, sf0001):
     assert best.cv_mae == min(r.cv_mae for r in rows)
 
 
+def test_only_models_that_serve_are_refitted(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(models, "_FITTED", {})
+    root = models.registry_models_root(spark, sf0001)
+    serving = {r.model_id for r in registry.activation_timeline(tables.model_registry(spark, sf0001)).collect()}
+    for r in models.registry_params(spark, sf0001).collect():
+        assert path_exists(spark, f"{root}/{r.model_path}") == (r.model_id in serving)
+
 
 def test_fitting_and_scoring_share_one_computation_of_the_rows(spark, sf0001, monkeypatch):
     computed = []

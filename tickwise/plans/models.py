@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -332,17 +333,19 @@ def _settings(row) -> ForestSettings:
     )
 
 
-def train_registry_models(
-    spark: SparkSession, tables_dir: str, models_root: str | None = None, rows: DataFrame | None = None
-) -> DataFrame:
+def _fit_registered(train: DataFrame, row) -> Transformer:
+    """A registered configuration fitted in its own form, bare forest or pipeline."""
+    fit = model.fit_bare_forest if row.kind == "forest" else model.fit_volume_model
+    return fit(train, _settings(row))
+
+
+def train_registry_models(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
     """Refit every registered configuration on the train side and report its test errors.
 
     With ``models_root`` set, each refitted model is also saved at
     ``models_root/model_path`` in the registry's form (bare forest or pipeline).
-    ``rows`` are the tables' split training rows, where the caller keeps them.
     """
-    kept = rows is not None
-    rows = rows if kept else split_training_rows(spark, tables_dir).persist()
+    rows = split_training_rows(spark, tables_dir).persist()
     out = []
     try:
         train = rows.filter(F.col("split") == "train")
@@ -352,33 +355,48 @@ def train_registry_models(
             if not r.valid:
                 out.append((r.model_id, False, None, None, None))
                 continue
-            settings = _settings(r)
-            fitted = (
-                model.fit_bare_forest(train, settings) if r.kind == "forest" else model.fit_volume_model(train, settings)
-            )
+            fitted = _fit_registered(train, r)
             if models_root and r.kind is not None:
                 model.save_model(fitted, f"{models_root.rstrip('/')}/{r.model_path}", overwrite=True)
             e = training.error_measures(model.predict(fitted, test)).first()
             out.append((r.model_id, True, n_test, e.mae, e.mse))
     finally:
-        if not kept:
-            rows.unpersist()
+        rows.unpersist()
     return spark.createDataFrame(out, "model_id bigint, ok boolean, n_test bigint, mae double, mse double")
 
 
 def registry_models_root(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> str:
-    """A folder holding a refitted model at every servable registry path; built once per session."""
+    """A folder holding a refitted model at the path of every registered model that ever serves.
+
+    Built once per session. ``rows`` are the tables' split training rows, where
+    the caller keeps them.
+    """
     key = ("registry", spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _FITTED:
         root = scratch_path(spark, "registry-models")
-        train_registry_models(spark, tables_dir, models_root=root, rows=rows)
+        timeline = registry.activation_timeline(tables.model_registry(spark, tables_dir))
+        serving = {row.model_id for row in timeline.select("model_id").collect()}
+        kept = _train_side(spark, tables_dir).persist() if rows is None else rows
+        try:
+            for r in _registry_configs(spark, tables_dir):
+                if r.model_id in serving:
+                    fitted = _fit_registered(kept.filter(F.col("split") == "train"), r)
+                    model.save_model(fitted, f"{root}/{r.model_path}", overwrite=True)
+        finally:
+            if rows is None:
+                kept.unpersist()
         _FITTED[key] = root
     return _FITTED[key]
 
 
+def _train_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What fits read of the split training rows, and no more, since it is kept in memory."""
+    return split_training_rows(spark, tables_dir).filter(F.col("split") == "train").select("features", "label", "split")
+
+
 def serving_models(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     """``registry_models_root`` and ``standard_model_path``, fitted on one computation of the training rows."""
-    rows = split_training_rows(spark, tables_dir).persist()
+    rows = _train_side(spark, tables_dir).persist()
     try:
         return registry_models_root(spark, tables_dir, rows), standard_model_path(spark, tables_dir, rows)
     finally:
