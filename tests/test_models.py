@@ -173,6 +173,13 @@ def test_tuning_grid(spark, sf0001):
     assert best.cv_mae == min(r.cv_mae for r in rows)
 
 
+def test_tuning_fits_each_setting_once_per_fold(spark, sf0001, monkeypatch):
+    fits, fit = [], model.ForestSettings.estimator
+    monkeypatch.setattr(model.ForestSettings, "estimator", lambda self, *args: fits.append((self.num_trees, self.max_depth)) or fit(self, *args))
+    rows = models.tune_forest_grid(spark, sf0001, num_trees=(2, 3), max_depths=(0,), folds=2).collect()
+    assert fits == [(2, 0), (3, 0)] * 2 and len(rows) == 2
+
+
 def test_only_models_that_serve_are_refitted(spark, sf0001, monkeypatch):
     monkeypatch.setattr(models, "_FITTED", {})
     root = models.registry_models_root(spark, sf0001)

@@ -11,8 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -274,37 +272,30 @@ def tune_forest_grid(
     """Cross-validated MAE of each (trees, depth) setting on the train side; marks the best.
 
     Folds come from a hash of symbol and date, so rows sharing them stay in
-    one fold and the assignment does not depend on partitioning.
+    one fold and the assignment does not depend on partitioning. One forest is
+    fitted at a time: a fit spreads over the whole cluster and holds every
+    row once per tree, so two at once would only share its memory. The models
+    of a fold score its rows together.
     """
     rows = split_training_rows(spark, tables_dir).filter(F.col("split") == "train")
     fold = F.pmod(F.xxhash64(F.lit(seed), F.col("symbol"), F.col("ts")), F.lit(folds)).cast("int")
-    data = model.feature_columns(rows.withColumn("fold", fold)).select(*training.FEATURES, "label", "fold")
-    data = model.assembler().transform(data).persist()
+    data = rows.select("features", "label", fold.alias("fold")).persist()
+    grid = [(trees, depth) for trees in num_trees for depth in max_depths]
+    errors = []
     try:
-        forest = ForestSettings(seed=seed).estimator()
-        grid = (
-            ParamGridBuilder()
-            .addGrid(forest.numTrees, list(num_trees))
-            .addGrid(forest.maxDepth, list(max_depths))
-            .build()
-        )
-        evaluator = RegressionEvaluator(metricName="mae", labelCol="label", predictionCol="prediction")
-        cv = CrossValidator(
-            estimator=forest,
-            estimatorParamMaps=grid,
-            evaluator=evaluator,
-            numFolds=folds,
-            foldCol="fold",
-            seed=seed,
-            parallelism=2,
-        )
-        fitted = cv.fit(data)
-        results = [
-            (int(pm[forest.numTrees]), int(pm[forest.maxDepth]), float(mae))
-            for pm, mae in zip(grid, fitted.avgMetrics)
-        ]
+        for k in range(folds):
+            train = data.filter(F.col("fold") != k)
+            scored = model.feature_columns(data.filter(F.col("fold") == k))
+            for i, (trees, depth) in enumerate(grid):
+                fitted = model.fit_volume_model(train, ForestSettings(num_trees=trees, max_depth=depth, seed=seed))
+                scored = model.predict(fitted, scored).withColumnRenamed("prediction", f"prediction_{i}")
+            found = scored.agg(*[F.avg(F.abs(F.col(f"prediction_{i}") - F.col("label"))) for i in range(len(grid))]).first()
+            if found[0] is None:
+                raise ValueError(f"fold {k} of {folds} has no training rows")
+            errors.append(found)
     finally:
         data.unpersist()
+    results = [(*setting, sum(maes) / folds) for setting, maes in zip(grid, zip(*errors, strict=True), strict=True)]
     best = min(results, key=lambda r: (r[2], r[0], r[1]))
     return spark.createDataFrame(
         [(t, d, m, (t, d) == best[:2]) for t, d, m in results],
